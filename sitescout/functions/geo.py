@@ -73,30 +73,49 @@ def geohash(lat: Column, lon: Column, precision: int = 7) -> Column:
 
 
 class Grid:
-    """Equal-angle grid whose cells are at least ``radius_m`` wide everywhere
-    up to latitude ``max_abs_lat``, so two points within the radius always lie
-    in the same or adjacent cells (3 x 3 neighbourhood).
+    """Latitude-banded grid for radius joins, independent of the data.
+
+    Rows are bands of equal height, at least ``radius_m`` tall. Each band has
+    its own column width: the cell height stretched by 1 / cos of the largest
+    latitude within one band of it, so that two points within the radius are
+    always in the same or adjacent rows, and in the same or adjacent columns
+    of the partner's band (a 3 x 3 neighbourhood). Near the poles a band has a
+    single column. Columns wrap at the antimeridian.
     """
 
-    def __init__(self, radius_m: float, max_abs_lat: float = 60.0, margin: float = 1.01):
+    def __init__(self, radius_m: float, margin: float = 1.01):
         self.radius_m = radius_m
         self.dlat = radius_m * margin / METRES_PER_DEGREE
-        self.dlon = self.dlat / math.cos(math.radians(max_abs_lat))
-        self.max_abs_lat = max_abs_lat
-        self.ncols = int(math.floor(360.0 / self.dlon))
 
     def row(self, lat: Column) -> Column:
         return F.floor(lat / F.lit(self.dlat)).cast("long")
 
-    def col(self, lon: Column) -> Column:
-        c = F.floor((lon + 180.0) / F.lit(self.dlon)).cast("long")
-        return F.pmod(c, F.lit(self.ncols))
+    def _width(self, row: Column) -> Column:
+        lo = F.abs((row - 1) * F.lit(self.dlat))
+        hi = F.abs((row + 2) * F.lit(self.dlat))
+        reach = F.least(F.greatest(lo, hi), F.lit(89.0))
+        return F.lit(self.dlat) / F.cos(F.radians(reach))
+
+    def _ncols(self, row: Column) -> Column:
+        return F.greatest(F.floor(F.lit(360.0) / self._width(row)), F.lit(1)).cast("long")
+
+    def col(self, row: Column, lon: Column) -> Column:
+        """Column of a longitude within a given band row."""
+        c = F.floor((lon + 180.0) / self._width(row)).cast("long")
+        return F.pmod(c, self._ncols(row))
+
+    def cell(self, lat: Column, lon: Column) -> Column:
+        r = self.row(lat)
+        return F.struct(r.alias("cell_row"), self.col(r, lon).alias("cell_col"))
 
     def neighbours(self, lat: Column, lon: Column) -> Column:
-        """Array of the nine (row, col) structs around a point's cell."""
-        r, c = self.row(lat), self.col(lon)
-        cells = [
-            F.struct((r + dr).alias("cell_row"), F.pmod(c + dc, F.lit(self.ncols)).alias("cell_col"))
-            for dr in (-1, 0, 1) for dc in (-1, 0, 1)
-        ]
-        return F.array(*cells)
+        """Distinct (row, col) structs of the nine cells that can hold a partner."""
+        r = self.row(lat)
+        cells = []
+        for dr in (-1, 0, 1):
+            rr = r + dr
+            c = self.col(rr, lon)
+            n = self._ncols(rr)
+            for dc in (-1, 0, 1):
+                cells.append(F.struct(rr.alias("cell_row"), F.pmod(c + dc, n).alias("cell_col")))
+        return F.array_distinct(F.array(*cells))

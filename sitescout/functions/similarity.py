@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 _WORD_BITS = 62
 
 
+def _pow2(n: Column) -> Column:
+    """2 ** n as a long, exact for 0 <= n <= 62 (powers of two are exact doubles)."""
+    return F.pow(F.lit(2.0), n).cast("long")
+
+
 def _bit_parallel_lcs(s: Column, t: Column, ls: Column) -> Column:
     """LCS length for a non-empty ``s`` of at most 62 characters."""
     s_chars = F.split(s, "")
     t_chars = F.split(t, "")
-    full = F.shiftleft(F.lit(1).cast("long"), ls) - F.lit(1).cast("long")
+    full = _pow2(ls) - F.lit(1).cast("long")
     positions = F.sequence(F.lit(0), ls - 1)
 
     def char_mask(ch: Column) -> Column:
@@ -31,15 +36,14 @@ def _bit_parallel_lcs(s: Column, t: Column, ls: Column) -> Column:
             positions,
             F.lit(0).cast("long"),
             lambda acc, i: acc.bitwiseOR(
-                F.when(F.element_at(s_chars, i + 1) == ch,
-                       F.shiftleft(F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))
+                F.when(F.element_at(s_chars, i + 1) == ch, _pow2(i)).otherwise(F.lit(0).cast("long"))
             ),
         )
 
     def step(v: Column, ch: Column) -> Column:
         m = char_mask(ch)
         u = v.bitwiseAND(m)
-        return ((v + u).bitwiseOR(v.bitwiseAND(~m))).bitwiseAND(full)
+        return ((v + u).bitwiseOR(v.bitwiseAND(F.bitwise_not(m)))).bitwiseAND(full)
 
     v = F.aggregate(t_chars, full, step)
     return ls - F.bit_count(v)

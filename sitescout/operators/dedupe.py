@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import geohash
 from ..functions.text import full_address, is_blank, match_key, truthy
+from .tables import first_by
 
 
 def geohash_block(entities: DataFrame, precision: int = 7) -> DataFrame:
@@ -95,16 +96,30 @@ def completeness(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def dedupe_entities(entities: DataFrame, clusters: DataFrame, columns: list[str]) -> DataFrame:
     """One most-complete row per cluster (ties to the lowest ``tank_row``), plus every row
-    without a geohash passed through unchanged."""
+    without a geohash passed through unchanged.
+
+    Completeness counts the truthy values among ``columns`` (null, false, 0 and
+    '' do not count). The survivor is picked by a grouped minimum, which
+    aggregates partially, so one very large cluster does not meet in one task.
+    """
     with_c = entities.join(clusters.select("tank_row", "cluster_id"), "tank_row", "left")
-    scored = completeness(with_c, columns)
-    w = Window.partitionBy("cluster_id").orderBy(F.desc("_filled"), F.asc("tank_row"))
-    kept = (scored.filter(F.col("geohash").isNotNull())
-            .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn"))
+    scored = completeness(with_c, [c for c in columns if c != "tank_row"])
+    kept = first_by(scored.filter(F.col("geohash").isNotNull()), ["cluster_id"],
+                    [-F.col("_filled"), F.col("tank_row")])
     passed = scored.filter(F.col("geohash").isNull())
     return kept.unionByName(passed).drop("_filled")
 
 
+def entity_points(entities: DataFrame) -> DataFrame:
+    """Located entities as (entity_id, latitude, longitude, facility_name), one per
+    ``facility_id``: the located row with the lowest ``tank_row`` speaks for it."""
+    located = entities.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    first = first_by(located.select("facility_id", "tank_row", "latitude", "longitude", "facility_name"),
+                     ["facility_id"], [F.col("tank_row")])
+    return first.select(F.col("facility_id").alias("entity_id"), "latitude", "longitude",
+                        "facility_name")
+
+
 def normalize_entities(entities: DataFrame, country: str = "USA") -> DataFrame:
     """Add ``normalized_address`` and ``street_key`` (match key of the whole address)."""
     addr = full_address(F.col("address"), F.col("city"), F.col("state"), F.col("zip"), country=country)

@@ -31,29 +31,41 @@ def with_geocode_address(tanks: DataFrame) -> DataFrame:
         "address_hash", F.md5(F.encode(F.col("geocode_address"), "UTF-8")))
 
 
+def _answers(provider: DataFrame) -> DataFrame:
+    return provider.select(F.col("address").alias("geocode_address"),
+                           F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
+                           location_confidence(F.col("location_type")).alias("p_conf"))
+
+
 def geocode(rows: DataFrame, provider: DataFrame, cache: DataFrame | None = None):
     """Give each row the coordinates and confidence of its ``geocode_address``.
 
     Returns ``(rows_with_geocode, new_cache_rows)``. Rows keep their columns and
-    gain ``latitude``, ``longitude`` and ``geocode_status`` ('no_results' when
-    neither the cache nor the provider knows the address).
+    gain ``latitude``, ``longitude``, ``geocode_status`` ('no_results' when
+    neither the cache nor the provider knows the address) and
+    ``geocode_source`` ('cache', 'provider' or null). With a cache, only the
+    distinct addresses the cache does not hold are looked up in the provider
+    table; without one, rows join the provider table directly.
     """
-    r = rows
-    if cache is not None:
-        c = cache.select("address_hash", F.col("latitude").alias("c_lat"),
-                         F.col("longitude").alias("c_lon"),
-                         F.coalesce(F.when(F.col("confidence") != "", F.col("confidence")),
-                                    F.lit("cached")).alias("c_conf"))
-        r = r.join(c, "address_hash", "left")
-    else:
-        r = r.withColumns({"c_lat": F.lit(None).cast("double"), "c_lon": F.lit(None).cast("double"),
-                           "c_conf": F.lit(None).cast("string")})
+    if cache is None:
+        r = rows.join(_answers(provider), "geocode_address", "left")
+        out = r.withColumns({
+            "latitude": F.col("p_lat"), "longitude": F.col("p_lon"),
+            "geocode_status": F.coalesce(F.col("p_conf"), F.lit("no_results")),
+            "geocode_source": F.when(F.col("p_conf").isNotNull(), F.lit("provider")),
+        })
+        new_cache = (out.filter(F.col("p_conf").isNotNull())
+                     .select("address_hash", F.col("geocode_address").alias("address"),
+                             "latitude", "longitude", F.col("p_conf").alias("confidence"))
+                     .dropDuplicates(["address_hash"]))
+        return out.drop("p_lat", "p_lon", "p_conf"), new_cache
+    c = cache.select("address_hash", F.col("latitude").alias("c_lat"),
+                     F.col("longitude").alias("c_lon"),
+                     F.coalesce(F.when(F.col("confidence") != "", F.col("confidence")),
+                                F.lit("cached")).alias("c_conf"))
+    r = rows.join(c, "address_hash", "left")
     misses = r.filter(F.col("c_conf").isNull()).select("geocode_address").distinct()
-    answers = (misses.join(provider.select(F.col("address").alias("geocode_address"),
-                                           F.col("latitude").alias("p_lat"),
-                                           F.col("longitude").alias("p_lon"),
-                                           location_confidence(F.col("location_type")).alias("p_conf")),
-                           "geocode_address"))
+    answers = misses.join(_answers(provider), "geocode_address")
     r = r.join(answers, "geocode_address", "left")
     hit = F.col("c_conf").isNotNull()
     out = r.withColumns({

@@ -24,20 +24,9 @@ def _located(lat: str = "latitude", lon: str = "longitude") -> Column:
     return F.col(lat).isNotNull() & F.col(lon).isNotNull()
 
 
-def _max_abs_lat(*frames: tuple[DataFrame, str]) -> float:
-    """Largest absolute latitude among located rows (one small aggregate per side)."""
-    best = 0.0
-    for df, lat in frames:
-        v = df.agg(F.max(F.abs(F.col(lat)))).collect()[0][0]
-        if v is not None:
-            best = max(best, float(v))
-    return min(best, 89.9)
-
-
 def radius_pairs(left: DataFrame, right: DataFrame, radius_m: float,
                  left_latlon=("latitude", "longitude"),
-                 right_latlon=("latitude", "longitude"),
-                 max_abs_lat: float | None = None) -> DataFrame:
+                 right_latlon=("latitude", "longitude")) -> DataFrame:
     """All (left, right) row pairs within ``radius_m`` metres, with ``distance_m``.
 
     Both sides must hold only located rows and distinct column names. The right
@@ -45,14 +34,11 @@ def radius_pairs(left: DataFrame, right: DataFrame, radius_m: float,
     exploded to the nine cells around its point, so every qualifying pair meets
     in exactly one cell of an equi-join.
     """
-    if max_abs_lat is None:
-        max_abs_lat = _max_abs_lat((left, left_latlon[0]), (right, right_latlon[0]))
-    grid = Grid(radius_m, max_abs_lat=max(max_abs_lat, 1.0))
+    grid = Grid(radius_m)
     llat, llon = F.col(left_latlon[0]), F.col(left_latlon[1])
     rlat, rlon = F.col(right_latlon[0]), F.col(right_latlon[1])
-    lcells = left.withColumn("_cell", F.explode(F.array_distinct(grid.neighbours(llat, llon))))
-    rcells = right.withColumn("_cell", F.struct(grid.row(rlat).alias("cell_row"),
-                                                grid.col(rlon).alias("cell_col")))
+    lcells = left.withColumn("_cell", F.explode(grid.neighbours(llat, llon)))
+    rcells = right.withColumn("_cell", grid.cell(rlat, rlon))
     pairs = lcells.join(rcells, "_cell").drop("_cell")
     pairs = pairs.withColumn("distance_m", haversine_m(llat, llon, rlat, rlon))
     return pairs.filter(F.col("distance_m") <= F.lit(float(radius_m)))
@@ -62,15 +48,15 @@ def radius_pairs(left: DataFrame, right: DataFrame, radius_m: float,
 # Sector match: best directory listing within a radius with a similar name
 # --------------------------------------------------------------------------
 
-def sector_match(entities: DataFrame, listings: DataFrame, radius_m: float = 150.0,
-                 threshold: float = 88.0, prefer_sectors: tuple[str, ...] | None = None) -> DataFrame:
-    """Per entity row (``tank_row``): sector, confidence and code of the best nearby listing.
+def best_sector(entities: DataFrame, listings: DataFrame, radius_m: float = 150.0,
+                threshold: float = 88.0, prefer_sectors: tuple[str, ...] | None = None) -> DataFrame:
+    """Matched entities only: ``tank_row`` with the winning listing's sector columns.
 
     A pair qualifies when both sides are located, the distance is within the
     radius, both name keys are non-empty and similar enough, and the listing's
     confidence is above 0. The highest confidence wins, then the lowest
     ``listing_id`` (or, with ``prefer_sectors``, the earlier sector in that list).
-    Entities without a qualifying listing get null, 0, null.
+    The similarity is only computed for pairs that passed the distance test.
     """
     e = (entities.filter(_located())
          .select("tank_row", F.col("latitude").alias("e_lat"), F.col("longitude").alias("e_lon"),
@@ -87,25 +73,33 @@ def sector_match(entities: DataFrame, listings: DataFrame, radius_m: float = 150
     if prefer_sectors:
         pref = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in prefer_sectors]),
                                            F.col("sector_primary")), F.lit(len(prefer_sectors) + 1))
-    best = (pairs.groupBy("tank_row")
+    return (pairs.groupBy("tank_row")
             .agg(F.min(F.struct((-F.col("sector_confidence")).alias("neg_conf"), pref.alias("pref"),
                                 "listing_id", "sector_primary", "sector_confidence",
                                 "naics_code")).alias("b"))
             .select("tank_row", "b.sector_primary", "b.sector_confidence", "b.naics_code",
                     "b.listing_id"))
-    out = entities.select("tank_row").join(best, "tank_row", "left")
-    return out.select(
-        "tank_row", "sector_primary",
-        F.coalesce(F.col("sector_confidence"), F.lit(0)).cast("int").alias("sector_confidence"),
-        "naics_code", "listing_id")
+
+
+def attach_sector(entities: DataFrame, listings: DataFrame, radius_m: float = 150.0,
+                  threshold: float = 88.0, prefer_sectors: tuple[str, ...] | None = None) -> DataFrame:
+    """Entities with ``sector_primary``, ``sector_confidence``, ``naics_code`` and
+    ``listing_id`` of their best nearby listing; unmatched rows get null, 0, null, null."""
+    best = best_sector(entities, listings, radius_m, threshold, prefer_sectors)
+    drop = [c for c in ("sector_primary", "sector_confidence", "naics_code", "listing_id")
+            if c in entities.columns]
+    out = entities.drop(*drop).join(best, "tank_row", "left")
+    return out.withColumn("sector_confidence",
+                          F.coalesce(F.col("sector_confidence"), F.lit(0)).cast("int"))
 
 
 # --------------------------------------------------------------------------
 # Place match: nearest place with the same name key
 # --------------------------------------------------------------------------
 
-def place_match(entities: DataFrame, places: DataFrame, radius_m: float | None = 200.0) -> DataFrame:
-    """Per entity row: the winning place's category and file, and filled coordinates.
+def attach_place(entities: DataFrame, places: DataFrame, radius_m: float | None = 200.0) -> DataFrame:
+    """Entities with the winning place's ``maps_category`` and ``maps_source_file``,
+    and each null coordinate filled from the winner.
 
     Candidates share the entity's non-empty name key. A distance exists when
     both sides have both coordinates; candidates farther than ``radius_m`` are
@@ -115,56 +109,56 @@ def place_match(entities: DataFrame, places: DataFrame, radius_m: float | None =
 
     Decomposed so that a very frequent key never meets all its places in one
     task: located pairs come from a (key, grid cell) equi-join, and the two
-    fallbacks (last unlocated place, last place) are per-key aggregates.
+    fallbacks (last unlocated place, last place) are per-key aggregates with
+    partial aggregation before the shuffle.
     """
-    e = entities.select("tank_row", F.col("latitude").alias("e_lat"),
-                        F.col("longitude").alias("e_lon"),
-                        match_key(F.col("facility_name")).alias("name_key"))
+    e = entities.withColumn("_name_key", match_key(F.col("facility_name")))
     p = places.filter(F.col("name_key") != "").select(
-        "name_key", "source_file", "line_no", F.col("latitude").alias("p_lat"),
-        F.col("longitude").alias("p_lon"), "categories")
+        F.col("name_key").alias("_name_key"), "source_file", "line_no",
+        F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"), "categories")
     place_struct = F.struct("source_file", "line_no", "categories", "p_lat", "p_lon")
     p_located = _located("p_lat", "p_lon")
-    e_located = _located("e_lat", "e_lon")
 
     # Fallbacks per key: the last unlocated place and the last place overall.
-    last_any = p.groupBy("name_key").agg(F.max(place_struct).alias("last_any"))
-    last_unlocated = (p.filter(~p_located).groupBy("name_key")
-                      .agg(F.max(place_struct).alias("last_unlocated")))
+    last_any = p.groupBy("_name_key").agg(F.max(place_struct).alias("_last_any"))
+    last_unlocated = (p.filter(~p_located).groupBy("_name_key")
+                      .agg(F.max(place_struct).alias("_last_unlocated")))
 
     # Located entity x located place within the radius (or all, without a radius).
-    el = e.filter(e_located & (F.col("name_key") != ""))
-    pl = p.filter(p_located)
+    el = (e.filter(_located() & (F.col("_name_key") != ""))
+          .select("tank_row", F.col("_name_key").alias("e_key"),
+                  F.col("latitude").alias("e_lat"), F.col("longitude").alias("e_lon")))
+    pl = p.filter(p_located).withColumnRenamed("_name_key", "p_key")
     if radius_m is None:
-        near = (el.join(pl, "name_key")
+        near = (el.join(pl, el.e_key == pl.p_key)
                 .withColumn("distance_m", haversine_m(F.col("e_lat"), F.col("e_lon"),
                                                       F.col("p_lat"), F.col("p_lon"))))
     else:
-        pl_key = pl.withColumnRenamed("name_key", "p_key")
-        near = radius_pairs(el, pl_key, radius_m, ("e_lat", "e_lon"), ("p_lat", "p_lon"))
-        near = near.filter(F.col("name_key") == F.col("p_key")).drop("p_key")
+        near = radius_pairs(el, pl, radius_m, ("e_lat", "e_lon"), ("p_lat", "p_lon"))
+        near = near.filter(F.col("e_key") == F.col("p_key"))
     nearest = (near.groupBy("tank_row")
                .agg(F.min(F.struct("distance_m", "source_file", "line_no", "categories",
-                                   "p_lat", "p_lon")).alias("n")))
+                                   "p_lat", "p_lon")).alias("_n")))
 
     j = (e.join(nearest, "tank_row", "left")
-         .join(last_any, "name_key", "left")
-         .join(last_unlocated, "name_key", "left"))
-    keyed = F.col("name_key") != ""
+         .join(last_any, "_name_key", "left")
+         .join(last_unlocated, "_name_key", "left"))
+    keyed = F.col("_name_key") != ""
     win = (F.when(~keyed, F.lit(None))
-           .when(F.col("n").isNotNull(),
-                 F.struct(F.col("n.source_file").alias("source_file"), F.col("n.line_no").alias("line_no"),
-                          F.col("n.categories").alias("categories"), F.col("n.p_lat").alias("p_lat"),
-                          F.col("n.p_lon").alias("p_lon")))
-           .when(e_located, F.col("last_unlocated"))
-           .otherwise(F.col("last_any")))
-    j = j.withColumn("w", win)
+           .when(F.col("_n").isNotNull(),
+                 F.struct(F.col("_n.source_file").alias("source_file"),
+                          F.col("_n.line_no").alias("line_no"),
+                          F.col("_n.categories").alias("categories"),
+                          F.col("_n.p_lat").alias("p_lat"), F.col("_n.p_lon").alias("p_lon")))
+           .when(_located(), F.col("_last_unlocated"))
+           .otherwise(F.col("_last_any")))
+    j = j.withColumn("_w", win)
+    fill = {"latitude": F.col("_w.p_lat"), "longitude": F.col("_w.p_lon")}
+    cols = [c for c in entities.columns if c not in ("maps_category", "maps_source_file")]
     return j.select(
-        "tank_row",
-        F.col("w.categories").alias("maps_category"),
-        F.col("w.source_file").alias("maps_source_file"),
-        F.coalesce(F.col("e_lat"), F.col("w.p_lat")).alias("latitude"),
-        F.coalesce(F.col("e_lon"), F.col("w.p_lon")).alias("longitude"),
+        *[F.coalesce(F.col(c), fill[c]).alias(c) if c in fill else F.col(c) for c in cols],
+        F.col("_w.categories").alias("maps_category"),
+        F.col("_w.source_file").alias("maps_source_file"),
     )
 
 
@@ -203,18 +197,20 @@ def peers_within(points: DataFrame, radius_m: float, cells_per_radius: int = 4)
     h = radius_m / cells_per_radius / METRES_PER_DEGREE
     pts = points.select("entity_id", "name_key", F.col("latitude").alias("lat"),
                         F.col("longitude").alias("lon"))
-    max_lat = _max_abs_lat((pts, "lat"))
     ky = cells_per_radius + 1
-    kx = int(math.ceil(cells_per_radius / max(math.cos(math.radians(max_lat)), 1e-6))) + 1
     pts = pts.withColumns({"cy": F.floor(F.col("lat") / h).cast("long"),
                            "cx": F.floor(F.col("lon") / h).cast("long")})
     cells = pts.groupBy("name_key", "cy", "cx").agg(F.count(F.lit(1)).alias("n"))
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in range(-ky, ky + 1) for dx in range(-kx, kx + 1)])
+    # Column reach of a cell: the radius in longitude cells at the largest
+    # latitude any partner row can have (capped near the poles).
+    reach_lat = F.least(F.greatest(F.abs((F.col("cy") - ky) * h), F.abs((F.col("cy") + ky + 1) * h)),
+                        F.lit(89.0))
+    kx = (F.ceil(F.lit(float(cells_per_radius)) / F.cos(F.radians(reach_lat))) + 1).cast("int")
     a = (cells.select("name_key", F.col("cy").alias("a_cy"), F.col("cx").alias("a_cx"),
-                      F.explode(offsets).alias("o"))
-         .select("name_key", "a_cy", "a_cx", (F.col("a_cy") + F.col("o.dy")).alias("cy"),
-                 (F.col("a_cx") + F.col("o.dx")).alias("cx")))
+                      F.explode(F.sequence(F.lit(-ky), F.lit(ky))).alias("dy"), kx.alias("kx"))
+         .select("name_key", "a_cy", "a_cx", "dy", F.explode(F.sequence(-F.col("kx"), F.col("kx"))).alias("dx"))
+         .select("name_key", "a_cy", "a_cx", (F.col("a_cy") + F.col("dy")).alias("cy"),
+                 (F.col("a_cx") + F.col("dx")).alias("cx")))
     cp = a.join(cells, ["name_key", "cy", "cx"]).withColumnsRenamed({"cy": "b_cy", "cx": "b_cx"})
     a_lo, a_hi = F.col("a_cy") * h, (F.col("a_cy") + 1) * h
     b_lo, b_hi = F.col("b_cy") * h, (F.col("b_cy") + 1) * h

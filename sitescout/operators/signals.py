@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import first_per_key
+from .tables import first_by
 
 SIGNAL_COLUMNS = ("signal_id", "entity_id", "signal_type", "signal_value", "source")
 
@@ -16,7 +16,7 @@ DEFAULT_SIGNAL_TYPES = ("sector", "tank", "status", "fleet", "eia_gen", "osm_dep
 
 def first_tank_per_facility(rows: DataFrame) -> DataFrame:
     """The row with the lowest ``tank_row`` speaks for each ``facility_id``."""
-    return first_per_key(rows, ["facility_id"], [F.asc("tank_row")])
+    return first_by(rows, ["facility_id"], [F.col("tank_row")])
 
 
 def _signal(entity_id, signal_type, value, source):

@@ -1,0 +1,7 @@
+"""Reference SQL of the jobs, for DuckDB over the landed tables."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
