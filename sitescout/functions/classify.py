@@ -61,18 +61,19 @@ def sector(code: Column | str, title: Column | str, rules=P.SECTOR_RULES,
     fb_sector, fb_prefixes, fb_conf, fb_note = fallback
     branches.append((_any_prefix(c, fb_prefixes), fb_sector, fb_conf, F.lit(fb_note)))
 
-    def pick(i: int):
-        out = None
-        for cond, sec, conf, note in branches:
-            val = [F.lit(sec), F.lit(conf), note][i]
-            out = F.when(cond, val) if out is None else out.when(cond, val)
-        default = [F.lit(unknown[0]), F.lit(unknown[1]), F.lit(unknown[2])][i]
-        return out.otherwise(default)
-
+    # The index of the first branch that fires, then three lookups by index,
+    # keeps the expression small enough for whole-stage code generation.
+    idx = None
+    for i, (cond, _, _, _) in enumerate(branches, start=1):
+        idx = F.when(cond, F.lit(i)) if idx is None else idx.when(cond, F.lit(i))
+    idx = idx.otherwise(F.lit(len(branches) + 1))
+    sectors = F.array(*[F.lit(b[1]) for b in branches], F.lit(unknown[0]))
+    confs = F.array(*[F.lit(b[2]) for b in branches], F.lit(unknown[1]))
+    notes = F.array(*[b[3] for b in branches], F.lit(unknown[2]))
     return F.struct(
-        pick(0).alias("sector_primary"),
-        pick(1).cast("int").alias("sector_confidence"),
-        pick(2).alias("subsector_notes"),
+        F.element_at(sectors, idx).alias("sector_primary"),
+        F.element_at(confs, idx).cast("int").alias("sector_confidence"),
+        F.element_at(notes, idx).alias("subsector_notes"),
     )
 
 

@@ -95,13 +95,20 @@ def similarity(a: Column, b: Column) -> Column:
 def similar_at_least(a: Column, b: Column, threshold: float) -> Column:
     """similarity(a, b) >= threshold, decided in exact arithmetic.
 
-    A length test runs first: the LCS is at most the shorter length, so pairs
-    whose lengths are too far apart are rejected before the LCS is computed.
+    With ``n = len(a) + len(b)`` the test is ``indel(a, b) <= n (100 - t) / 100``
+    where ``indel = n - 2 LCS`` is the insert/delete distance. Levenshtein
+    distance (compiled, no lambdas) brackets it: ``lev <= indel <= 2 lev``.
+    So pairs with ``lev`` above the bound fail, pairs with ``2 lev`` within
+    it pass, and only the narrow band in between computes the exact LCS. A
+    length test runs first, since the LCS is at most the shorter length.
     """
     la, lb = F.length(a), F.length(b)
-    total = la + lb
-    bound_ok = F.lit(200.0) * F.least(la, lb) >= F.lit(float(threshold)) * total
-    return F.when(
-        bound_ok,
-        F.lit(200.0) * lcs_length(a, b) >= F.lit(float(threshold)) * total,
-    ).otherwise(F.lit(False))
+    n = (la + lb).cast("double")
+    slack = F.lit(100.0 - float(threshold)) * n
+    bound_ok = F.lit(200.0) * F.least(la, lb) >= F.lit(float(threshold)) * n
+    lev = F.levenshtein(a, b).cast("double")
+    return (F.when(a.isNull() | b.isNull(), F.lit(False))
+            .when(~bound_ok, F.lit(False))
+            .when(F.lit(100.0) * lev > slack, F.lit(False))
+            .when(F.lit(200.0) * lev <= slack, F.lit(True))
+            .otherwise(F.lit(200.0) * lcs_length(a, b) >= F.lit(float(threshold)) * n))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import geohash
@@ -11,6 +14,11 @@ from ..functions.text import full_address, is_blank, match_key, truthy
 from .tables import first_by
 
 
+# The grouped fold below runs in Python workers; ship this module's code with
+# it, so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def geohash_block(entities: DataFrame, precision: int = 7) -> DataFrame:
     """Add ``geohash`` (null when a coordinate is missing)."""
     return entities.withColumn("geohash", geohash(F.col("latitude"), F.col("longitude"), precision))
@@ -78,9 +86,15 @@ def name_clusters(blocked: DataFrame, threshold: float = 90.0) -> DataFrame:
     nameless = rows.filter(is_blank(F.col("uname"))).select(
         "tank_row", "geohash", F.col("tank_row").alias("cluster_id"))
     distinct_names = named.groupBy("geohash", "uname").agg(F.min("tank_row").alias("first_row"))
-    folded = distinct_names.groupBy("geohash").applyInPandas(
-        _fold_cell(threshold), "geohash string, uname string, cluster_id bigint")
-    clustered = named.join(folded, ["geohash", "uname"]).select("tank_row", "geohash", "cluster_id")
+    # A cell with one distinct name is one cluster; only the rest need the fold.
+    per_cell = distinct_names.withColumn("_names", F.count(F.lit(1)).over(Window.partitionBy("geohash")))
+    single = per_cell.filter(F.col("_names") == 1).select(
+        "geohash", "uname", F.col("first_row").alias("cluster_id"))
+    folded = (per_cell.filter(F.col("_names") > 1).drop("_names")
+              .groupBy("geohash").applyInPandas(
+                  _fold_cell(threshold), "geohash string, uname string, cluster_id bigint"))
+    clusters = single.unionByName(folded)
+    clustered = named.join(clusters, ["geohash", "uname"]).select("tank_row", "geohash", "cluster_id")
     return clustered.unionByName(nameless)
 
 

@@ -97,59 +97,77 @@ def attach_sector(entities: DataFrame, listings: DataFrame, radius_m: float = 15
 # Place match: nearest place with the same name key
 # --------------------------------------------------------------------------
 
-def attach_place(entities: DataFrame, places: DataFrame, radius_m: float | None = 200.0) -> DataFrame:
-    """Entities with the winning place's ``maps_category`` and ``maps_source_file``,
-    and each null coordinate filled from the winner.
+PLACE_FIELDS = ("source_file", "line_no", "categories", "p_lat", "p_lon")
 
-    Candidates share the entity's non-empty name key. A distance exists when
-    both sides have both coordinates; candidates farther than ``radius_m`` are
-    rejected (no limit when it is None). The nearest candidate wins, ties to
-    the earlier place in (source_file, line_no) order; when no remaining
-    candidate has a distance, the last candidate in place order wins.
 
-    Decomposed so that a very frequent key never meets all its places in one
-    task: located pairs come from a (key, grid cell) equi-join, and the two
-    fallbacks (last unlocated place, last place) are per-key aggregates with
-    partial aggregation before the shuffle.
-    """
-    e = entities.withColumn("_name_key", match_key(F.col("facility_name")))
-    p = places.filter(F.col("name_key") != "").select(
+def _keyed_places(places: DataFrame) -> DataFrame:
+    return places.filter(F.col("name_key") != "").select(
         F.col("name_key").alias("_name_key"), "source_file", "line_no",
         F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"), "categories")
-    place_struct = F.struct("source_file", "line_no", "categories", "p_lat", "p_lon")
-    p_located = _located("p_lat", "p_lon")
-
-    # Fallbacks per key: the last unlocated place and the last place overall.
-    last_any = p.groupBy("_name_key").agg(F.max(place_struct).alias("_last_any"))
-    last_unlocated = (p.filter(~p_located).groupBy("_name_key")
-                      .agg(F.max(place_struct).alias("_last_unlocated")))
-
-    # Located entity x located place within the radius (or all, without a radius).
-    el = (e.filter(_located() & (F.col("_name_key") != ""))
-          .select("tank_row", F.col("_name_key").alias("e_key"),
-                  F.col("latitude").alias("e_lat"), F.col("longitude").alias("e_lon")))
-    pl = p.filter(p_located).withColumnRenamed("_name_key", "p_key")
+
+
+def place_fallbacks(places: DataFrame) -> DataFrame:
+    """Per name key: the last place (``_last_any``) and the last unlocated place
+    (``_last_unlocated``) in (source_file, line_no) order.
+
+    Grouped maxima: they aggregate partially before the shuffle, so a chain
+    name that holds a large share of the places is no burden, and they merge
+    across batches by taking the maximum again.
+    """
+    p = _keyed_places(places)
+    place = F.struct(*PLACE_FIELDS)
+    unlocated = F.col("p_lat").isNull() | F.col("p_lon").isNull()
+    return p.groupBy("_name_key").agg(F.max(place).alias("_last_any"),
+                                      F.max(F.when(unlocated, place)).alias("_last_unlocated"))
+
+
+def merge_place_fallbacks(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("_name_key").agg(F.max("_last_any").alias("_last_any"),
+                                          F.max("_last_unlocated").alias("_last_unlocated"))
+
+
+def keyed_entities(entities: DataFrame) -> DataFrame:
+    """Located entities with a non-empty name key: (tank_row, e_key, e_lat, e_lon)."""
+    return (entities.filter(_located())
+            .select("tank_row", match_key(F.col("facility_name")).alias("e_key"),
+                    F.col("latitude").alias("e_lat"), F.col("longitude").alias("e_lon"))
+            .filter(F.col("e_key") != ""))
+
+
+def nearest_places(keyed: DataFrame, places: DataFrame, radius_m: float | None = 200.0) -> DataFrame:
+    """Per located entity: the nearest located same-key place within the radius
+    (``_n``: distance, then place order). Pairs come from a (key, grid cell)
+    equi-join; results merge across batches by taking the minimum again."""
+    pl = _keyed_places(places).filter(_located("p_lat", "p_lon")).withColumnRenamed("_name_key", "p_key")
     if radius_m is None:
-        near = (el.join(pl, el.e_key == pl.p_key)
+        near = (keyed.join(pl, keyed["e_key"] == pl["p_key"])
                 .withColumn("distance_m", haversine_m(F.col("e_lat"), F.col("e_lon"),
                                                       F.col("p_lat"), F.col("p_lon"))))
     else:
-        near = radius_pairs(el, pl, radius_m, ("e_lat", "e_lon"), ("p_lat", "p_lon"))
+        near = radius_pairs(keyed, pl, radius_m, ("e_lat", "e_lon"), ("p_lat", "p_lon"))
         near = near.filter(F.col("e_key") == F.col("p_key"))
-    nearest = (near.groupBy("tank_row")
-               .agg(F.min(F.struct("distance_m", "source_file", "line_no", "categories",
-                                   "p_lat", "p_lon")).alias("_n")))
+    return near.groupBy("tank_row").agg(F.min(F.struct("distance_m", *PLACE_FIELDS)).alias("_n"))
+
+
+def merge_nearest(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("tank_row").agg(F.min("_n").alias("_n"))
 
+
+def choose_place(entities: DataFrame, nearest: DataFrame, fallbacks: DataFrame) -> DataFrame:
+    """Entities with the winning place's ``maps_category`` and ``maps_source_file``,
+    and each null coordinate filled from the winner.
+
+    The nearest candidate wins; when no remaining candidate has a distance,
+    the last unlocated place of the key wins for a located entity, and the
+    last place of the key for an unlocated one.
+    """
+    e = entities.withColumn("_name_key", match_key(F.col("facility_name")))
     j = (e.join(nearest, "tank_row", "left")
-         .join(last_any, "_name_key", "left")
-         .join(last_unlocated, "_name_key", "left"))
+         .join(fallbacks, "_name_key", "left"))
     keyed = F.col("_name_key") != ""
+    nearest_place = F.struct(*[F.col(f"_n.{f}").alias(f) for f in PLACE_FIELDS])
     win = (F.when(~keyed, F.lit(None))
-           .when(F.col("_n").isNotNull(),
-                 F.struct(F.col("_n.source_file").alias("source_file"),
-                          F.col("_n.line_no").alias("line_no"),
-                          F.col("_n.categories").alias("categories"),
-                          F.col("_n.p_lat").alias("p_lat"), F.col("_n.p_lon").alias("p_lon")))
+           .when(F.col("_n").isNotNull(), nearest_place)
            .when(_located(), F.col("_last_unlocated"))
            .otherwise(F.col("_last_any")))
     j = j.withColumn("_w", win)
@@ -162,6 +180,18 @@ def attach_place(entities: DataFrame, places: DataFrame, radius_m: float | None
     )
 
 
+def attach_place(entities: DataFrame, places: DataFrame, radius_m: float | None = 200.0) -> DataFrame:
+    """Entities with the nearest same-name place attached (see :func:`choose_place`).
+
+    Candidates share the entity's non-empty name key. A distance exists when
+    both sides have both coordinates; candidates farther than ``radius_m`` are
+    rejected (no limit when it is None). The nearest candidate wins, ties to
+    the earlier place in (source_file, line_no) order.
+    """
+    nearest = nearest_places(keyed_entities(entities), places, radius_m)
+    return choose_place(entities, nearest, place_fallbacks(places))
+
+
 # --------------------------------------------------------------------------
 # Multi-site brands: same name key at another entity within a radius
 # --------------------------------------------------------------------------
