@@ -17,6 +17,7 @@ from ..sources.registry import (
     DIRECTORY_COLUMNS, PLACE_COLUMNS, TANK_COLUMNS, conform_directory, conform_places,
     conform_tanks,
 )
+from . import sql_parts as SQ
 from .common import table
 
 ENTITY_COLUMNS = (
@@ -139,3 +140,28 @@ def dedupe_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     clusters = D.name_clusters(blocked)
     kept = D.dedupe_entities(blocked, clusters, [*TANK_COLUMNS, "latitude", "longitude"])
     return kept.select("tank_row", "facility_id", "geohash", "cluster_id")
+
+
+# Reference SQL (DuckDB over the landed tables) of the jobs above.
+INGEST_TANKS_SQL = f"WITH {SQ.TANKS_CTE} SELECT {SQ.TANK_COLUMNS_SQL} FROM tank_rows"
+GEOCODE_ADDRESSES_SQL = (f"WITH {SQ.TANKS_CTE} SELECT tank_row, geocode_address, address_hash, latitude, "
+                         "longitude, geocode_status FROM geocoded")
+INGEST_DIRECTORY_SQL = f"WITH {SQ.DIRECTORY_CTE} SELECT * FROM directory"
+CLASSIFY_SECTOR_SQL = (f"WITH {SQ.DIRECTORY_CTE} SELECT listing_id, naics_code, sector_primary, "
+                       "sector_confidence, subsector_notes FROM directory")
+INGEST_PLACES_SQL = (f"WITH {SQ.PLACES_CTE} SELECT source_file, line_no, place_name, address, city, state, "
+                     "zip, latitude, longitude, categories, name_key FROM place_rows")
+SECTOR_MATCH_SQL = (f"WITH {SQ.UNIVERSE_CTE} SELECT tank_row, sector_primary, sector_confidence, "
+                    "naics_code, listing_id FROM universe")
+PLACE_MATCH_SQL = (f"WITH {SQ.UNIVERSE_CTE} SELECT tank_row, maps_category, maps_source_file, "
+                   "coalesce(geo_lat, latitude) AS latitude, coalesce(geo_lon, longitude) AS longitude FROM universe")
+BUILD_UNIVERSE_SQL = (f"WITH {SQ.UNIVERSE_CTE} SELECT {SQ.TANK_COLUMNS_SQL}, latitude, longitude, distance_mi, "
+                      "sector_primary, sector_confidence, naics_code, maps_category, maps_source_file, source "
+                      "FROM universe")
+ENTITY_POINTS_SQL = (f"WITH {SQ.UNIVERSE_CTE} SELECT facility_id AS entity_id, latitude, longitude, facility_name "
+                     "FROM (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY tank_row) AS rn "
+                     "FROM universe WHERE latitude IS NOT NULL AND longitude IS NOT NULL) WHERE rn = 1")
+NORMALIZE_ENTITIES_SQL = (
+    f"WITH {SQ.TANKS_CTE}, n AS (SELECT tank_row, concat_ws(', ', NULLIF(address, ''), NULLIF(city, ''), "
+    "NULLIF(state, ''), NULLIF(zip, ''), 'USA') AS normalized_address FROM tank_rows) "
+    f"SELECT tank_row, normalized_address, {SQ.match_key('normalized_address')} AS street_key FROM n")
