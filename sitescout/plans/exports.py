@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import exports as X
 from ..operators import leads as L
 from ..operators.opportunities import first_landed
-from .common import table
+from . import sql_parts as SQ
+from .common import AS_OF, table
 from .scores import scored_entities, with_base_distance
 from .signals import match_signals
 
@@ -50,3 +51,20 @@ def export_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
     bids = first_landed(table(spark, tables_dir, "bids"), "bid_id").select(
         F.lit("bid").alias("kind"), F.col("bid_id").alias("id"), "landed_at")
     return permits.unionByName(bids)
+
+
+EXPORT_OPPORTUNITIES_SQL = (f"WITH {SQ.opportunities_cte(AS_OF)} SELECT 'permit' AS kind, permit_id AS id, landed_at "
+                            "FROM permits_first UNION ALL SELECT 'bid', bid_id, landed_at FROM bids_first")
+ENTITY_FACT_SQL = (
+    f"WITH {SQ.SIGNALS_CTE} SELECT u.tank_row, u.facility_id AS entity_id, u.facility_name, u.address, u.city, u.state, "
+    "u.zip, u.county, u.latitude, u.longitude, coalesce(g.sector, '') AS sector_primary, "
+    f"coalesce(u.sector_confidence, 0)::INTEGER AS sector_confidence, {SQ.base_miles('u.latitude', 'u.longitude')} "
+    "AS distance_mi FROM universe u LEFT JOIN sector_sig g USING (facility_id)")
+EXPORT_STAR_SCHEMA_SQL = (
+    f"WITH {SQ.SCORED_CTE} SELECT facility_id AS entity_id, score, tier AS band, reason_text AS reasons_str, "
+    "reason_codes AS reasons_codes FROM (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY score DESC, "
+    "tank_row) AS rn FROM scored) WHERE rn = 1")
+TIER_A_POINTS_SQL = (
+    f"WITH {SQ.SCORED_CTE} SELECT tank_row, latitude, longitude, facility_name, county, score, tier AS band, "
+    f"coalesce(sector_primary, '') AS sector_primary, {SQ.base_miles('latitude', 'longitude')} AS distance_mi "
+    "FROM scored WHERE tier = 'Tier A' AND latitude IS NOT NULL AND longitude IS NOT NULL")

@@ -9,6 +9,7 @@ from ..operators import leads as L
 from ..operators.matching import carrier_enrichment
 from ..operators.tables import first_by
 from ..sources.registry import conform_carriers
+from . import sql_parts as SQ
 from .common import table
 from .scores import scored_entities
 from .signals import match_signals
@@ -145,3 +146,41 @@ def deal_payload(spark: SparkSession, tables_dir: str, stage: str = "Qualificati
     amount = F.round(F.col("_gal") * F.lit(float(price_per_gallon)), 2)
     return rows.select("facility_id", "crm_id",
                        L.deal_payload(name, F.col("crm_id"), F.lit(stage), amount).alias("payload"))
+
+
+LEAD_VIEW_SQL = (f"WITH {SQ.SIGNALS_CTE} SELECT tank_row, facility_id, facility_name, address, city, state, zip, "
+                 "county, score, tier, reason_codes, capacity_bucket, is_diesel_like, sector FROM leads")
+APPLY_SYNC_RECEIPTS_SQL = (
+    "SELECT facility_id AS entity_id, CASE WHEN ok THEN crm_id ELSE '' END AS crm_id, 'Account' AS crm_type, "
+    "received_at AS synced_at, CASE WHEN ok THEN 'success' ELSE 'error' END AS sync_status FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY received_at DESC, receipt_id DESC) AS rn "
+    "FROM sync_receipts WHERE ok IS NOT NULL) WHERE rn = 1")
+UNSYNCED_LEADS_SQL = (f"WITH {SQ.SIGNALS_CTE} SELECT tank_row, facility_id, score, tier FROM leads "
+                      "WHERE facility_id NOT IN (SELECT facility_id FROM synced)")
+TOP_LEADS_SQL = (f"WITH {SQ.SIGNALS_CTE}, top AS (SELECT tank_row, facility_id, score, (row_number() OVER (ORDER BY "
+                 "score DESC, facility_id, tank_row))::INTEGER AS rank FROM leads ORDER BY score DESC, facility_id, "
+                 "tank_row LIMIT 100) SELECT * FROM top WHERE facility_id NOT IN (SELECT facility_id FROM synced)")
+LEADS_BY_ID_SQL = (f"WITH {SQ.SIGNALS_CTE}, ids AS (SELECT DISTINCT facility_id FROM (SELECT facility_id FROM "
+                   "tank_rows ORDER BY tank_row LIMIT 20)) SELECT tank_row, facility_id, score, tier, (row_number() "
+                   "OVER (ORDER BY score DESC, tank_row))::INTEGER AS rank FROM scored WHERE facility_id IN "
+                   "(SELECT facility_id FROM ids)")
+REVIEW_QUEUE_SQL = (
+    f"WITH {SQ.SIGNALS_CTE}, best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY "
+    "score DESC, facility_name ASC NULLS LAST, tank_row) AS rn FROM leads) WHERE rn = 1 AND facility_id NOT IN "
+    "(SELECT facility_id FROM synced)), q AS (SELECT *, row_number() OVER (ORDER BY score DESC, facility_name ASC "
+    "NULLS LAST, tank_row) AS pos FROM best) SELECT pos::INTEGER AS rank, tank_row, facility_id, facility_name, "
+    "score, tier, sector, CASE WHEN is_diesel_like THEN 'Diesel-like' ELSE 'Non-diesel' END AS fuel_label, "
+    "CASE WHEN length(lbl) > 50 THEN left(lbl, 50) || '...' ELSE lbl END AS address_label FROM (SELECT *, "
+    "coalesce(address, '') || ', ' || coalesce(city, '') || ', ' || coalesce(state, '') || ' ' || coalesce(zip, '') "
+    "AS lbl FROM q) WHERE pos <= 50")
+FACET_VALUES_SQL = (
+    f"WITH {SQ.SIGNALS_CTE}, v AS (SELECT DISTINCT 'county' AS facet, county AS value FROM leads WHERE county IS NOT "
+    "NULL UNION SELECT DISTINCT 'sector', sector FROM leads WHERE sector <> 'Unknown') SELECT facet, value, "
+    "(row_number() OVER (PARTITION BY facet ORDER BY value COLLATE C))::INTEGER AS ord FROM v")
+FACET_FILTER_SQL = (f"WITH {SQ.SIGNALS_CTE} SELECT tank_row, facility_id, score, tier, sector, county, "
+                    "capacity_bucket FROM leads WHERE tier = 'Tier A' AND sector = 'Fleet and Transportation' AND "
+                    "county = 'Bucks' AND is_diesel_like AND capacity_bucket IN ('10K-20K', '20K+')")
+LEAD_SEARCH_SQL = (f"WITH {SQ.SIGNALS_CTE} SELECT tank_row, facility_id, facility_name, address, city FROM leads "
+                   "WHERE coalesce(regexp_matches(lower(facility_name), 'market|fuel'), false) OR "
+                   "coalesce(regexp_matches(lower(address), 'market|fuel'), false) OR "
+                   "coalesce(regexp_matches(lower(city), 'market|fuel'), false)")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from ..operators import quality as Q
+from . import sql_parts as SQ
 from .scores import scored_entities
 from .universe import build_universe, ingest_tanks
 
@@ -48,3 +49,44 @@ def preview(spark: SparkSession, tables_dir: str, rows: int = 1000) -> DataFrame
             .select("tank_row", "facility_id", "facility_name", "capacity_bucket", "latitude",
                     "longitude", "sector_primary"))
 
+
+
+def _pct(x: str) -> str:
+    return f"round_even(100.0 * {x} / total_sites, 1)"
+
+
+COUNTY_COVERAGE_SQL = (
+    f"WITH {SQ.UNIVERSE_CTE}, g AS (SELECT county, count(*) AS total_sites, "
+    "count(*) FILTER (WHERE is_diesel_like) AS diesel, count(*) FILTER (WHERE is_active_like) AS active, "
+    "count(*) FILTER (WHERE latitude IS NOT NULL) AS geocoded, "
+    "count(*) FILTER (WHERE sector_primary IS NOT NULL) AS with_sector FROM universe WHERE county IS NOT NULL "
+    "GROUP BY county) SELECT county, total_sites, diesel, " + _pct("diesel") + " AS diesel_pct, active, "
+    + _pct("active") + " AS active_pct, geocoded, " + _pct("geocoded") + " AS geocoded_pct, with_sector, "
+    + _pct("with_sector") + " AS with_sector_pct FROM g")
+
+
+def _crosstab_sql(code: str, flag: str, no: str, yes: str) -> str:
+    return (f"WITH {SQ.TANKS_CTE}, r AS (SELECT {code} AS code, {flag} AS f FROM tank_rows WHERE {code} IS NOT NULL), "
+            f"g AS (SELECT code, count(*) FILTER (WHERE NOT f) AS n0, count(*) FILTER (WHERE f) AS n1 FROM r GROUP BY code "
+            f"UNION ALL SELECT 'All', count(*) FILTER (WHERE NOT f), count(*) FILTER (WHERE f) FROM r) "
+            f"SELECT code AS {code}, n0 AS {no}, n1 AS {yes}, n0 + n1 AS \"all\" FROM g")
+
+
+PRODUCT_CROSSTAB_SQL = _crosstab_sql("product_code", "is_diesel_like", "not_diesel", "diesel")
+STATUS_CROSSTAB_SQL = _crosstab_sql("status_code", "is_active_like", "not_active", "active")
+SECTOR_COMPOSITION_SQL = (
+    f"WITH {SQ.SCORED_CTE} SELECT sector_primary, count(*) AS count, "
+    "round_even(100.0 * count(*) / (SELECT count(*) FROM scored), 1) AS pct_of_total, "
+    "round_even(avg(score), 1) AS avg_score FROM scored WHERE sector_primary IS NOT NULL GROUP BY sector_primary")
+QA_SUMMARY_SQL = (
+    f"WITH {SQ.SCORED_CTE} SELECT 'total_entities' AS metric, count(*)::BIGINT AS value FROM scored "
+    "UNION ALL SELECT 'diesel_like', count(*) FILTER (WHERE is_diesel_like) FROM scored "
+    "UNION ALL SELECT 'active_like', count(*) FILTER (WHERE is_active_like) FROM scored "
+    "UNION ALL SELECT 'geocoded', count(*) FILTER (WHERE latitude IS NOT NULL) FROM scored "
+    "UNION ALL SELECT 'with_sector', count(*) FILTER (WHERE sector_primary IS NOT NULL) FROM scored "
+    "UNION ALL SELECT 'tier_a', count(*) FILTER (WHERE tier = 'Tier A') FROM scored "
+    "UNION ALL SELECT 'tier_b', count(*) FILTER (WHERE tier = 'Tier B') FROM scored "
+    "UNION ALL SELECT 'tier_c', count(*) FILTER (WHERE tier = 'Tier C') FROM scored "
+    "UNION ALL SELECT 'park', count(*) FILTER (WHERE tier = 'Park') FROM scored")
+PREVIEW_SQL = (f"WITH {SQ.UNIVERSE_CTE} SELECT tank_row, facility_id, facility_name, capacity_bucket, latitude, "
+               "longitude, sector_primary FROM universe ORDER BY tank_row LIMIT 1000")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import presets as P
 from ..functions.geo import base_distance_miles
 from ..operators.scoring import score_entities as score_rows
+from . import sql_parts as SQ
 from .universe import build_universe
 
 SCORE_OUTPUT = ("score", "tier", "reason_codes", "reason_text")
@@ -42,3 +43,11 @@ def score_with_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ents = with_base_distance(build_universe(spark, tables_dir))
     scored = score_rows(ents.withColumn("distance_miles", F.col("distance_mi")))
     return scored.select("tank_row", "distance_mi", *SCORE_OUTPUT)
+
+
+SCORE_ENTITIES_SQL = (f"WITH {SQ.SCORED_CTE} SELECT tank_row, facility_id AS entity_id, score, tier, "
+                      "reason_codes, reason_text FROM scored")
+RESCORE_DAILY_SQL = (f"WITH {SQ.SCORED_CTE} SELECT tank_row, facility_id, facility_name, county, capacity_bucket, "
+                     "sector_primary, latitude, longitude, score, tier, reason_codes, reason_text FROM scored")
+SCORE_WITH_DISTANCE_SQL = (f"WITH {SQ.scored_cte(True)} SELECT tank_row, distance_mi, score, tier, reason_codes, "
+                           "reason_text FROM scored")

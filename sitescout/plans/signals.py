@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import quality as Q
 from ..operators import signals as S
 from ..sources.registry import conform_generators, conform_map_features
+from . import sql_parts as SQ
 from .common import table
 from .universe import build_universe, ingest_directory, ingest_tanks
 
@@ -51,3 +52,33 @@ def signal_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts of a build and its rows per capacity bucket."""
     return Q.build_summary(build_universe(spark, tables_dir), ingest_directory(spark, tables_dir))
+
+
+TANK_SIGNALS_SQL = (f"WITH {SQ.TANKS_CTE}, ft AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY facility_id "
+                    "ORDER BY tank_row) AS rn FROM tank_rows) WHERE rn = 1), s AS ("
+                    "SELECT facility_id AS entity_id, 'diesel_like' AS signal_type, CASE WHEN is_diesel_like THEN 'true' "
+                    "ELSE 'false' END AS signal_value, 'pa_tanks' AS source FROM ft UNION ALL SELECT facility_id, "
+                    "'active_like', CASE WHEN is_active_like THEN 'true' ELSE 'false' END, 'pa_tanks' FROM ft UNION ALL "
+                    "SELECT facility_id, 'capacity_bucket', capacity_bucket, 'pa_tanks' FROM ft WHERE capacity_bucket IS "
+                    "NOT NULL) SELECT entity_id || '_' || signal_type AS signal_id, entity_id, signal_type, signal_value, "
+                    "source FROM s")
+MATCH_SIGNALS_SQL = (f"WITH {SQ.SIGNALS_CTE} SELECT entity_id || '_' || signal_type AS signal_id, entity_id, "
+                     "signal_type, signal_value, source FROM match_sig")
+ENTITY_FLAGS_SQL = (f"WITH {SQ.SIGNALS_CTE}, s AS (SELECT * FROM tank_sig UNION ALL SELECT * FROM match_sig) "
+                    "SELECT entity_id, CASE max(CASE WHEN signal_type = 'diesel_like' THEN signal_value END) "
+                    "WHEN 'true' THEN true WHEN 'false' THEN false END AS diesel_like, "
+                    "CASE max(CASE WHEN signal_type = 'active_like' THEN signal_value END) WHEN 'true' THEN true "
+                    "WHEN 'false' THEN false END AS active_like, "
+                    "max(CASE WHEN signal_type = 'capacity_bucket' THEN signal_value END) AS capacity_bucket, "
+                    "max(CASE WHEN signal_type = 'sector' THEN signal_value END) AS sector, "
+                    "max(CASE WHEN signal_type = 'places' THEN signal_value END) AS places, "
+                    "count(*)::INTEGER AS signal_count FROM s GROUP BY entity_id")
+BUILD_SUMMARY_SQL = (f"WITH {SQ.UNIVERSE_CTE}, m AS (SELECT 'total' AS metric, count(*) AS value FROM universe "
+                     "UNION ALL SELECT 'diesel_like', count(*) FILTER (WHERE is_diesel_like) FROM universe "
+                     "UNION ALL SELECT 'active_like', count(*) FILTER (WHERE is_active_like) FROM universe "
+                     "UNION ALL SELECT 'geocoded', count(*) FILTER (WHERE latitude IS NOT NULL) FROM universe "
+                     "UNION ALL SELECT 'sector_matched', count(*) FILTER (WHERE sector_primary IS NOT NULL) FROM universe "
+                     "UNION ALL SELECT 'directory_rows', count(*) FROM business_listings) "
+                     "SELECT metric, value::BIGINT AS value, NULL::INTEGER AS rank FROM m UNION ALL "
+                     "SELECT 'bucket:' || capacity_bucket, count(*)::BIGINT, (row_number() OVER (ORDER BY count(*) DESC, "
+                     "capacity_bucket))::INTEGER FROM universe WHERE capacity_bucket IS NOT NULL GROUP BY capacity_bucket")

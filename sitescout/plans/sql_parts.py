@@ -209,3 +209,165 @@ universe AS (
     sb.naics_code, pb.categories AS maps_category, pb.source_file AS maps_source_file, 'pa_tanks' AS source,
     sb.listing_id, e.latitude AS geo_lat, e.longitude AS geo_lon
   FROM ent e LEFT JOIN sector_best sb USING (tank_row) LEFT JOIN place_best pb USING (tank_row))"""
+
+
+def _score_parts(with_distance: bool) -> tuple[str, str, str]:
+    """(points sum, codes, reason text) of the rules that can fire on built entities."""
+    cap_default = {"CAP_20K": "20,000+", "CAP_10K": "10,000-20,000", "CAP_5K": "5,000-10,000",
+                   "CAP_1K": "1,000-5,000"}
+    cap_v = ("CASE WHEN coalesce(capacity_gal, 0) <> 0 THEN format('{:,}', trunc(capacity_gal)::BIGINT) || ' gal' "
+             "ELSE {d} END")
+    rules = [("is_diesel_like", "D_TANK", 40, q("Diesel tanks present"))]
+    for (bound, label), code, pts in zip(P.CAPACITY_BUCKETS, ("CAP_20K", "CAP_10K", "CAP_5K", "CAP_1K"),
+                                         (25, 20, 15, 8)):
+        rules.append((f"capacity_bucket = {q(label)}", code, pts,
+                      "'Diesel tanks ' || " + cap_v.replace("{d}", q(cap_default[code])) + " || ' gal'"))
+    rules.append(("is_active_like", "ACTIVE", 15, q("Active facility")))
+    if with_distance:
+        dist_v = ("CASE WHEN coalesce(distance_mi, 0) <> 0 THEN printf('%.1f', round_even(distance_mi, 1)) || ' miles' "
+                  "ELSE {d} END")
+        rules.append(("coalesce(distance_mi <= 25, false)", "NEAR", 10,
+                      dist_v.replace("{d}", q("Within 25")) + " || ' miles from base'"))
+        rules.append(("coalesce(distance_mi > 25 AND distance_mi <= 40, false)", "NEAR40", 5,
+                      dist_v.replace("{d}", q("25-40")) + " || ' miles from base'"))
+    sectors = [("Fleet and Transportation", "SECTOR_FLEET", 20), ("Construction", "SECTOR_CONSTR", 15),
+               ("Healthcare", "SECTOR_HEALTH", 15), ("Education", "SECTOR_EDU", 10),
+               ("Utilities and Data Centers", "SECTOR_UTIL_DC", 15), ("Industrial and Manufacturing", "SECTOR_MFG", 10),
+               ("Public and Government", "SECTOR_PUBLIC", 5), ("Retail and Commercial Fueling", "SECTOR_RETAIL", 5)]
+    for name, code, pts in sectors:
+        rules.append((f"coalesce(sector_primary = {q(name)}, false)", code, pts, q(code)))
+    total = " + ".join(f"(CASE WHEN {c} THEN {p} ELSE 0 END)" for c, _, p, _ in rules)
+    codes = "concat_ws(',', " + ", ".join(f"CASE WHEN {c} THEN {q(k)} END" for c, k, _, _ in rules) + ")"
+    text = "concat_ws('; ', " + ", ".join(f"CASE WHEN {c} THEN {t} END" for c, _, _, t in rules) + ")"
+    return total, codes, text
+
+
+def scored_cte(with_distance: bool = False) -> str:
+    """``scored``: the built entities with score, tier, reason codes and text."""
+    total, codes, text = _score_parts(with_distance)
+    dist = f"{base_miles('latitude', 'longitude')}" if with_distance else "distance_mi"
+    tiers = " ".join(f"WHEN least(100, {total}) >= {b} THEN {q(n)}" for b, n in P.TIERS)
+    return f"""{UNIVERSE_CTE},
+built AS (SELECT * EXCLUDE (distance_mi), {dist} AS distance_mi FROM universe),
+scored AS (
+  SELECT *, least(100, {total})::INTEGER AS score, CASE {tiers} ELSE {q(P.LOWEST_TIER)} END AS tier,
+    {codes} AS reason_codes, {text} AS reason_text
+  FROM built)"""
+
+
+SCORED_CTE = scored_cte(False)
+
+# Signals of the built entities: per facility the lowest tank row speaks.
+SIGNALS_CTE = f"""{SCORED_CTE},
+first_tank AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY tank_row) AS rn
+                              FROM universe) WHERE rn = 1),
+tank_sig AS (
+  SELECT facility_id AS entity_id, 'diesel_like' AS signal_type, CASE WHEN is_diesel_like THEN 'true' ELSE 'false' END AS signal_value, 'pa_tanks' AS source FROM first_tank
+  UNION ALL SELECT facility_id, 'active_like', CASE WHEN is_active_like THEN 'true' ELSE 'false' END, 'pa_tanks' FROM first_tank
+  UNION ALL SELECT facility_id, 'capacity_bucket', capacity_bucket, 'pa_tanks' FROM first_tank WHERE capacity_bucket IS NOT NULL),
+match_sig AS (
+  SELECT facility_id AS entity_id, 'sector' AS signal_type, sector_primary AS signal_value, 'naics_local' AS source
+  FROM first_tank WHERE sector_primary IS NOT NULL
+  UNION ALL SELECT facility_id, 'places', coalesce(maps_category, ''), 'maps_extractor' FROM first_tank
+  WHERE maps_source_file IS NOT NULL),
+sector_sig AS (SELECT entity_id AS facility_id, signal_value AS sector FROM match_sig WHERE signal_type = 'sector'),
+leads AS (
+  SELECT s.*, coalesce(g.sector, 'Unknown') AS sector FROM scored s LEFT JOIN sector_sig g USING (facility_id)
+  WHERE s.tier IN ('Tier A', 'Tier B')),
+ledger AS (
+  SELECT facility_id AS entity_id, CASE WHEN ok THEN crm_id ELSE '' END AS crm_id, 'Account' AS crm_type,
+    received_at AS synced_at, CASE WHEN ok THEN 'success' ELSE 'error' END AS sync_status
+  FROM (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY received_at DESC, receipt_id DESC) AS rn
+        FROM sync_receipts WHERE ok IS NOT NULL) WHERE rn = 1),
+synced AS (SELECT entity_id AS facility_id FROM ledger WHERE sync_status = 'success')"""
+
+
+def feed_date(x: str) -> str:
+    t = strip(x)
+    return (f"(CASE WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN TRY_STRPTIME({t}, '%Y-%m-%d')::DATE "
+            f"WHEN regexp_matches({t}, '^\\d{{2}}/\\d{{2}}/\\d{{4}}$') THEN TRY_STRPTIME({t}, '%m/%d/%Y')::DATE END)")
+
+
+def _permit_class(x: str) -> str:
+    d = f"lower(coalesce({x}, ''))"
+    whens = " ".join("WHEN " + " OR ".join(f"contains({d}, {q(p)})" for p in phrases) + f" THEN {q(name)}"
+                     for name, phrases in P.PERMIT_CLASSES)
+    return f"(CASE {whens} END)"
+
+
+def _relevance(title: str, desc: str) -> str:
+    t = f"lower(coalesce({title}, '') || ' ' || coalesce({desc}, ''))"
+    hits = " + ".join(f"(CASE WHEN contains({t}, {q(k)}) THEN 1 ELSE 0 END)" for k in P.BID_KEYWORDS)
+    return f"(({hits}) / {float(len(P.BID_KEYWORDS))})"
+
+
+def _cutoff(as_of) -> str:
+    import datetime as _dt
+
+    return q((as_of - _dt.timedelta(days=365)).date().isoformat())
+
+
+def opportunities_cte(as_of) -> str:
+    """``permits_once`` (first landed row per permit, parsed and classified) and ``bids_once``."""
+    return f"""
+permits_first AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY permit_id ORDER BY landed_at) AS rn
+                  FROM permits WHERE permit_id IS NOT NULL) WHERE rn = 1),
+permits_once AS (
+  SELECT * EXCLUDE (issue_date), {feed_date('issue_date')} AS issue_date, {_permit_class('description')} AS class,
+    'Permit Opportunity: ' || coalesce(permit_type, '') || ' - ' || coalesce(applicant, '') AS task_subject
+  FROM permits_first),
+recent_permits AS (SELECT *, issue_date + 7 AS suggested_task_due FROM permits_once
+                   WHERE issue_date >= DATE {_cutoff(as_of)}),
+bids_first AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY bid_id ORDER BY landed_at) AS rn
+               FROM bids WHERE bid_id IS NOT NULL) WHERE rn = 1),
+bids_once AS (
+  SELECT bid_id, title, buyer, url, county, {feed_date('due_date')} AS due_date,
+    {_relevance('title', 'description')} AS relevance_score, {feed_date('due_date')} AS suggested_task_due,
+    'Bid Opportunity: ' || left(coalesce(title, ''), 50) AS task_subject, landed_at
+  FROM bids_first)"""
+
+
+def _lenient_int(x: str) -> str:
+    d = f"TRY_CAST(trim({x}) AS DOUBLE)"
+    return f"(CASE WHEN isfinite({d}) AND abs({d}) < 2147483648.0 THEN trunc({d})::INTEGER END)"
+
+
+# Typed carriers and diesel generators.
+CARRIERS_CTE = f"""
+carriers_typed AS (
+  SELECT dot_number, legal_name, dba_name, phone, address, city, state, zip,
+    {_lenient_int('power_units')} AS power_units, {_lenient_int('drivers')} AS drivers,
+    operating_status AS status, coalesce(upper(hazmat) IN ('Y', 'YES', 'TRUE', '1'), false) AS hazmat_flag,
+    'fmcsa' AS source
+  FROM carriers)"""
+_fuel = " OR ".join(f"contains(upper(fuel_type), {q(m)})" for m in P.DIESEL_FUEL_MARKERS)
+GENERATORS_CTE = f"""
+generators_typed AS (
+  SELECT generator_key, plant_name, address, city, state, zip, fuel_type,
+    TRY_CAST(trim(nameplate_mw) AS DOUBLE) AS nameplate_mw, true AS generator_flag, 'eia' AS source
+  FROM generators WHERE coalesce({_fuel}, false))"""
+
+
+def tag(k: str) -> str:
+    return f"list_extract(list_transform(list_filter(tags, lambda t: t.key = {q(k)}), lambda t: t.value), 1)"
+
+
+def tag_is(k: str, v: str) -> str:
+    return f"coalesce({tag(k)} = {q(v)}, false)"
+
+
+MAP_CTE = f"""
+map_pts AS (
+  SELECT *, CASE WHEN center IS NOT NULL AND center.lat IS NOT NULL AND center.lon IS NOT NULL THEN center.lat ELSE lat END AS p_lat,
+    CASE WHEN center IS NOT NULL AND center.lat IS NOT NULL AND center.lon IS NOT NULL THEN center.lon ELSE lon END AS p_lon
+  FROM map_elements),
+map_features AS (
+  SELECT osm_id, osm_type, coalesce({tag('name')}, {tag('operator')}, 'Unknown') AS name,
+    CASE WHEN {tag('addr:full')} IS NOT NULL AND {tag('addr:full')} <> '' THEN {tag('addr:full')}
+         ELSE coalesce({tag('addr:street')}, '') || ', ' || coalesce({tag('addr:city')}, '') END AS address,
+    p_lat AS lat, p_lon AS lon,
+    {tag_is('amenity', 'bus_station')} OR {tag_is('public_transport', 'stop_position')} AS depot_flag,
+    {tag_is('railway', 'yard')} OR {tag_is('landuse', 'industrial')} AS yard_flag,
+    {tag_is('aeroway', 'apron')} OR {tag_is('man_made', 'works')} OR ({tag_is('amenity', 'parking')} AND {tag_is('hgv', 'yes')}) AS terminal_flag,
+    'osm' AS source
+  FROM map_pts)"""
