@@ -307,10 +307,22 @@ def _cutoff(as_of) -> str:
     return q((as_of - _dt.timedelta(days=365)).date().isoformat())
 
 
+# Feed columns in table order, without the id and the landing time: rows of one id
+# landing at the same instant are ordered by them, as the Spark jobs do.
+PERMIT_COLUMNS = ("applicant", "address", "city", "zip", "county", "permit_type", "description", "issue_date",
+                  "contractor")
+BID_COLUMNS = ("title", "description", "buyer", "url", "due_date", "county")
+
+
+def _tiebreak(cols) -> str:
+    return ", ".join(f"{c} NULLS FIRST" for c in cols)
+
+
 def opportunities_cte(as_of) -> str:
     """``permits_once`` (first landed row per permit, parsed and classified) and ``bids_once``."""
     return f"""
-permits_first AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY permit_id ORDER BY landed_at) AS rn
+permits_first AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY permit_id ORDER BY landed_at,
+                  {_tiebreak(PERMIT_COLUMNS)}) AS rn
                   FROM permits WHERE permit_id IS NOT NULL) WHERE rn = 1),
 permits_once AS (
   SELECT * EXCLUDE (issue_date), {feed_date('issue_date')} AS issue_date, {_permit_class('description')} AS class,
@@ -318,7 +330,8 @@ permits_once AS (
   FROM permits_first),
 recent_permits AS (SELECT *, issue_date + 7 AS suggested_task_due FROM permits_once
                    WHERE issue_date >= DATE {_cutoff(as_of)}),
-bids_first AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY bid_id ORDER BY landed_at) AS rn
+bids_first AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY bid_id ORDER BY landed_at,
+               {_tiebreak(BID_COLUMNS)}) AS rn
                FROM bids WHERE bid_id IS NOT NULL) WHERE rn = 1),
 bids_once AS (
   SELECT bid_id, title, buyer, url, county, {feed_date('due_date')} AS due_date,
