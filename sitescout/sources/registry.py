@@ -30,12 +30,23 @@ class EmptyInput(ValueError):
     """Raised when a source that must have rows has none."""
 
 
+def require_rows(df: DataFrame, what: str) -> DataFrame:
+    """Raise :class:`EmptyInput` when ``df`` has no rows (one small job: the first row only).
+
+    Jobs that store a conformed source call this before writing; lazy queries
+    over the same source simply return no rows.
+    """
+    if df.isEmpty():
+        raise EmptyInput(f"{what}: input has no rows")
+    return df
+
+
 def _columns(df: DataFrame) -> list[str]:
     return list(df.columns)
 
 
 def conform_tanks(raw: DataFrame, counties=P.SERVICE_COUNTIES, order_col: str = "tank_row",
-                  check_empty: bool = True) -> DataFrame:
+                  check_empty: bool = False) -> DataFrame:
     """Tank registry rows to the cleaned, classified tank entity table of the service area.
 
     Besides the canonical columns the result keeps ``address_2`` (stripped) for
@@ -87,7 +98,7 @@ DIRECTORY_COLUMNS = (
 )
 
 
-def conform_directory(raw: DataFrame, id_col: str = "listing_id", check_empty: bool = True) -> DataFrame:
+def conform_directory(raw: DataFrame, id_col: str = "listing_id", check_empty: bool = False) -> DataFrame:
     """Business directory to typed listings with industry code, sector and coordinates."""
     cols = [c for c in _columns(raw) if c != id_col]
     mapping = H.resolve_alias_fuzzy(H.DIRECTORY_ALIASES, cols)
