@@ -44,32 +44,36 @@ def base_distance_miles(lat: Column, lon: Column, base_lat: float, base_lon: flo
 
 
 def geohash(lat: Column, lon: Column, precision: int = 7) -> Column:
-    """Standard base-32 geohash, longitude bit first; null without both coordinates."""
+    """Standard base-32 geohash, longitude bit first; null without both coordinates.
+
+    The cell indices along each axis are interleaved by a fold over the bit
+    positions, then cut into 5-bit characters. Written as folds so the
+    expression stays small (each input is referenced once).
+    """
     bits = 5 * precision
     lon_bits = (bits + 1) // 2
     lat_bits = bits // 2
     x = F.floor((lon + 180.0) / 360.0 * float(1 << lon_bits)).cast("long")
     y = F.floor((lat + 90.0) / 180.0 * float(1 << lat_bits)).cast("long")
-    x = F.least(F.greatest(x, F.lit(0)), F.lit((1 << lon_bits) - 1))
-    y = F.least(F.greatest(y, F.lit(0)), F.lit((1 << lat_bits) - 1))
-    # Interleave: bit k of the code (from the top) comes from lon when k is even.
-    code = F.lit(0).cast("long")
-    lon_i, lat_i = lon_bits - 1, lat_bits - 1
-    for k in range(bits):
-        if k % 2 == 0:
-            bit = F.shiftright(x, lon_i).bitwiseAND(F.lit(1))
-            lon_i -= 1
-        else:
-            bit = F.shiftright(y, lat_i).bitwiseAND(F.lit(1))
-            lat_i -= 1
-        code = code.bitwiseOR(F.shiftleft(bit, bits - 1 - k))
-    chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET),
-                    (F.shiftright(code, 5 * (precision - 1 - i)).bitwiseAND(F.lit(31)) + 1).cast("int"), 1)
-        for i in range(precision)
-    ]
+    x = F.least(F.greatest(x, F.lit(0).cast("long")), F.lit((1 << lon_bits) - 1).cast("long"))
+    y = F.least(F.greatest(y, F.lit(0).cast("long")), F.lit((1 << lat_bits) - 1).cast("long"))
+    xy = F.struct(x.alias("x"), y.alias("y"))
+
+    def bit(v: Column, pos: Column) -> Column:
+        return F.floor(v / F.pow(F.lit(2.0), pos)).cast("long") % 2
+
+    # Bit k (from the top) of the code comes from lon when k is even, else lat.
+    code = F.aggregate(
+        F.sequence(F.lit(0), F.lit(bits - 1)), F.lit(0).cast("long"),
+        lambda acc, k: acc * 2 + F.when(k % 2 == 0, bit(xy["x"], F.lit(lon_bits - 1) - k / 2))
+        .otherwise(bit(xy["y"], F.lit(lat_bits - 1) - (k - 1) / 2)))
+    chars = F.transform(
+        F.sequence(F.lit(0), F.lit(precision - 1)),
+        lambda i: F.substring(F.lit(GEOHASH_ALPHABET),
+                              (F.floor(code / F.pow(F.lit(32.0), F.lit(precision - 1) - i)).cast("long") % 32
+                               + 1).cast("int"), 1))
     ok = lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
-    return F.when(ok, F.concat(*chars))
+    return F.when(ok, F.array_join(chars, ""))
 
 
 class Grid:

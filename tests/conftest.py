@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
     ckpt = tmp_path_factory.mktemp("checkpoints")
     session = (SparkSession.builder.master("local[4]").appName("sitescout-tests")
                .config("spark.sql.shuffle.partitions", "4")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
