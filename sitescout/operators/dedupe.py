@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import geohash
@@ -14,56 +10,45 @@ from ..functions.text import full_address, is_blank, match_key, truthy
 from .tables import first_by
 
 
-# The grouped fold below runs in Python workers; ship this module's code with
-# it, so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def geohash_block(entities: DataFrame, precision: int = 7) -> DataFrame:
     """Add ``geohash`` (null when a coordinate is missing)."""
     return entities.withColumn("geohash", geohash(F.col("latitude"), F.col("longitude"), precision))
 
 
-def _lcs(a: str, b: str) -> int:
-    """Bit-parallel LCS length of two strings (Python integers have no width limit)."""
-    if len(a) > len(b):
-        a, b = b, a
-    if not a:
-        return 0
-    masks: dict[str, int] = {}
-    for i, ch in enumerate(a):
-        masks[ch] = masks.get(ch, 0) | (1 << i)
-    full = (1 << len(a)) - 1
-    v = full
-    for ch in b:
-        m = masks.get(ch, 0)
-        u = v & m
-        v = ((v + u) | (v & ~m)) & full
-    return len(a) - bin(v).count("1")
-
-
-def _fold_cell(threshold: float):
-    """Greedy clustering of one cell's distinct names, taken in first-appearance order."""
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("first_row", kind="mergesort")
-        heads: list[tuple[str, int]] = []
-        out_ids = []
-        for name, first in zip(pdf["uname"], pdf["first_row"]):
-            cluster = None
-            for head_name, head_id in heads:
-                total = len(name) + len(head_name)
-                if total and 200 * _lcs(name, head_name) >= threshold * total:
-                    cluster = head_id
-                    break
-            if cluster is None:
-                cluster = int(first)
-                heads.append((name, cluster))
-            out_ids.append(cluster)
-        return pd.DataFrame({"geohash": pdf["geohash"].to_numpy(), "uname": pdf["uname"].to_numpy(),
-                             "cluster_id": out_ids})
-
-    return fold
+def greedy_heads(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Decide which nodes head a cluster in sequential greedy clustering, in rounds.
+
+    ``nodes`` has ``node`` (a number giving the creation order); ``edges`` has
+    ``a < b`` for every similar pair. Taken in order, a node heads a new
+    cluster unless an earlier similar node heads one. A node is decided once
+    all its earlier neighbours are: a member if one of them is a head, a head
+    if none is. Each round decides at least the earliest undecided node; the
+    state is checkpointed every round, so lineage stays short.
+    """
+    from ..session import checkpoint_root
+
+    checkpoint_root(nodes.sparkSession)
+    earlier = edges.groupBy("b").agg(F.count(F.lit(1)).alias("_n"))
+    state = (nodes.select("node").join(earlier.withColumnRenamed("b", "node"), "node", "left")
+             .select("node", F.when(F.col("_n").isNull(), F.lit(True)).alias("head"))
+             .checkpoint())
+    for _ in range(max_rounds):
+        if state.filter(F.col("head").isNull()).isEmpty():
+            return state
+        open_ = state.filter(F.col("head").isNull()).select(F.col("node").alias("b"))
+        seen = (edges.join(open_, "b")
+                .join(state.select(F.col("node").alias("a"), F.col("head").alias("ha")), "a")
+                .groupBy("b")
+                .agg(F.max(F.coalesce(F.col("ha"), F.lit(False)).cast("int")).alias("_any_head"),
+                     F.sum(F.when(F.col("ha") == F.lit(False), 1).otherwise(0)).alias("_members"))
+                .join(earlier, "b")
+                .select(F.col("b").alias("node"),
+                        F.when(F.col("_any_head") == 1, F.lit(False))
+                        .when(F.col("_members") == F.col("_n"), F.lit(True)).alias("_new")))
+        state = (state.join(seen, "node", "left")
+                 .select("node", F.coalesce(F.col("head"), F.col("_new")).alias("head"))
+                 .checkpoint())
+    raise RuntimeError("greedy clustering did not converge")
 
 
 def name_clusters(blocked: DataFrame, threshold: float = 90.0) -> DataFrame:
@@ -75,25 +60,36 @@ def name_clusters(blocked: DataFrame, threshold: float = 90.0) -> DataFrame:
     start their own cluster and are never joined.
 
     Rows with the same upper-cased name in a cell always land in the same
-    cluster (the one chosen for the first of them), so the fold only visits
-    distinct names: rows are first reduced to (cell, name, first row) by a
-    partial aggregate, and each cell's distinct names are folded in order by a
-    grouped Pandas function.
+    cluster, so the clustering runs over distinct (cell, name) nodes, numbered
+    by their first row. Similar pairs come from a prefix-filtered join (never
+    all pairs of a cell), the greedy decisions from rounds over those edges
+    (:func:`greedy_heads`), and a member joins its earliest similar head. No
+    cell is gathered into one task.
     """
+    from .matching import similar_name_pairs
+
     rows = blocked.filter(F.col("geohash").isNotNull()).select(
         "tank_row", "geohash", F.upper(F.col("facility_name")).alias("uname"))
     named = rows.filter(~is_blank(F.col("uname")))
     nameless = rows.filter(is_blank(F.col("uname"))).select(
         "tank_row", "geohash", F.col("tank_row").alias("cluster_id"))
-    distinct_names = named.groupBy("geohash", "uname").agg(F.min("tank_row").alias("first_row"))
-    # A cell with one distinct name is one cluster; only the rest need the fold.
-    per_cell = distinct_names.withColumn("_names", F.count(F.lit(1)).over(Window.partitionBy("geohash")))
-    single = per_cell.filter(F.col("_names") == 1).select(
-        "geohash", "uname", F.col("first_row").alias("cluster_id"))
-    folded = (per_cell.filter(F.col("_names") > 1).drop("_names")
-              .groupBy("geohash").applyInPandas(
-                  _fold_cell(threshold), "geohash string, uname string, cluster_id bigint"))
-    clusters = single.unionByName(folded)
+    nodes = named.groupBy("geohash", "uname").agg(F.min("tank_row").alias("node"))
+    # The edges feed every round: materialise them once (checkpoint folder).
+    from ..session import checkpoint_root
+
+    checkpoint_root(blocked.sparkSession)
+    edges = similar_name_pairs(nodes, "node", "geohash", "uname", threshold).select(
+        F.col("id_a").alias("a"), F.col("id_b").alias("b")).checkpoint()
+    # Only names with a similar neighbour need deciding; the rest head their own cluster.
+    involved = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
+    state = greedy_heads(involved, edges)
+    heads = state.filter(F.col("head")).select(F.col("node").alias("a"))
+    joined = edges.join(heads, "a").groupBy("b").agg(F.min("a").alias("_head"))
+    clusters = (nodes.join(state, "node", "left")
+                .join(joined.withColumnRenamed("b", "node"), "node", "left")
+                .select("geohash", "uname",
+                        F.when(F.coalesce(F.col("head"), F.lit(True)), F.col("node"))
+                        .otherwise(F.col("_head")).alias("cluster_id")))
     clustered = named.join(clusters, ["geohash", "uname"]).select("tank_row", "geohash", "cluster_id")
     return clustered.unionByName(nameless)
 

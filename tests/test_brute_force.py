@@ -247,3 +247,21 @@ def test_signal_dimension_and_presence(spark, folder):
     assert all(v == "infrastructure" for k, v in dims.items() if k not in ("sector", "tank", "status", "fleet"))
     pres = signals.presence_signals(spark, folder)
     assert pres.count() == pres.select("signal_id").distinct().count()
+
+
+def test_name_clusters_dense_cells(spark):
+    # Made-up names: many near-variants of a few brands crowded into two cells.
+    import random
+
+    rnd = random.Random(7)
+    bases = ["CRESTLINE MARKET", "ACME FUEL SUPPLY", "NORTHSIDE HAULING", "BLUE RIVER OIL"]
+    rows = []
+    for i in range(1, 301):
+        name = list(rnd.choice(bases))
+        for _ in range(rnd.randint(0, 3)):
+            pos = rnd.randrange(len(name))
+            name[pos] = rnd.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ ")
+        rows.append((i, rnd.choice(["dr4et3f", "dr4et64"]), "".join(name) if i % 37 else None))
+    df = spark.createDataFrame(rows, "tank_row long, geohash string, facility_name string")
+    got = {r["tank_row"]: r["cluster_id"] for r in D.name_clusters(df).collect()}
+    assert got == _fold(rows)
