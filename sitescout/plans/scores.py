@@ -51,3 +51,57 @@ RESCORE_DAILY_SQL = (f"WITH {SQ.SCORED_CTE} SELECT tank_row, facility_id, facili
                      "sector_primary, latitude, longitude, score, tier, reason_codes, reason_text FROM scored")
 SCORE_WITH_DISTANCE_SQL = (f"WITH {SQ.scored_cte(True)} SELECT tank_row, distance_mi, score, tier, reason_codes, "
                            "reason_text FROM scored")
+
+
+DEPOT_RADIUS_M = 200.0
+
+
+def enriched_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Built entities with every fact the dormant scoring rules read.
+
+    * ``fleet_size``: the largest motor-carrier fleet found at the tank row's
+      name and address;
+    * ``generator_flag``: a diesel generator at the same address and city;
+    * ``depot_flag``: a bus depot, rail yard or truck terminal map feature
+      within 200 m of the entity's point (a grid radius join);
+    * ``permit_recent``: a recent tank or generator permit at the facility;
+    * ``multi_site``: the facility's brand is at another entity within 25 miles;
+    * ``distance_miles``: true miles from the base point.
+    """
+    from ..operators.matching import address_key, radius_pairs
+    from .opportunities import carrier_enrichment, multi_site_brands, permit_entity_match
+    from .sources import ingest_generators, ingest_map_features
+
+    ents = with_base_distance(build_universe(spark, tables_dir))
+    fleets = carrier_enrichment(spark, tables_dir).select("tank_row", "fleet_size")
+    gens = (ingest_generators(spark, tables_dir)
+            .select(address_key(F.col("address")).alias("_ak"), address_key(F.col("city")).alias("_ck"))
+            .filter(F.col("_ak").isNotNull() & F.col("_ck").isNotNull()).distinct()
+            .withColumn("generator_flag", F.lit(True)))
+    feats = ingest_map_features(spark, tables_dir).select(
+        F.col("osm_id"), F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"))
+    located = ents.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "tank_row", F.col("latitude").alias("e_lat"), F.col("longitude").alias("e_lon"))
+    depots = (radius_pairs(located, feats, DEPOT_RADIUS_M, ("e_lat", "e_lon"), ("f_lat", "f_lon"))
+              .select("tank_row").distinct().withColumn("depot_flag", F.lit(True)))
+    permits = permit_entity_match(spark, tables_dir).select("facility_id", "permit_recent")
+    multi = multi_site_brands(spark, tables_dir).select(
+        F.col("entity_id").alias("facility_id"), F.lit(True).alias("multi_site"))
+    out = (ents.withColumns({"_ak": address_key(F.col("address")), "_ck": address_key(F.col("city"))})
+           .join(fleets, "tank_row", "left")
+           .join(gens, ["_ak", "_ck"], "left")
+           .join(depots, "tank_row", "left")
+           .join(permits, "facility_id", "left")
+           .join(multi, "facility_id", "left")
+           .drop("_ak", "_ck"))
+    flags = {c: F.coalesce(F.col(c), F.lit(False))
+             for c in ("generator_flag", "depot_flag", "permit_recent", "multi_site")}
+    return out.withColumns({**flags, "distance_miles": F.col("distance_mi")})
+
+
+def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores with every enrichment attached, so fleet, generator, depot, permit,
+    multi-site and distance rules fire where their facts hold."""
+    scored = score_rows(enriched_entities(spark, tables_dir))
+    return scored.select("tank_row", F.col("facility_id").alias("entity_id"), "fleet_size", "generator_flag",
+                         "depot_flag", "permit_recent", "multi_site", "distance_mi", *SCORE_OUTPUT)

@@ -265,3 +265,34 @@ def test_name_clusters_dense_cells(spark):
     df = spark.createDataFrame(rows, "tank_row long, geohash string, facility_name string")
     got = {r["tank_row"]: r["cluster_id"] for r in D.name_clusters(df).collect()}
     assert got == _fold(rows)
+
+
+def test_enriched_scores(spark, small):
+    from sitescout import presets as P
+    from sitescout.plans import scores, sources
+
+    points = {r.code: r.points for r in P.SCORING_RULES}
+    rows = scores.enriched_scores(spark, small).collect()
+    ents = {r["tank_row"]: r for r in universe.build_universe(spark, small).collect()}
+    feats = sources.ingest_map_features(spark, small).collect()
+    fired = set()
+    for r in rows:
+        codes = r["reason_codes"].split(",") if r["reason_codes"] else []
+        fired |= set(codes)
+        assert r["score"] == min(100, sum(points[c] for c in codes))
+        fleet = r["fleet_size"] or 0
+        assert ("FMCSA_50" in codes) == (fleet >= 50)
+        assert ("FMCSA_10" in codes) == (10 <= fleet < 50)
+        assert ("EIA_GEN" in codes) == r["generator_flag"]
+        assert ("OSM_DEPOT" in codes) == r["depot_flag"]
+        assert ("PERMIT_RECENT" in codes) == r["permit_recent"]
+        assert ("MULTI_SITE" in codes) == r["multi_site"]
+        d = r["distance_mi"]
+        assert ("NEAR" in codes) == (d is not None and d <= 25)
+        assert ("NEAR40" in codes) == (d is not None and 25 < d <= 40)
+        e = ents[r["tank_row"]]
+        near = e["latitude"] is not None and e["longitude"] is not None and any(
+            haversine(e["latitude"], e["longitude"], f["lat"], f["lon"]) <= 200.0 for f in feats)
+        assert r["depot_flag"] == near
+    assert len(rows) == len(ents)
+    assert "NEAR" in fired
