@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import leads as L
+from ..operators import signals as S
+from ..operators.scoring import score_entities as score_rows
 from ..operators.matching import carrier_enrichment
 from ..operators.tables import first_by
 from ..sources.registry import conform_carriers
 from . import sql_parts as SQ
 from .common import table
 from .scores import scored_entities
-from .signals import match_signals
-from .universe import ingest_tanks
+from .universe import build_universe, ingest_tanks
 
 LEAD_VIEW_COLUMNS = (
     "tank_row", "facility_id", "facility_name", "address", "city", "state", "zip", "county",
@@ -22,9 +23,14 @@ LEAD_VIEW_COLUMNS = (
 
 
 def lead_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tier A and B scored entities with their sector signal (all entity columns kept)."""
-    sectors = L.sector_of_entities(match_signals(spark, tables_dir))
-    return L.lead_rows(scored_entities(spark, tables_dir), sectors)
+    """Tier A and B scored entities with their sector signal (all entity columns kept).
+
+    Scores and sector signals come from the same built entities, so the build
+    is planned once.
+    """
+    ents = build_universe(spark, tables_dir)
+    sectors = L.sector_of_entities(S.match_signals(ents))
+    return L.lead_rows(score_rows(ents), sectors)
 
 
 def lead_view(spark: SparkSession, tables_dir: str) -> DataFrame:
