@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from ..operators import quality as Q
 from . import sql_parts as SQ
 from .scores import scored_entities

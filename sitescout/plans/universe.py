@@ -71,20 +71,21 @@ def ingest_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_places(table(spark, tables_dir, "places")).select(*PLACE_COLUMNS)
 
 
-def _located_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def located_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept tank rows with their geocoded coordinates (null when unanswered)."""
     return geocoded_tanks(spark, tables_dir).select(
         *TANK_COLUMNS, "latitude", "longitude")
 
 
 def sector_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tank row: the sector of the best similar-named listing within 150 m."""
-    out = M.attach_sector(_located_entities(spark, tables_dir), ingest_directory(spark, tables_dir))
+    out = M.attach_sector(located_entities(spark, tables_dir), ingest_directory(spark, tables_dir))
     return out.select("tank_row", "sector_primary", "sector_confidence", "naics_code", "listing_id")
 
 
 def place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tank row: the nearest same-name place, filling missing coordinates."""
-    out = M.attach_place(_located_entities(spark, tables_dir), ingest_places(spark, tables_dir))
+    out = M.attach_place(located_entities(spark, tables_dir), ingest_places(spark, tables_dir))
     return out.select("tank_row", "maps_category", "maps_source_file", "latitude", "longitude")
 
 
@@ -106,7 +107,7 @@ def build_entities(tanks: DataFrame, listings: DataFrame, places: DataFrame) ->
 
 def build_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched tank entity table: one row per kept tank row."""
-    return build_entities(_located_entities(spark, tables_dir),
+    return build_entities(located_entities(spark, tables_dir),
                           ingest_directory(spark, tables_dir),
                           ingest_places(spark, tables_dir))
 
@@ -124,19 +125,19 @@ def normalize_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geohash_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision-7 geohash of each located tank row."""
-    located = _located_entities(spark, tables_dir).filter(
+    located = located_entities(spark, tables_dir).filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return D.geohash_block(located).select("tank_row", "geohash")
 
 
 def name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy name clusters of located tank rows within each geohash cell."""
-    return D.name_clusters(D.geohash_block(_located_entities(spark, tables_dir)))
+    return D.name_clusters(D.geohash_block(located_entities(spark, tables_dir)))
 
 
 def dedupe_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One most-complete tank row per name cluster; unlocated rows pass through."""
-    blocked = D.geohash_block(_located_entities(spark, tables_dir))
+    blocked = D.geohash_block(located_entities(spark, tables_dir))
     clusters = D.name_clusters(blocked)
     kept = D.dedupe_entities(blocked, clusters, [*TANK_COLUMNS, "latitude", "longitude"])
     return kept.select("tank_row", "facility_id", "geohash", "cluster_id")

@@ -216,7 +216,7 @@ def test_header_tables_match_schema_resolution(spark, folder):
     tanks = {(r["file_name"], r["field"]): r["header"] for r in sources.conform_headers(spark, folder).collect()}
     fuzzy = {(r["file_name"], r["field"]): r["header"] for r in sources.conform_alias_fuzzy(spark, folder).collect()}
     alias = {(r["file_name"], r["field"]): r["header"] for r in sources.conform_alias(spark, folder).collect()}
-    contract = {r["file_name"]: (r["accepted"], list(r["missing"]))
+    decisions = {r["file_name"]: (r["accepted"], list(r["missing"]))
                 for r in sources.input_contract(spark, folder).collect()}
     for (name, kind), cols in files.items():
         hs = [h for _, h in sorted(cols)]
@@ -238,7 +238,7 @@ def test_header_tables_match_schema_resolution(spark, folder):
             m = H.resolve_alias(checked, hs, case_sensitive=True)
             assert {f: alias[(name, f)] for f in checked} == m
             missing = []
-        assert contract[name] == (not missing, missing)
+        assert decisions[name] == (not missing, missing)
 
 
 def test_signal_dimension_and_presence(spark, folder):
