@@ -180,3 +180,47 @@ def apply_receipts(spark: SparkSession, store: TableStore, receipts: DataFrame)
 def stored_scores(store: TableStore) -> DataFrame:
     """The score table with one row per entity id."""
     return first_by(store.read("scores", SCORE_SCHEMA), ["entity_id"], [-F.col("score"), F.col("tank_row")])
+
+
+def replace_unless_empty(store: TableStore, name: str, rows: DataFrame) -> DataFrame | None:
+    """Replace stored table ``name`` with ``rows``; an empty result keeps the stored version."""
+    if rows.isEmpty():
+        return store.read(name)
+    return store.write(name, rows)
+
+
+def run_ingest_sources(spark: SparkSession, tables_dir: str, store: TableStore,
+                       snapshots_dir: str, as_of: dt.datetime = AS_OF) -> dict[str, int]:
+    """Conform the carrier, generator and map sources, snapshot them and replace their stored tables.
+
+    Carriers always replace their table; generators and map features keep the
+    previous table when the new result is empty. Snapshots are Parquet, and
+    JSON for map features. Returns the row count of each stored table.
+    """
+    from .sources import ingest_carriers, ingest_generators, ingest_map_features
+
+    tag = stamp(as_of)
+    carriers = ingest_carriers(spark, tables_dir)
+    carriers.write.mode("errorifexists").parquet(f"{snapshots_dir}/carriers_{tag}")
+    stored = {"raw_carriers": store.write("raw_carriers", carriers)}
+    gens = ingest_generators(spark, tables_dir)
+    gens.write.mode("errorifexists").parquet(f"{snapshots_dir}/generators_{tag}")
+    stored["raw_generators"] = replace_unless_empty(store, "raw_generators", gens)
+    feats = ingest_map_features(spark, tables_dir)
+    feats.write.mode("errorifexists").json(f"{snapshots_dir}/map_features_{tag}")
+    stored["raw_map_features"] = replace_unless_empty(store, "raw_map_features", feats)
+    return {k: (0 if v is None else v.count()) for k, v in stored.items()}
+
+
+def run_export_opportunities(spark: SparkSession, tables_dir: str, exports_dir: str,
+                             as_of: dt.datetime = AS_OF) -> dict[str, bool]:
+    """Write the once-per-id permit and bid feeds as dated CSVs, each only when it has rows."""
+    from ..operators.opportunities import first_landed
+
+    written = {}
+    for kind, key in (("permits", "permit_id"), ("bids", "bid_id")):
+        rows = first_landed(table(spark, tables_dir, kind), key)
+        written[kind] = not rows.isEmpty()
+        if written[kind]:
+            X.write_csv(rows, f"{exports_dir}/{kind}_{stamp(as_of)}")
+    return written

@@ -72,3 +72,45 @@ def test_build_rerun_and_exports(spark, small, tmp_path):
                                & F.col("longitude").isNotNull()).count()
         assert len(features) == tier_a
         assert all(f["geometry"]["type"] == "Point" for f in features)
+
+
+def test_source_ingest_and_opportunity_exports(spark, small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    counts = jobs.run_ingest_sources(spark, small, store, str(tmp_path / "snap"))
+    assert counts["raw_carriers"] == table(spark, small, "carriers").count()
+    feats = spark.read.json(str(tmp_path / "snap" / "map_features_20260701_0000"))
+    assert feats.count() == counts["raw_map_features"]
+    # An empty new result keeps the stored table.
+    kept = jobs.replace_unless_empty(store, "raw_generators", store.read("raw_generators").limit(0))
+    assert kept.count() == counts["raw_generators"]
+
+    written = jobs.run_export_opportunities(spark, small, str(tmp_path / "opp"))
+    permits = spark.read.option("header", True).csv(str(tmp_path / "opp" / "permits_20260701_0000"))
+    assert written == {"permits": True, "bids": True}
+    assert permits.count() == table(spark, small, "permits").select("permit_id").distinct().count()
+
+
+def test_csv_files_with_drifting_headers(spark, tmp_path):
+    from sitescout.sources.files import read_csv_files
+
+    # Made-up place exports: same fields, different header order and spelling.
+    (tmp_path / "a.csv").write_text('organizationname,city,organizationlatitude\n"Acme, Inc",Easton,40.1\nBeta,N/A,\n')
+    (tmp_path / "b.csv").write_text('city,organizationname,organizationlatitude\nDoylestown,"Gamma ""G""",39.9\n')
+    (tmp_path / "c.csv").write_text("")
+    rows = read_csv_files(spark, str(tmp_path)).collect()
+    got = sorted((r["organizationname"], r["city"], r["organizationlatitude"]) for r in rows)
+    assert got == [("Acme, Inc", "Easton", "40.1"), ("Beta", None, None), ('Gamma "G"', "Doylestown", "39.9")]
+
+
+def test_map_json(spark, tmp_path):
+    from sitescout.sources.files import read_map_json
+    from sitescout.sources.registry import conform_map_features
+
+    (tmp_path / "m.json").write_text(
+        '{"elements": [{"type": "node", "id": 1, "lat": 40.0, "lon": -75.0, '
+        '"tags": {"amenity": "bus_station", "name": "Depot"}}, '
+        '{"type": "way", "id": 2, "center": {"lat": 40.1, "lon": -75.1}, "tags": {"landuse": "industrial"}}, '
+        '{"type": "node", "id": 3, "tags": {"amenity": "bus_station"}}]}')
+    feats = conform_map_features(read_map_json(spark, str(tmp_path / "m.json"))).collect()
+    assert sorted((f["osm_id"], f["name"], f["depot_flag"], f["yard_flag"]) for f in feats) == [
+        (1, "Depot", True, False), (2, "Unknown", False, True)]
