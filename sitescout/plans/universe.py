@@ -89,20 +89,36 @@ def place_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("tank_row", "maps_category", "maps_source_file", "latitude", "longitude")
 
 
-def build_entities(tanks: DataFrame, listings: DataFrame, places: DataFrame) -> DataFrame:
+def build_entities(tanks: DataFrame, listings: DataFrame, places: DataFrame,
+                   place_first: bool = False, normalize: bool = False,
+                   dedupe: bool = False) -> DataFrame:
     """Geocoded tank rows to enriched entities.
 
-    Sector matching runs on the geocoded points; place matching runs after it
-    and fills coordinates that are still missing, so a point found only by
-    place matching does not take part in sector matching.
+    By default sector matching runs on the geocoded points and place matching
+    runs after it, filling coordinates that are still missing, so a point
+    found only by place matching does not take part in sector matching.
+    Options: ``place_first`` fills coordinates from places before sector
+    matching; ``normalize`` adds ``normalized_address`` and ``street_key``;
+    ``dedupe`` keeps one most-complete row per name cluster (rows without
+    coordinates pass through).
     """
-    with_sector = M.attach_sector(tanks, listings)
-    with_place = M.attach_place(with_sector, places)
-    return with_place.select(
+    if place_first:
+        enriched = M.attach_sector(M.attach_place(tanks, places), listings)
+    else:
+        enriched = M.attach_place(M.attach_sector(tanks, listings), places)
+    out = enriched.select(
         *TANK_COLUMNS, "latitude", "longitude",
         F.lit(None).cast("double").alias("distance_mi"),
         "sector_primary", "sector_confidence", "naics_code", "maps_category", "maps_source_file",
         F.lit("pa_tanks").alias("source"))
+    if dedupe:
+        blocked = D.geohash_block(out)
+        kept = D.dedupe_entities(blocked, D.name_clusters(blocked),
+                                 [*TANK_COLUMNS, "latitude", "longitude"])
+        out = kept.select(*out.columns)
+    if normalize:
+        out = D.normalize_entities(out)
+    return out
 
 
 def build_universe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,3 +114,27 @@ def test_map_json(spark, tmp_path):
     feats = conform_map_features(read_map_json(spark, str(tmp_path / "m.json"))).collect()
     assert sorted((f["osm_id"], f["name"], f["depot_flag"], f["yard_flag"]) for f in feats) == [
         (1, "Depot", True, False), (2, "Unknown", False, True)]
+
+
+def test_build_options(spark, small):
+    from sitescout.plans import universe
+
+    located = universe.located_entities(spark, small)
+    listings = universe.ingest_directory(spark, small)
+    places = universe.ingest_places(spark, small)
+    default = universe.build_entities(located, listings, places)
+    first = universe.build_entities(located, listings, places, place_first=True)
+    # Filling coordinates from places first can only add sector matches.
+    assert first.filter("sector_primary IS NOT NULL").count() >= default.filter("sector_primary IS NOT NULL").count()
+    assert first.count() == default.count()
+    both = universe.build_entities(located, listings, places, normalize=True, dedupe=True)
+    assert {"normalized_address", "street_key"} <= set(both.columns)
+    kept = {r[0] for r in both.select("tank_row").collect()}
+    rows = default.collect()
+    unlocated = {r["tank_row"] for r in rows if r["latitude"] is None or r["longitude"] is None}
+    assert unlocated <= kept <= {r["tank_row"] for r in rows}
+    from sitescout.operators import dedupe as D
+    blocked = D.geohash_block(default)
+    clusters = {r["tank_row"]: r["cluster_id"] for r in D.name_clusters(blocked).collect()}
+    survivors = [clusters[t] for t in kept if t in clusters]
+    assert len(survivors) == len(set(survivors)) == len(set(clusters.values()))
