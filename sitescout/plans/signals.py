@@ -82,3 +82,17 @@ BUILD_SUMMARY_SQL = (f"WITH {SQ.UNIVERSE_CTE}, m AS (SELECT 'total' AS metric, c
                      "SELECT metric, value::BIGINT AS value, NULL::INTEGER AS rank FROM m UNION ALL "
                      "SELECT 'bucket:' || capacity_bucket, count(*)::BIGINT, (row_number() OVER (ORDER BY count(*) DESC, "
                      "capacity_bucket))::INTEGER FROM universe WHERE capacity_bucket IS NOT NULL GROUP BY capacity_bucket")
+PRESENCE_SIGNALS_SQL = (
+    f"WITH {SQ.GENERATORS_CTE}, {SQ.MAP_CTE}, s AS (SELECT DISTINCT plant_name AS entity_id, 'eia_gen' AS signal_type, "
+    "'true' AS signal_value, 'eia' AS source FROM generators_typed WHERE plant_name IS NOT NULL UNION "
+    "SELECT DISTINCT osm_id::VARCHAR, 'osm_depot', 'true', 'osm' FROM map_features WHERE (depot_flag OR yard_flag OR "
+    "terminal_flag) AND lat IS NOT NULL AND lon IS NOT NULL) "
+    "SELECT entity_id || '_' || signal_type AS signal_id, entity_id, signal_type, signal_value, source FROM s")
+SIGNAL_DIMENSION_SQL = (
+    f"WITH {SQ.SIGNALS_CTE}, {SQ.GENERATORS_CTE}, {SQ.MAP_CTE}, t AS (SELECT signal_type FROM tank_sig UNION "
+    "SELECT signal_type FROM match_sig UNION SELECT 'eia_gen' FROM generators_typed WHERE plant_name IS NOT NULL "
+    "UNION SELECT 'osm_depot' FROM map_features WHERE (depot_flag OR yard_flag OR terminal_flag) AND lat IS NOT NULL "
+    "AND lon IS NOT NULL), d AS (SELECT * FROM t UNION ALL SELECT * FROM (VALUES ('sector'), ('tank'), ('status'), "
+    "('fleet'), ('eia_gen'), ('osm_depot')) v(signal_type) WHERE NOT EXISTS (SELECT 1 FROM t)) "
+    "SELECT signal_type, CASE WHEN signal_type IN ('sector', 'tank', 'status', 'fleet') THEN signal_type "
+    "ELSE 'infrastructure' END AS category FROM d")
