@@ -190,3 +190,17 @@ LEAD_SEARCH_SQL = (f"WITH {SQ.SIGNALS_CTE} SELECT tank_row, facility_id, facilit
                    "WHERE coalesce(regexp_matches(lower(facility_name), 'market|fuel'), false) OR "
                    "coalesce(regexp_matches(lower(address), 'market|fuel'), false) OR "
                    "coalesce(regexp_matches(lower(city), 'market|fuel'), false)")
+SYNC_PLAN_SQL = (
+    f"WITH {SQ.SIGNALS_CTE}, open_leads AS (SELECT * FROM leads WHERE facility_id NOT IN (SELECT facility_id FROM synced)), "
+    "per_fac AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY score DESC, tank_row) "
+    "AS rn FROM open_leads) WHERE rn = 1), "
+    f"seqd AS (SELECT *, row_number() OVER (ORDER BY score DESC, facility_id) AS seq, lower({SQ.strip('facility_name')}) "
+    "AS nm FROM per_fac), "
+    f"acc AS (SELECT nm, crm_id FROM (SELECT lower({SQ.strip('account_name')}) AS nm, crm_id, row_number() OVER "
+    "(PARTITION BY lower(" + SQ.strip('account_name') + ") ORDER BY created_at, crm_id) AS rn FROM crm_accounts "
+    "WHERE account_name IS NOT NULL) WHERE rn = 1), "
+    "firsts AS (SELECT nm, min(seq) AS first_seq FROM seqd WHERE nm IS NOT NULL AND nm <> '' GROUP BY nm) "
+    "SELECT s.facility_id, s.tank_row, CASE WHEN s.nm IS NULL OR s.nm = '' THEN 'create' "
+    "WHEN a.crm_id IS NOT NULL THEN 'update' WHEN s.seq = f.first_seq THEN 'create' ELSE 'update_created' END AS action, "
+    "CASE WHEN s.nm IS NOT NULL AND s.nm <> '' THEN a.crm_id END AS crm_id, s.seq::INTEGER AS seq "
+    "FROM seqd s LEFT JOIN acc a ON a.nm = s.nm AND s.nm <> '' LEFT JOIN firsts f ON f.nm = s.nm")
