@@ -182,3 +182,14 @@ NORMALIZE_ENTITIES_SQL = (
     f"WITH {SQ.TANKS_CTE}, n AS (SELECT tank_row, concat_ws(', ', NULLIF(address, ''), NULLIF(city, ''), "
     "NULLIF(state, ''), NULLIF(zip, ''), 'USA') AS normalized_address FROM tank_rows) "
     f"SELECT tank_row, normalized_address, {SQ.match_key('normalized_address')} AS street_key FROM n")
+GEOCODE_BUDGET_SQL = (
+    f"WITH {SQ.TANKS_CTE}, o AS (SELECT *, row_number() OVER (ORDER BY is_diesel_like DESC, coalesce(capacity_gal, 0) "
+    "DESC, upper(coalesce(facility_name, '')) DESC, tank_row) AS pos FROM geocoded), "
+    "f AS (SELECT *, CASE WHEN geocode_status <> 'no_results' AND pos = min(pos) OVER (PARTITION BY geocode_address, "
+    "geocode_status <> 'no_results') THEN 1 ELSE 0 END AS pays FROM o), "
+    "c AS (SELECT *, sum(pays) OVER (ORDER BY pos ROWS UNBOUNDED PRECEDING) AS spent FROM f), "
+    "cut AS (SELECT min(pos) AS cut_pos FROM c WHERE spent >= 500) "
+    "SELECT tank_row, CASE WHEN cut_pos IS NULL OR pos <= cut_pos THEN latitude END AS latitude, "
+    "CASE WHEN cut_pos IS NULL OR pos <= cut_pos THEN longitude END AS longitude, "
+    "CASE WHEN cut_pos IS NULL OR pos <= cut_pos THEN geocode_status ELSE 'skipped' END AS geocode_status "
+    "FROM c, cut")
