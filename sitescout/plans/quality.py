@@ -91,3 +91,40 @@ QA_SUMMARY_SQL = (
     "UNION ALL SELECT 'park', count(*) FILTER (WHERE tier = 'Park') FROM scored")
 PREVIEW_SQL = (f"WITH {SQ.UNIVERSE_CTE} SELECT tank_row, facility_id, facility_name, capacity_bucket, latitude, "
                "longitude, sector_primary FROM universe ORDER BY tank_row LIMIT 1000")
+
+
+def _section_sql(section: str, body: str, key: str, metrics: list[str]) -> str:
+    parts = [f"SELECT {SQ.q(section)} AS section, {key}::VARCHAR AS key, {SQ.q(m.strip(chr(34)))} AS metric, "
+             f"{m}::DOUBLE AS value FROM ({body})" for m in metrics]
+    return " UNION ALL ".join(parts)
+
+
+_COVERAGE_COLUMNS = ["total_sites", "diesel", "diesel_pct", "active", "active_pct", "geocoded", "geocoded_pct",
+                     "with_sector", "with_sector_pct"]
+QA_REPORT_SQL = (
+    f"WITH {SQ.SCORED_CTE}, "
+    "cov AS (SELECT county, count(*) AS total_sites, count(*) FILTER (WHERE is_diesel_like) AS diesel, "
+    "count(*) FILTER (WHERE is_active_like) AS active, count(*) FILTER (WHERE latitude IS NOT NULL) AS geocoded, "
+    "count(*) FILTER (WHERE sector_primary IS NOT NULL) AS with_sector FROM universe WHERE county IS NOT NULL "
+    "GROUP BY county), "
+    "cov2 AS (SELECT county, total_sites, diesel, " + _pct("diesel") + " AS diesel_pct, active, " + _pct("active")
+    + " AS active_pct, geocoded, " + _pct("geocoded") + " AS geocoded_pct, with_sector, " + _pct("with_sector")
+    + " AS with_sector_pct FROM cov), "
+    "prod AS (SELECT coalesce(product_code, 'All') AS product_code, n0 AS not_diesel, n1 AS diesel, n0 + n1 AS \"all\" "
+    "FROM (SELECT product_code, count(*) FILTER (WHERE NOT is_diesel_like) AS n0, count(*) FILTER (WHERE is_diesel_like) "
+    "AS n1 FROM universe WHERE product_code IS NOT NULL GROUP BY ROLLUP (product_code))), "
+    "stat AS (SELECT coalesce(status_code, 'All') AS status_code, n0 AS not_active, n1 AS active, n0 + n1 AS \"all\" "
+    "FROM (SELECT status_code, count(*) FILTER (WHERE NOT is_active_like) AS n0, count(*) FILTER (WHERE is_active_like) "
+    "AS n1 FROM universe WHERE status_code IS NOT NULL GROUP BY ROLLUP (status_code))), "
+    "sect AS (SELECT sector_primary, count(*) AS count, round_even(100.0 * count(*) / (SELECT count(*) FROM scored), 1) "
+    "AS pct_of_total, round_even(avg(score), 1) AS avg_score FROM scored WHERE sector_primary IS NOT NULL "
+    "GROUP BY sector_primary), "
+    "summ AS (" + QA_SUMMARY_SQL.split(f"WITH {SQ.SCORED_CTE} ", 1)[1] + ") "
+    + _section_sql("county_coverage", "SELECT * FROM cov2", "county", _COVERAGE_COLUMNS)
+    + " UNION ALL " + _section_sql("product_crosstab", "SELECT * FROM prod", "product_code",
+                                   ["not_diesel", "diesel", '"all"'])
+    + " UNION ALL " + _section_sql("status_crosstab", "SELECT * FROM stat", "status_code",
+                                   ["not_active", "active", '"all"'])
+    + " UNION ALL " + _section_sql("sector_composition", "SELECT * FROM sect", "sector_primary",
+                                   ["count", "pct_of_total", "avg_score"])
+    + " UNION ALL SELECT 'summary', metric, 'value', value::DOUBLE FROM summ")
