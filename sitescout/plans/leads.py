@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import presets as P
 from ..operators import leads as L
 from ..operators import signals as S
 from ..operators.scoring import score_entities as score_rows
@@ -204,3 +205,13 @@ SYNC_PLAN_SQL = (
     "WHEN a.crm_id IS NOT NULL THEN 'update' WHEN s.seq = f.first_seq THEN 'create' ELSE 'update_created' END AS action, "
     "CASE WHEN s.nm IS NOT NULL AND s.nm <> '' THEN a.crm_id END AS crm_id, s.seq::INTEGER AS seq "
     "FROM seqd s LEFT JOIN acc a ON a.nm = s.nm AND s.nm <> '' LEFT JOIN firsts f ON f.nm = s.nm")
+_PICK = " ".join(f"WHEN {SQ.q(k)} THEN {SQ.q(v)}" for k, v in P.SECTOR_PICKLIST.items())
+CRM_OUTBOX_SQL = (
+    SYNC_PLAN_SQL.replace("SELECT s.facility_id, s.tank_row, CASE", "SELECT s.*, CASE", 1)
+    .replace(f"WITH {SQ.SIGNALS_CTE}, ", f"WITH {SQ.SIGNALS_CTE}, plan AS (WITH ", 1)
+    + ") SELECT facility_id, action, crm_id, json_merge_patch('{}', to_json(struct_pack("
+    "Account_Name := facility_name, Billing_Street := address, Billing_City := city, Billing_State := state, "
+    "Billing_Code := zip, cf_lead_score := score, cf_reason_codes := NULLIF(reason_codes, ''), "
+    "cf_tank_capacity_bucket := NULLIF(capacity_bucket, ''), cf_generator_flag := false, "
+    f"cf_sector_confidence := sector_confidence, cf_sector_primary := CASE sector {_PICK} ELSE 'Unknown' END"
+    ")))::VARCHAR AS payload FROM plan")
