@@ -68,3 +68,9 @@ TIER_A_POINTS_SQL = (
     f"WITH {SQ.SCORED_CTE} SELECT tank_row, latitude, longitude, facility_name, county, score, tier AS band, "
     f"coalesce(sector_primary, '') AS sector_primary, {SQ.base_miles('latitude', 'longitude')} AS distance_mi "
     "FROM scored WHERE tier = 'Tier A' AND latitude IS NOT NULL AND longitude IS NOT NULL")
+EXPORT_TIER_A_GEOJSON_SQL = (
+    f"WITH {SQ.SCORED_CTE} SELECT tank_row, to_json(struct_pack(type := 'Feature', geometry := struct_pack("
+    "type := 'Point', coordinates := [longitude, latitude]), properties := struct_pack(facility_id := facility_id, "
+    "facility_name := facility_name, address := address, city := city, state := state, score := score, tier := tier, "
+    "reason_text := reason_text)))::VARCHAR AS feature FROM scored WHERE tier = 'Tier A' AND latitude IS NOT NULL "
+    "AND longitude IS NOT NULL")

@@ -193,3 +193,11 @@ GEOCODE_BUDGET_SQL = (
     "CASE WHEN cut_pos IS NULL OR pos <= cut_pos THEN longitude END AS longitude, "
     "CASE WHEN cut_pos IS NULL OR pos <= cut_pos THEN geocode_status ELSE 'skipped' END AS geocode_status "
     "FROM c, cut")
+GEOHASH_BLOCK_SQL = (
+    f"WITH {SQ.TANKS_CTE}, xy AS (SELECT tank_row, least(greatest(floor((longitude + 180.0) / 360.0 * 262144)::BIGINT, 0), "
+    "262143) AS x, least(greatest(floor((latitude + 90.0) / 180.0 * 131072)::BIGINT, 0), 131071) AS y FROM geocoded "
+    "WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180), "
+    "code AS (SELECT tank_row, list_reduce(range(35), lambda acc, k: acc * 2 + CASE WHEN k % 2 = 0 "
+    "THEN (x >> (17 - k // 2)) & 1 ELSE (y >> (16 - (k - 1) // 2)) & 1 END, 0::BIGINT) AS c FROM xy) "
+    "SELECT tank_row, array_to_string(list_transform(range(7), lambda i: substr('0123456789bcdefghjkmnpqrstuvwxyz', "
+    "((c >> (5 * (6 - i))) & 31)::INTEGER + 1, 1)), '') AS geohash FROM code")
