@@ -111,10 +111,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                          F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest"))
                  .dropDuplicates(["refers_to_record"]))
     is_revisit = F.col("record_type") == "revisit"
-    return records.join(originals, "refers_to_record", "left").select(
+    # A response looks up itself: a null key would send all of them to one task.
+    keyed = records.withColumn("refers_to_record", F.when(is_revisit, F.col("refers_to_record"))
+                               .otherwise(F.col("record_id")))
+    return keyed.join(originals, "refers_to_record", "left").select(
         "page_id", F.when(is_revisit, F.col("_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(is_revisit, F.col("_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type", "refers_to")
+        "record_type", F.when(is_revisit, F.col("refers_to")).alias("refers_to"))
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
