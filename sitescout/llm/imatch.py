@@ -19,8 +19,11 @@ MAX_SHARE = 1 / 20
 #: Randomised lexicons. Each is halved again and again, down to one term in 2**15.
 LEXICONS = 32
 LEVELS = 16
-#: Hex digits for each lexicon in a fingerprint: one for the level, four for the hash.
-DIGITS = 5
+#: Hex digits for each lexicon in a fingerprint: one for the level, three for the hash.
+DIGITS = 4
+
+#: Terms go by hashes of this length: short ones shuffle in less space, and a rare clash only adds a term.
+TERM_BITS = 40
 
 _SEEDS = words.mixed(np.arange(1, LEXICONS + 1, dtype=np.uint64))
 
@@ -29,6 +32,7 @@ def _distinct(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct terms of each text and, beside each, the text's number. Terms are words in lower case."""
     hashes, counts = words.word_hashes(texts, lower=True)
     ends = np.cumsum(counts)
+    hashes >>= np.uint64(64 - TERM_BITS)
     terms = [np.unique(hashes[end - n: end]) for end, n in zip(ends, counts)]
     return (np.concatenate(terms) if terms else hashes), np.repeat(np.arange(len(texts)), [len(t) for t in terms])
 
@@ -40,12 +44,12 @@ def lexicon(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for part in words.slices(batch, 0):
                 terms, n = np.unique(_distinct(words.as_bytes(part.column(0)))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int64)), pa.array(n)], ["term", "n"])
 
     total = docs.count()
     frequent = (docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
                 .filter(F.col("n").between(total * MIN_SHARE, total * MAX_SHARE)).select("term"))
-    return np.sort(frequent.toPandas()["term"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(frequent.toPandas()["term"].to_numpy(np.int64).astype(np.uint64))
 
 
 def fingerprints(texts: list[bytes], terms_kept: np.ndarray) -> list[str]:
@@ -73,8 +77,8 @@ def fingerprints(texts: list[bytes], terms_kept: np.ndarray) -> list[str]:
         deepest = np.maximum.reduceat(level, starts)
         inside = level >= np.repeat(deepest, counts[some])
         hashed = np.add.reduceat(np.where(inside, words.mixed(drawn), np.uint64(0)), starts)
-        codes[some, k] = (deepest << 16) | (hashed >> np.uint64(48)).astype(np.int64)
-    return ["".join(f"{c:05x}" for c in row) for row in codes.tolist()]
+        codes[some, k] = (deepest << 12) | (hashed >> np.uint64(52)).astype(np.int64)
+    return ["".join(f"{c:04x}" for c in row) for row in codes.tolist()]
 
 
 def add_fingerprints(docs: DataFrame, columns: list[str], kept: Broadcast) -> DataFrame:

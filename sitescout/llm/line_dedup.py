@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .mixing import word_count
 from .ranking import checkpointed
 
 #: A chunk ends where the rolling hash over this many line hashes is a multiple of ``DIVISOR``.
 WINDOW = 2
 DIVISOR = 3
-#: A line of at least this many words is a passage by itself and its own chunk.
-PASSAGE_WORDS = 50
+#: A line of at least this many characters, some 35 words, is a passage by itself and its own chunk.
+PASSAGE_CHARS = 200
 
 
 def chunk_lines(text: Column) -> Column:
@@ -25,10 +24,7 @@ def chunk_lines(text: Column) -> Column:
     """
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
         line.alias("text"), F.xxhash64(line).alias("hash"),
-        (F.char_length(line) >= 2 * PASSAGE_WORDS - 1).alias("long")))
-    lines = F.transform(lines, lambda x: F.struct(
-        x["text"].alias("text"), x["hash"].alias("hash"),
-        F.when(x["long"], word_count(x["text"]) >= PASSAGE_WORDS).otherwise(False).alias("passage")))
+        (F.char_length(line) >= PASSAGE_CHARS).alias("passage")))
 
     def ends(array: Column, i: Column) -> Column:
         """Whether a chunk ends with line ``i``."""
@@ -56,7 +52,7 @@ def chunk_lines(text: Column) -> Column:
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` without the chunks that an earlier document, or the same one further up, has already.
 
-    A chunk counts if it has several lines or is a passage of 50 words or more;
+    A chunk counts if it has several lines or is a passage of 200 characters or more;
     blank chunks don't count. Chunks are found by hash and removed only if
     their text equals that of the first copy, by document id and position. Adds
     ``removed_chunks``; all other columns stay as they are but for ``text``. A
@@ -65,7 +61,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     treated alike. A null id comes first.
     """
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash")]
-    chunks = (docs.select(*key, F.posexplode(chunk_lines(F.col("text"))).alias("_at", "_chunk"))
+    # The outer form adds no filters on the array, for which Spark would cut the text again.
+    chunks = (docs.select(*key, F.posexplode_outer(chunk_lines(F.col("text"))).alias("_at", "_chunk"))
               .filter(((F.col("_chunk.lines") > 1) | F.col("_chunk.passage")) & (F.trim("_chunk.text") != ""))
               .select("_id", "_text_hash", "_at", F.col("_chunk.text").alias("_text"),
                       F.xxhash64("_chunk.text").alias("_hash")))

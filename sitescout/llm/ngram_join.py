@@ -150,16 +150,22 @@ def similar_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
 
     ``sets`` has ``set_id``, ``doc_id`` (the first with that set), ``n`` and ``prefix``.
     """
-    entries = sets.select("set_id", "doc_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-    leaders = (entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "set_id", "n")).alias("leader"),
+    entries = sets.select("set_id", "doc_id", F.explode("prefix").alias("shingle"))
+    leaders = (entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "set_id")).alias("leader"),
                                               F.count(F.lit(1)).alias("length")).filter("length > 1"))
-    index = checkpointed(entries.join(leaders, "shingle").select(
-        "shingle", "set_id", "n", "at", F.col("leader.set_id").alias("leader"), F.col("leader.n").alias("leader_n")))
-    members = index.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
+    index = checkpointed(entries.select("shingle", "set_id").join(leaders, "shingle")
+                         .select("shingle", "set_id", F.col("leader.set_id").alias("leader")))
+    members = sets.select("set_id", "doc_id")
+    sizes = sets.select("set_id", "n", (F.col("n") - F.ceil(F.col("n") * rule.percent / 100) + 1).alias("first"))
+
+    def sized(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(sizes.toDF("a", "n", "first"), "a").join(sizes.toDF("b", "m", "second"), "b"))
+
+    # Sets that have much of their prefix in common with a leader may be of its family.
     led = checkpointed(
-        index.filter("set_id != leader AND least(n, leader_n) * 100 >= greatest(n, leader_n) * "
-                     f"{min(rule.percent, FAMILY_PERCENT)}")
-        .groupBy(F.col("leader").alias("a"), F.col("set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
+        sized(index.filter("set_id != leader").groupBy(F.col("leader").alias("a"), F.col("set_id").alias("b"))
+              .agg(F.count(F.lit(1)).alias("shared")))
+        .filter("shared * 3 >= least(first, second)").select("a", "b"))
     needed = led.select(F.col("a").alias("set_id")).union(led.select("b")).distinct()
     compared = checkpointed(compare(led, whole_sets(docs, members.join(needed, "set_id"), rule), rule))
     links = compared.filter("similar").select("a", "b")
@@ -175,20 +181,23 @@ def similar_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
               .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
 
     # Between families: blocks of the index lists whose sizes allow a similar pair.
-    placed = checkpointed(index.join(kin.select("set_id", "family"), "set_id", "left")
-                          .withColumn("family", F.coalesce("family", "set_id"))
-                          .select("shingle", "family", "set_id", "n", "at"))
+    placed = checkpointed(index.select("shingle", "set_id").join(sets.select("set_id", "n"), "set_id")
+                          .join(kin.select("set_id", "family"), "set_id", "left")
+                          .withColumn("family", F.coalesce("family", "set_id")))
     blocks = placed.groupBy("shingle", "family").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     meeting = (blocks.alias("x").join(blocks.alias("y"), "shingle")
                .filter(f"x.family < y.family AND x.high * 100 >= y.low * {rule.percent} "
                        f"AND y.high * 100 >= x.low * {rule.percent}")
                .select("shingle", F.col("x.family").alias("fx"), F.col("y.family").alias("fy")))
-    # What two sets can share from their first common shingle on must reach the similar pairs' least overlap.
-    reach = f"least(x.n - x.at, y.n - y.at) * {100 + rule.percent} >= (x.n + y.n) * {rule.percent}"
-    between = (meeting.join(placed.withColumnRenamed("family", "fx").alias("x"), ["shingle", "fx"])
-               .join(placed.withColumnRenamed("family", "fy").alias("y"), ["shingle", "fy"])
-               .filter(f"{near} AND {reach}")
-               .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
+    shared = (meeting.join(placed.withColumnRenamed("family", "fx").alias("x"), ["shingle", "fx"])
+              .join(placed.withColumnRenamed("family", "fy").alias("y"), ["shingle", "fy"])
+              .filter(near)
+              .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+              .agg(F.count(F.lit(1)).alias("shared")))
+    # Beyond the shared part of the prefixes, two sets share at most what one of them has after its prefix.
+    between = (sized(shared)
+               .filter(f"(shared + greatest(n - first, m - second)) * {100 + rule.percent} >= (n + m) * {rule.percent}")
+               .select("a", "b"))
     known = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = checkpointed(within.union(between).distinct().join(known, ["a", "b"], "left_anti"))
     needed = rest.select(F.col("a").alias("set_id")).union(rest.select("b")).distinct()
@@ -217,6 +226,13 @@ def link_documents(docs: DataFrame, rule: Rule) -> DataFrame:
                     .otherwise(F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
+def keep_first(docs: DataFrame, rule: Rule) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of their component; rows without an id stay."""
+    linked = link_documents(docs.select("doc_id", "text"), rule)
+    repeated = linked.filter("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+
+
 def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of 0.85 or more on four-word shingles."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
