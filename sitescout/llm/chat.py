@@ -13,7 +13,7 @@ AND = "<|&|>"
 NO_ROLE = "?"
 #: What follows "<" or "[" in a control string: those of this template and the
 #: common ones of other chat templates, which tokenizers may treat specially.
-CONTROL_TAIL = r"(?=\||/?s>|/?INST\]|/?SYS>>|</?SYS>>)"
+CONTROL_TAIL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
 
 
 def escape(text: Column) -> Column:

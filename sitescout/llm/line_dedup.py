@@ -56,8 +56,9 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     blank chunks don't count. Chunks are found by hash and removed only if
     their text equals that of the first copy, by document id and position. Adds
     ``removed_chunks``; all other columns stay as they are but for ``text``. A
-    document that was nothing but repeats has an empty text, and a null text
-    stays null. Rows that share an id and a text count as one document and are
+    short line left alone between two chunks stays, even in a full copy. A
+    document that was nothing but repeated chunks has an empty text, and a null
+    text stays null. Rows that share an id and a text count as one document and are
     treated alike. A null id comes first.
     """
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash")]

@@ -33,7 +33,7 @@ from .ranking import checkpointed
 FREQUENT_TEXTS = 20
 FREQUENT_SHINGLES = 100_000
 #: Sets at least this similar to a leader, in percent, join its family.
-FAMILY_PERCENT = 70
+FAMILY_PERCENT = 50
 #: So many ids are broadcast to pick texts by; more are joined by a shuffle.
 BROADCAST_IDS = 500_000
 
@@ -165,7 +165,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     led = checkpointed(
         sized(index.filter("set_id != leader").groupBy(F.col("leader").alias("a"), F.col("set_id").alias("b"))
               .agg(F.count(F.lit(1)).alias("shared")))
-        .filter("shared * 3 >= least(first, second)").select("a", "b"))
+        .filter("shared * 8 >= least(first, second)").select("a", "b"))
     needed = led.select(F.col("a").alias("set_id")).union(led.select("b")).distinct()
     compared = checkpointed(compare(led, whole_sets(docs, members.join(needed, "set_id"), rule), rule))
     links = compared.filter("similar").select("a", "b")
