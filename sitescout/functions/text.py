@@ -58,14 +58,19 @@ def match_key(c: Column | str) -> Column:
     return F.coalesce(F.array_join(words, " "), F.lit(""))
 
 
+#: Spark's cast also takes type suffixes and names such as 12f, NaN and Infinity; these are not numbers here.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def lenient_double(c: Column | str) -> Column:
     """Stripped text read as a double; anything unreadable gives null."""
-    return strip(c).try_cast("double")
+    text = strip(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:
     """Text read as a double, then truncated toward zero; '12.7' gives 12."""
-    d = col_(c).try_cast("double")
+    d = F.when(col_(c).rlike(NUMBER), col_(c).try_cast("double"))
     return F.when(F.abs(d) < 2147483648.0, d).try_cast("int")
 
 

@@ -15,7 +15,7 @@ def geohash_block(entities: DataFrame, precision: int = 7) -> DataFrame:
     return entities.withColumn("geohash", geohash(F.col("latitude"), F.col("longitude"), precision))
 
 
-def greedy_heads(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def greedy_heads(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Decide which nodes head a cluster in sequential greedy clustering, in rounds.
 
     ``nodes`` has ``node`` (a number giving the creation order); ``edges`` has
@@ -32,7 +32,7 @@ def greedy_heads(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) ->
     state = (nodes.select("node").join(earlier.withColumnRenamed("b", "node"), "node", "left")
              .select("node", F.when(F.col("_n").isNull(), F.lit(True)).alias("head"))
              .checkpoint())
-    for _ in range(max_rounds):
+    while True:
         if state.filter(F.col("head").isNull()).isEmpty():
             return state
         open_ = state.filter(F.col("head").isNull()).select(F.col("node").alias("b"))
@@ -48,7 +48,6 @@ def greedy_heads(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) ->
         state = (state.join(seen, "node", "left")
                  .select("node", F.coalesce(F.col("head"), F.col("_new")).alias("head"))
                  .checkpoint())
-    raise RuntimeError("greedy clustering did not converge")
 
 
 def name_clusters(blocked: DataFrame, threshold: float = 90.0) -> DataFrame:

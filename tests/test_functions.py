@@ -88,6 +88,7 @@ def test_split_address(spark):
 
 def test_lenient_int(spark):
     assert one(spark, lenient_int, ["12.7", "1,200", "N/A", "", None, "-3.9", "7"]) == [12, None, None, None, None, -3, 7]
+    assert one(spark, lenient_int, ["12f", "12d", "NaN", "Infinity", " 1e2 ", ".5"]) == [None, None, None, None, 100, 0]
 
 
 def _lcs(a: str, b: str) -> int:
