@@ -152,22 +152,24 @@ directory AS (
   FROM dir_clean)"""
 
 _addr = strip("regexp_replace(" + strip("organizationaddress") + ", '^Address:" + _WS + "*', '')")
-_full = r"^(.+?),\s*([^,]+?),\s*([A-Z]{2})\s+(\d{5}(?:-\d{4})?)$"
-_short = r"^(.+?),\s*([^,]+?),\s*([A-Z]{2})$"
 
 # Typed places with parsed address parts and name key.
 PLACES_CTE = f"""
 place_addr AS (
   SELECT *, {_addr} AS a FROM places),
+place_split AS (
+  SELECT *, string_split(a, ',') AS parts, {strip("string_split(a, ',')[-1]")} AS tail FROM place_addr),
 place_parts AS (
-  SELECT *,
-    regexp_matches(a, '{_full}') AS m_full, regexp_matches(a, '{_short}') AS m_short FROM place_addr),
+  SELECT *, array_to_string(parts[1:len(parts) - 2], ',') AS street, parts[-2] AS town,
+    coalesce(len(parts) > 2 AND town != '' AND street != '' AND NOT contains(street, chr(10))
+      AND regexp_full_match(tail, '[A-Z]{{2}}(\\s+[0-9]{{5}}(-[0-9]{{4}})?)?'), false) AS placed
+  FROM place_split),
 place_rows AS (
   SELECT source_file, line_no, {strip('organizationname')} AS place_name,
-    CASE WHEN m_full THEN {strip(f"regexp_extract(a, '{_full}', 1)")} WHEN m_short THEN {strip(f"regexp_extract(a, '{_short}', 1)")} ELSE a END AS address,
-    coalesce(CASE WHEN m_full THEN {strip(f"regexp_extract(a, '{_full}', 2)")} WHEN m_short THEN {strip(f"regexp_extract(a, '{_short}', 2)")} END, {strip('city')}) AS city,
-    coalesce(CASE WHEN m_full THEN {strip(f"regexp_extract(a, '{_full}', 3)")} WHEN m_short THEN {strip(f"regexp_extract(a, '{_short}', 3)")} END, {strip('state')}) AS state,
-    coalesce(CASE WHEN m_full THEN {strip(f"regexp_extract(a, '{_full}', 4)")} END, {strip('zip')}) AS zip,
+    CASE WHEN placed THEN {strip('street')} ELSE a END AS address,
+    coalesce(CASE WHEN placed THEN {strip('town')} END, {strip('city')}) AS city,
+    coalesce(CASE WHEN placed THEN tail[1:2] END, {strip('state')}) AS state,
+    coalesce(CASE WHEN placed AND len(tail) > 2 THEN {strip('tail[3:]')} END, {strip('zip')}) AS zip,
     TRY_CAST({strip('organizationlatitude')} AS DOUBLE) AS latitude,
     TRY_CAST({strip('organizationlongitude')} AS DOUBLE) AS longitude,
     {strip('organizationcategory')} AS categories,
