@@ -16,7 +16,7 @@ relations between sets keep its lists from being compared pair by pair:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,8 @@ from .ranking import checkpointed
 #: At most this many of them, the most frequent, are sent to all tasks; the order does not change what is found.
 FREQUENT_TEXTS = 20
 FREQUENT_SHINGLES = 100_000
+#: A shingle counts as near a frequent one within this many words.
+PASSAGE_REACH = 16
 #: Sets at least this similar to a leader, in percent, join its family.
 FAMILY_PERCENT = 50
 #: So many ids are broadcast to pick texts by; more are joined by a shuffle.
@@ -67,14 +69,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def frequent_shingles(docs: DataFrame, rule: Rule) -> np.ndarray:
-    """The most frequent shingles among all texts' prefixes in hash order."""
+def _counted(docs: DataFrame, pick: Callable[[list[bytes]], np.ndarray]) -> np.ndarray:
+    """The most frequent shingles among those that ``pick`` takes from some texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, 0):
-                sets = rule.shingles(words.as_bytes(part.column(0)))
-                found, n = np.unique(np.concatenate([s[: rule.prefix(len(s))] for s in sets]), return_counts=True)
+                found, n = np.unique(pick(words.as_bytes(part.column(0))), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
     top = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -82,6 +83,31 @@ def frequent_shingles(docs: DataFrame, rule: Rule) -> np.ndarray:
     return np.sort(np.array([r.shingle for r in top.collect()], np.int64).view(np.uint64))
 
 
+def frequent_shingles(docs: DataFrame, rule: Rule) -> np.ndarray:
+    """The most frequent shingles of passages that many texts share.
+
+    The first count takes each text's prefix in hash order, so it finds some
+    shingles of every such passage. The second takes all shingles near those.
+    """
+
+    def prefixes(texts: list[bytes]) -> np.ndarray:
+        return np.concatenate([s[: rule.prefix(len(s))] for s in rule.shingles(texts)])
+
+    some = docs.sparkSession.sparkContext.broadcast(_counted(docs, prefixes))
+    if not len(some.value):
+        return some.value
+
+    def passages(texts: list[bytes]) -> np.ndarray:
+        runs, _ = words.ngrams(*words.word_hashes(texts, lower=True), rule.words)
+        found = np.flatnonzero(words.among(runs, some.value))
+        edges = np.zeros(len(runs) + 1, np.int64)
+        np.add.at(edges, np.maximum(found - PASSAGE_REACH, 0), 1)
+        np.add.at(edges, np.minimum(found + PASSAGE_REACH + 1, len(runs)), -1)
+        return runs[np.cumsum(edges[:-1]) > 0]
+
+    return _counted(docs, passages)
+
+
 def scan(docs: DataFrame, rule: Rule) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and ``prefix`` of every text."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, rule))
@@ -90,7 +116,7 @@ def scan(docs: DataFrame, rule: Rule) -> DataFrame:
         sets = rule.shingles(texts)
         prefixes = []
         for s in sets:
-            late = np.isin(s, frequent.value, assume_unique=True) if len(frequent.value) else np.zeros(len(s), bool)
+            late = words.among(s, frequent.value)
             prefixes.append(np.concatenate([s[~late], s[late]])[: rule.prefix(len(s))])
         return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array([_set_id(s) for s in sets], pa.int64()), "prefix": _lists(prefixes)}

@@ -40,6 +40,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``wanted``."""
+    if not len(wanted):
+        return np.zeros(len(values), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
+
+
 def _scan(data: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of each word in a block."""
     if len(data) >= len(_POWERS):  # a single word longer than a block
