@@ -8,6 +8,7 @@ import itertools
 import operator
 import os
 import re
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -23,93 +24,118 @@ DROPOUT = 0.1
 SEED = 8
 #: Every occurrence of a word takes one of this many segmentations, so that frequent words are cut once for each.
 VARIANTS = 4
-_NEVER = float("inf")
 #: Entries of the table of keyed hashes, a prime.
 _TABLE = 65_537
 _CACHED_WORDS, _CACHED_LENGTH = 400_000, 40
+#: So many short words are merged side by side.
+_ROWS = 8192
 _SPACE = "▁"
 #: Stands for a "▁" of the text itself, which would decode as a blank. No valid text holds a lone surrogate.
 _LITERAL = "\udc00"
-_SEGMENT = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+_SEGMENT = re.compile(f"{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n")
 
 
 class PieceEncoder:
     """Merges characters to pieces as the model's scores say, best first, with a share of the merges skipped.
 
     The model must be of the BPE type with byte fallback, blanks only at the
-    start of pieces, and no normalisation of the text.
+    start of pieces, no line ends in them, and no normalisation of the text.
     """
 
     def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = SEED):
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(loaded.get_piece_size())
         plain = [i for i in ids if not (loaded.is_control(i) or loaded.is_unknown(i) or loaded.is_byte(i))]
-        self.ids = {loaded.id_to_piece(i): i for i in plain}
-        if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
-            raise ValueError("the model has pieces that reach over several words")
-        self.scores = {piece: -loaded.get_score(i) for piece, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        # A symbol is a piece's place in the order of scores, so of two merges the one to the smaller symbol comes first.
+        plain.sort(key=lambda i: -loaded.get_score(i))
+        pieces = [loaded.id_to_piece(i) for i in plain]
+        if any(_SPACE in piece.lstrip(_SPACE) or "\n" in piece for piece in pieces):
+            raise ValueError("the model has pieces that reach over several words or lines")
+        self.symbols = {piece: symbol for symbol, piece in enumerate(pieces)}
+        self.none = len(pieces)  # stands where no symbol is, and for merges that are not possible
+        self.ids = np.array(plain, np.int32)
+        self.longest = max(map(len, pieces))
         self.byte_ids = {int(loaded.id_to_piece(i)[3:5], 16): i for i in ids if loaded.is_byte(i)}
         self.bytes = [b""] * len(ids)
-        for piece, i in self.ids.items():
+        for piece, i in zip(pieces, plain):
             self.bytes[i] = piece.replace(_SPACE, " ").encode()
         for value, i in self.byte_ids.items():
             self.bytes[i] = bytes([value])
+        self.characters = np.full(sys.maxunicode + 1, self.none, np.int32)
+        for piece, symbol in self.symbols.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = symbol
+        # All pairs of symbols that merge, as sorted numbers, and what each becomes.
+        merges = sorted((self.symbols[piece[:k]] * (self.none + 1) + self.symbols[piece[k:]], symbol)
+                        for piece, symbol in self.symbols.items() for k in range(1, len(piece))
+                        if piece[:k] in self.symbols and piece[k:] in self.symbols)
+        self.pairs, self.merged = np.array(merges, np.int64).reshape(-1, 2).T.copy()
         # Keyed hashes decide which merges are skipped, and which variant a word takes: both from the seed alone.
         drawn = words.mixed(np.arange(_TABLE, dtype=np.uint64) + np.uint64(seed * _TABLE))
-        self.skipped = ((drawn >> np.uint64(32)) < dropout * 2**32).tolist()
+        self.skipped = (drawn >> np.uint64(32)) < dropout * 2**32
         self.variants = "".join(chr(v) for v in (drawn % np.uint64(VARIANTS)).tolist())
         self.cache: dict[str, bytes] = {}
 
-    def segment(self, word: str, variant: int) -> list[int]:
-        """The piece ids of one word with the blanks before it."""
-        found = []
-        for symbol in (self._merge_short if len(word) <= _CACHED_LENGTH else self._merge_long)(word, variant):
-            if symbol in self.ids:
-                found.append(self.ids[symbol])
-            else:
-                found += [self.byte_ids[b] for b in symbol.replace(_LITERAL, _SPACE).encode()]
-        return found
-
-    def _merge_short(self, word: str, variant: int) -> list[str]:
-        """The word's symbols after all merges. The agenda is a list with the score of each neighbouring pair."""
-        get, skipped, at = self.scores.get, self.skipped, variant * 1021
-        symbols, starts = list(word), list(range(len(word)))
-        agenda = [get(a + b, _NEVER) for a, b in zip(word, word[1:])]
-        while agenda:
-            best = min(agenda)
-            if best == _NEVER:
-                break
-            i = agenda.index(best)
-            merged = symbols[i] + symbols[i + 1]
-            if skipped[(at + starts[i] * 61 + starts[i] + len(merged)) % _TABLE]:
-                agenda[i] = _NEVER
-                continue
-            symbols[i] = merged
-            del symbols[i + 1], starts[i + 1], agenda[i]
-            if i:
-                agenda[i - 1] = get(symbols[i - 1] + merged, _NEVER)
-            if i < len(agenda):
-                agenda[i] = get(merged + symbols[i + 1], _NEVER)
-        return symbols
-
-    def _merge_long(self, word: str, variant: int) -> list[str]:
-        """The same for words of any length: the agenda is a heap, so time grows little faster than the word."""
-        n, scores, at = len(word), self.scores, variant * 1021
+    def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The symbols that pairs of symbols become."""
+        pairs = left.astype(np.int64) * (self.none + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.merged[at], self.none)
+
+    def _segment_short(self, found: list[str], characters: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+        """The ids of words whose ``characters`` are all symbols; the last character of each word is its variant.
+
+        The words are rows of a table. In every round each row's agenda, the
+        symbols its neighbouring pairs would become, gives its best merge.
+        """
+        width = int(lengths.max()) + 2  # an empty place before and after each word
+        symbols = np.full((len(found), width), self.none, np.int32)
+        column = np.arange(width)
+        symbols[(column > 0) & (column <= lengths[:, None])] = characters
+        agenda = np.full(symbols.shape, self.none, np.int32)
+        agenda[:, :-1] = self._merge(symbols[:, :-1], symbols[:, 1:])
+        shift = np.array([ord(word[-1]) for word in found]) * 1021
+        after = np.arange(1, symbols.size + 1)
+        before = after - 2
+        flat, waiting = symbols.ravel(), agenda.ravel()
+        rows = np.arange(len(found))
+        while len(rows):
+            start = rows * width + agenda[rows].argmin(axis=1)
+            symbol = waiting[start]
+            rows, start, symbol = (x[symbol < self.none] for x in (rows, start, symbol))
+            middle = after[start]
+            end = after[middle]
+            first = rows * width + 1
+            skip = self.skipped[(shift[rows] + (start - first) * 61 + end - first) % _TABLE]
+            waiting[start[skip]] = self.none
+            start, middle, end, symbol = (x[~skip] for x in (start, middle, end, symbol))
+            flat[start], flat[middle], waiting[middle] = symbol, self.none, self.none
+            after[start], before[end] = end, start
+            waiting[start] = self._merge(symbol, flat[end])
+            waiting[before[start]] = self._merge(flat[before[start]], symbol)
+        left = symbols < self.none
+        ids = self.ids[symbols[left]].tobytes()
+        ends = (4 * np.cumsum(left.sum(axis=1))).tolist()
+        return [ids[i:j] for i, j in zip([0, *ends], ends)]
+
+    def _segment_any(self, word: str) -> bytes:
+        """The same for one word of any length and characters: a heap is its agenda, so time grows little faster."""
+        word, shift = word[:-1], ord(word[-1]) * 1021
+        n, symbols = len(word), self.symbols
         ends = list(range(1, n + 1))  # of the symbol that starts here; 0 if none does
         before = list(range(-1, n - 1))
-        agenda = [(scores[word[i: i + 2]], i, i + 1, i + 2) for i in range(n - 1) if word[i: i + 2] in scores]
+        agenda = [(symbols[word[i: i + 2]], i, i + 1, i + 2) for i in range(n - 1) if word[i: i + 2] in symbols]
         heapq.heapify(agenda)
 
         def propose(start: int, middle: int, end: int) -> None:
-            if end - start <= self.longest and word[start:end] in scores:
-                heapq.heappush(agenda, (scores[word[start:end]], start, middle, end))
+            if end - start <= self.longest and word[start:end] in symbols:
+                heapq.heappush(agenda, (symbols[word[start:end]], start, middle, end))
 
         while agenda:
             _, start, middle, end = heapq.heappop(agenda)
             if ends[start] != middle or ends[middle] != end:
                 continue  # one of the two symbols has been merged
-            if self.skipped[(at + start * 61 + end) % _TABLE]:
+            if self.skipped[(shift + start * 61 + end) % _TABLE]:
                 continue
             ends[start], ends[middle] = end, 0
             if end < n:
@@ -117,26 +143,50 @@ class PieceEncoder:
                 propose(start, end, ends[end])
             if start:
                 propose(before[start], start, end)
-        return [word[i:end] for i, end in enumerate(ends) if end]
+        found: list[int] = []
+        for piece in (word[i:end] for i, end in enumerate(ends) if end):
+            if piece in symbols:
+                found.append(self.ids[symbols[piece]])
+            else:
+                found += [self.byte_ids[b] for b in piece.replace(_LITERAL, _SPACE).encode()]
+        return np.array(found, np.int32).tobytes()
+
+    def segment(self, found: list[str]) -> dict[str, bytes]:
+        """The piece ids of words with the blanks before them. The last character of each word is its variant."""
+        found = sorted(found, key=len)
+        lengths = np.array([len(word) - 1 for word in found], np.int64)
+        cut = {}
+        for at in range(0, len(found), _ROWS):
+            some, n = found[at: at + _ROWS], lengths[at: at + _ROWS]
+            text = "".join([word[:-1] for word in some]).encode("utf-32-le", "surrogatepass")
+            characters = self.characters[np.frombuffer(text, np.uint32)]
+            short = (n <= _CACHED_LENGTH) & (np.maximum.reduceat(characters, np.cumsum(n) - n) < self.none)
+            cut |= {word: self._segment_any(word) for word in itertools.compress(some, ~short)}
+            some = list(itertools.compress(some, short))
+            if some:
+                cut |= zip(some, self._segment_short(some, characters[np.repeat(short, n)], n[short]))
+        return cut
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """The ids of each text's pieces. Another key gives another segmentation."""
+        cut = []
+        for text, key in zip(texts, keys):
+            found = _SEGMENT.findall(_SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)) if text else []
+            variants = itertools.chain(self.variants[key % _TABLE:], itertools.cycle(self.variants))
+            cut.append(list(map(operator.add, found, variants)))
+        if len(self.cache) >= _CACHED_WORDS:
+            self.cache.clear()
+        new = self.segment([word for word in set().union(*cut) if word not in self.cache])
+        self.cache |= new
+        ids = [np.frombuffer(b"".join(map(self.cache.__getitem__, found)), np.int32) for found in cut]
+        for word in new:
+            if len(word) > _CACHED_LENGTH:
+                del self.cache[word]
+        return ids
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """The ids of a text's pieces. Another ``key`` gives another segmentation."""
-        if not text:
-            return np.zeros(0, np.int32)
-        found = _SEGMENT.findall(_SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE))
-        variants = itertools.islice(itertools.cycle(self.variants), key % _TABLE, None)
-        return np.frombuffer(b"".join(map(self._cut, map(operator.add, found, variants))), np.int32)
-
-    def _cut(self, word: str) -> bytes:
-        """The ids of a word, whose variant stands after it, as bytes."""
-        ids = self.cache.get(word)
-        if ids is None:
-            ids = np.array(self.segment(word[:-1], ord(word[-1])), np.int32).tobytes()
-            if len(word) <= _CACHED_LENGTH:
-                if len(self.cache) >= _CACHED_WORDS:
-                    self.cache.clear()
-                self.cache[word] = ids
-        return ids
+        """The ids of one text's pieces."""
+        return self.encode_all([text], [key])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, whatever its segmentation."""
@@ -159,7 +209,7 @@ def tokenize(docs: DataFrame, columns: list[str], model: bytes, dropout: float =
         encoder = _encoder(model, dropout, seed)
         keys = [len(t) * 31 + sum(t[:64]) for t in texts]
         decoded = [t.decode() for t in texts]
-        tokens = [encoder.encode(t, key) for t, key in zip(decoded, keys)]
+        tokens = encoder.encode_all(decoded, keys)
         lossless = [encoder.decode(ids) == t for ids, t in zip(tokens, decoded)]
         return {"n_tokens": pa.array([len(t) for t in tokens], pa.int64()), "lossless": pa.array(lossless, pa.bool_()),
                 "tokens": pa.array(tokens, pa.list_(pa.int32()))}

@@ -179,6 +179,7 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert [plain.encode(t).tolist() for t in texts] == [library.encode(t) for t in texts]
     assert all(varied.decode(varied.encode(t, k)) == t for t in [*texts, "▁a ▁"] for k in range(3))
     assert len({varied.encode(texts[0], k).tobytes() for k in range(5)}) > 1
-    assert all(varied._merge_short(w, v) == varied._merge_long(w, v) for w in texts[0].split() for v in range(4))
+    marked = [w + chr(v) for t in texts for w in t.split() for v in range(4)]
+    assert all(ids == varied._segment_any(w) for w, ids in varied.segment(marked).items())
     rows = pieces.tokenize(spark.createDataFrame([(1, None), (2, "some text")], "doc_id long, text string"), ["doc_id"], model)
     assert [(r.row.doc_id, r.result.lossless, r.result.n_tokens > 0) for r in rows.collect()] == [(1, True, False), (2, True, True)]
