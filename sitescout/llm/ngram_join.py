@@ -197,8 +197,12 @@ def similar_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     links = compared.filter("similar").select("a", "b")
 
     # Within families: members that are not both linked to the leader.
-    kin = compared.filter("difference IS NOT NULL").groupBy(F.col("b").alias("set_id")).agg(
-        F.max_by(F.struct(F.col("a").alias("family"), "similar", "difference"), F.struct("similar", "a")).alias("_k"))
+    # A set near several leaders joins the largest family, so that near copies are not spread over many.
+    relatives = compared.filter("difference IS NOT NULL")
+    kin = (relatives.join(relatives.groupBy("a").agg(F.count(F.lit(1)).alias("led")), "a")
+           .groupBy(F.col("b").alias("set_id"))
+           .agg(F.max_by(F.struct(F.col("a").alias("family"), "similar", "difference"),
+                         F.struct("led", "similar", "a")).alias("_k")))
     kin = checkpointed(kin.select("set_id", "_k.*").join(sets.select("set_id", "n"), "set_id"))
     marks = kin.select("family", "set_id", "similar", "n", F.explode("difference").alias("mark"))
     near = f"least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {rule.percent}"
