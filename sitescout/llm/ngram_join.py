@@ -8,8 +8,9 @@ relations between sets keep its lists from being compared pair by pair:
   leader form its family.
 * Within a family, answers follow from the leader's: two members differ where
   their differences from the leader differ. Members near the leader are linked
-  through it, and any other similar pair must share more than half of such a
-  difference, so only pairs that share one of its first shingles are compared.
+  through it, and any other similar pair must share a part of these differences
+  that has a least size, so only pairs that share one of their first shingles are
+  compared. How many are first depends on whether the other set is near the leader.
 * Between families, a list is skipped block by block: a block holds one family's
   sets, with the range of their sizes.
 """
@@ -141,15 +142,18 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, rule: Rule) -> DataFrame:
 def compare(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """For the pairs of set ids ``a``, ``b``: whether they are ``similar``, and b's ``difference`` from a.
 
-    The difference is cut to what any set shares with b's that is similar to b,
-    but not to a: shingles of b alone first, those of a alone last. It is null
-    if the sets are less alike than a family's.
+    The difference has shingles of b alone first, those of a alone last. Any set
+    similar to b, but not to a, shares one of its first ``early`` shingles in its
+    own difference from a. If b is not similar to a, more of them follow, so that
+    sets similar to both share one too. It is null if the sets are less alike than
+    a family's.
     """
+    # Two sets are similar if they differ in at most this part of their sizes' sum.
     part = (100 - rule.percent) / (100 + rule.percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar, differences = [], []
+            similar, differences, early = [], [], []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = (v.values.to_numpy(zero_copy_only=False) for v in (x, y))
                 in_x = np.isin(y, x, assume_unique=True)
@@ -158,17 +162,27 @@ def compare(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
                 similar.append(100 * common >= rule.percent * union)
                 if 100 * common < FAMILY_PERCENT * union:
                     differences.append(None)
+                    early.append(None)
                     continue
                 apart = np.concatenate([y[~in_x], np.setdiff1d(x, y, assume_unique=True)])
                 shared = int(np.floor((len(apart) + part * (len(x) - len(y))) / 2 - 1e-9)) + 1
-                differences.append(apart[: max(0, len(apart) - shared + 1)].tolist())
+                early.append(max(0, len(apart) - shared + 1))
+                first = early[-1]
+                if not similar[-1]:
+                    # A set similar to both is at most so large, and shares all of b's difference but what it differs in from b.
+                    largest = min(len(x), len(y)) * 100 / rule.percent
+                    shared = max(1, int(np.ceil(len(apart) - part * (len(y) + largest) - 1e-9)))
+                    first = max(first, len(apart) - shared + 1)
+                differences.append(apart[:first].tolist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(similar, pa.bool_()),
-                 pa.array(differences, pa.list_(pa.int64()))], ["a", "b", "similar", "difference"])
+                 pa.array(differences, pa.list_(pa.int64())), pa.array(early, pa.int64())],
+                ["a", "b", "similar", "difference", "early"])
 
     joined = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a")), "a")
               .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b")), "b"))
-    return joined.select("a", "b", "_a", "_b").mapInArrow(run, "a long, b long, similar boolean, difference array<long>")
+    return joined.select("a", "b", "_a", "_b").mapInArrow(
+        run, "a long, b long, similar boolean, difference array<long>, early long")
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
@@ -201,14 +215,18 @@ def similar_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     relatives = compared.filter("difference IS NOT NULL")
     kin = (relatives.join(relatives.groupBy("a").agg(F.count(F.lit(1)).alias("led")), "a")
            .groupBy(F.col("b").alias("set_id"))
-           .agg(F.max_by(F.struct(F.col("a").alias("family"), "similar", "difference"),
+           .agg(F.max_by(F.struct(F.col("a").alias("family"), "similar", "difference", "early"),
                          F.struct("led", "similar", "a")).alias("_k")))
     kin = checkpointed(kin.select("set_id", "_k.*").join(sets.select("set_id", "n"), "set_id"))
-    marks = kin.select("family", "set_id", "similar", "n", F.explode("difference").alias("mark"))
+    marks = kin.select("family", "set_id", "similar", "n", "early", F.posexplode("difference").alias("at", "mark"))
+    linked, apart = marks.filter("similar"), marks.filter("NOT similar")
+    first = apart.filter("at < early")
     near = f"least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {rule.percent}"
-    within = (marks.alias("x").join(marks.alias("y"), ["family", "mark"])
-              .filter(f"x.set_id < y.set_id AND NOT (x.similar AND y.similar) AND {near}")
-              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
+    within = (linked.alias("x").join(apart.alias("y"), ["family", "mark"]).filter(near)
+              .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+              .union(first.alias("x").join(first.alias("y"), ["family", "mark"])
+                     .filter(f"x.set_id < y.set_id AND {near}")
+                     .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))))
 
     # Between families: blocks of the index lists whose sizes allow a similar pair.
     placed = checkpointed(index.select("shingle", "set_id").join(sets.select("set_id", "n"), "set_id")

@@ -27,7 +27,7 @@ def prose(rng: random.Random, n: int) -> list[str]:
 
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
-    """Made-up texts with exact copies, chains of near copies, nulls, empty texts and repeated ids."""
+    """Made-up texts with exact copies, chains of near copies, truncated copies, nulls, empty texts and repeated ids."""
     rng, rows = random.Random(5), []
     for group in range(12):
         base = prose(rng, rng.choice([3, 40, 90, 200]))
@@ -36,6 +36,9 @@ def corpus() -> list[tuple]:
             if len(base) > 10:
                 base = list(base)
                 base[rng.randrange(len(base))] = "edited" + str(rng.random())
+    for group in range(40):  # the shortest is near the second, but not near the whole text
+        whole = prose(rng, 103)
+        rows += [(1000 + 3 * group + k, " ".join(whole[: 103 - cut]), "s0") for k, cut in enumerate((0, 3, 17))]
     return rows + [(900, None, None), (901, "", "s1"), (902, " \n ", ""), (3, "a second text", "s0"),
                    (None, "no id", "s0"), rows[0]]
 
