@@ -1,85 +1,101 @@
-"""Content-defined line chunks: passages of several lines that repeat across the corpus are kept once."""
+"""Line chunks: passages of one or more lines that repeat across the corpus are kept once.
+
+A passage is a run of lines with a least size. From every line, the shortest
+passage that starts there and the shortest that ends there are compared across
+the corpus. Where they start and end depends on their own text alone, and
+together they cover each longer passage from its first line to its last.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .ranking import checkpointed
 
-#: A chunk ends where the rolling hash over this many line hashes is a multiple of ``DIVISOR``.
-WINDOW = 2
-DIVISOR = 3
-#: A line of at least this many characters, some 35 words, is a passage by itself and its own chunk.
+#: A passage has at least this size, in characters. A word counts as ``WORD_CHARS`` at least,
+#: so more than 50 words are always a passage, and so is a long line of a script without blanks.
 PASSAGE_CHARS = 200
+WORD_CHARS = 4
 
 
 def chunk_lines(text: Column) -> Column:
-    """The text as an array of chunks: structs of ``text``, ``lines`` and ``passage``.
+    """The text as an array of chunks, its lines: structs of ``text``.
 
-    A rolling hash over the hashes of the last two lines decides where a chunk
-    ends, so a passage is cut alike wherever it stands, a few lines after its
-    start at most. Joining the chunks' texts with line ends gives the text back.
-    A null text has no chunks.
+    Joining the chunks' texts with line ends gives the text back. A null text has no chunks.
     """
-    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
-        line.alias("text"), F.xxhash64(line).alias("hash"),
-        (F.char_length(line) >= PASSAGE_CHARS).alias("passage")))
-
-    def ends(array: Column, i: Column) -> Column:
-        """Whether a chunk ends with line ``i``."""
-        here, after = F.get(array, i), F.get(array, i + 1)
-        recent = [F.coalesce(F.get(array, i - k)["hash"], F.lit(0)) for k in range(WINDOW)]
-        return (after.isNull() | here["passage"] | after["passage"]
-                | (F.pmod(F.xxhash64(*recent), F.lit(DIVISOR)) == 0))
-
-    def cut(array: Column) -> Column:
-        last = F.filter(F.sequence(F.lit(0), F.size(array) - 1), lambda i: ends(array, i))
-
-        def chunk(end: Column, k: Column) -> Column:
-            start = F.when(k == 0, 0).otherwise(F.get(last, k - 1) + 1)
-            part = F.slice(array, start + 1, end - start + 1)
-            return F.struct(F.array_join(F.transform(part, lambda x: x["text"]), "\n").alias("text"),
-                            F.size(part).alias("lines"), F.get(part, F.lit(0))["passage"].alias("passage"))
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("text")))
 
-        return F.transform(last, chunk)
 
-    # The arrays are bound by one-element transforms: a column that is used many
-    # times in an expression would otherwise be computed as often.
-    return F.when(text.isNotNull(), F.get(F.transform(F.array(lines), cut), F.lit(0)))
+def _passages(docs: DataFrame) -> DataFrame:
+    """``_hash`` and the chunks ``_from`` and ``_to`` of the shortest passages from and up to each line, by ``_key``."""
+    # The outer form adds no filters on the array, for which Spark would cut the text again.
+    lines = (docs.select("_key", F.posexplode_outer(F.split("text", "\n")).alias("_at", "_line"))
+             .select("_key", "_at", F.rtrim("_line").alias("_line")).filter("_line != ''"))
+    blanks = F.char_length("_line") - F.char_length(
+        F.replace(F.replace("_line", F.lit(" "), F.lit("")), F.lit("\t"), F.lit("")))
+    lines = lines.select("_key", "_at", F.xxhash64("_line").alias("_hash"),
+                         F.greatest(F.char_length("_line"), (blanks + 1) * WORD_CHARS).cast("long").alias("_size"))
+    document = Window.partitionBy("_key")
+    placed = document.orderBy("_at")
+    # Rows that share an id and a text count as one document.
+    lines = (lines.withColumn("_before", F.lag("_at").over(placed)).filter("_before IS NULL OR _before != _at")
+             .withColumn("_end", F.sum("_size").over(placed.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_start", F.col("_end") - F.col("_size")))
+    after = document.orderBy("_start").rangeBetween(0, PASSAGE_CHARS - 1)
+    before = document.orderBy("_end").rangeBetween(1 - PASSAGE_CHARS, 0)
+    lines = (lines.withColumns({"_to": F.max("_at").over(after), "_after": F.max("_end").over(after) - F.col("_start"),
+                                "_next": F.xxhash64(F.collect_list("_hash").over(after))})
+             .withColumns({"_from": F.min("_at").over(before), "_before": F.col("_end") - F.min("_start").over(before),
+                           "_last": F.xxhash64(F.collect_list("_hash").over(before))}))
+    starting = F.when(F.col("_after") >= PASSAGE_CHARS, F.struct(
+        F.col("_next").alias("_hash"), F.col("_at").alias("_from"), F.col("_to").alias("_to")))
+    # A passage that is the shortest from both ends is listed once.
+    ending = F.when(F.col("_before") - F.col("_size") >= PASSAGE_CHARS, F.struct(
+        F.col("_last").alias("_hash"), F.col("_from").alias("_from"), F.col("_at").alias("_to")))
+    return lines.select("_key", F.explode(F.array_compact(F.array(starting, ending))).alias("_p")).select("_key", "_p.*")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` without the chunks that an earlier document, or the same one further up, has already.
-
-    A chunk counts if it has several lines or is a passage of 200 characters or more;
-    blank chunks don't count. Chunks are found by hash and removed only if
-    their text equals that of the first copy, by document id and position. Adds
-    ``removed_chunks``; all other columns stay as they are but for ``text``. A
-    short line left alone between two chunks stays, even in a full copy. A
-    document that was nothing but repeated chunks has an empty text, and a null
-    text stays null. Rows that share an id and a text count as one document and are
+    """``docs`` without the passages that an earlier document, or the same one further up, has already.
+
+    Passages are found by hash and removed only if their lines equal those of
+    the first copy, by document id and position; blanks at the end of lines and
+    blank lines between them are not compared. Adds ``removed_chunks``, the
+    number of lines that went; all other columns stay as they are but for
+    ``text``. A document that was nothing but repeated passages has an empty
+    text, and a null text stays null. Rows that share an id and a text count as one document and are
     treated alike. A null id comes first.
     """
-    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash")]
-    # The outer form adds no filters on the array, for which Spark would cut the text again.
-    chunks = (docs.select(*key, F.posexplode_outer(chunk_lines(F.col("text"))).alias("_at", "_chunk"))
-              .filter(((F.col("_chunk.lines") > 1) | F.col("_chunk.passage")) & (F.trim("_chunk.text") != ""))
-              .select("_id", "_text_hash", "_at", F.col("_chunk.text").alias("_text"),
-                      F.xxhash64("_chunk.text").alias("_hash")))
-    place = F.struct("_id", "_text_hash", "_at")
-    repeated = checkpointed(
-        chunks.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-        .filter(F.col("_first") != F.col("_last")).select("_hash", "_first"))
-    copies = checkpointed(chunks.join(repeated, "_hash").withColumn("_is_first", place == F.col("_first")))
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash")))
+    passages = checkpointed(_passages(keyed))
+    place = F.struct("_key", "_from", "_to")
+    repeated = (passages.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+                .filter(F.col("_first") != F.col("_last")).select("_hash", "_first"))
+    wanted = (passages.join(repeated, "_hash").groupBy("_key")
+              .agg(F.collect_list(F.struct("_hash", "_from", "_to", "_first")).alias("_wanted")))
+    texts = keyed.select("_key", "text").join(wanted, "_key")
+    lines = F.transform(F.split("text", "\n"), lambda line: F.rtrim(line))
+    # The array is bound by a one-element transform: it would otherwise be computed for every passage.
+    cut = F.get(F.transform(F.array(lines), lambda array: F.transform("_wanted", lambda p: F.struct(
+        p["_hash"].alias("_hash"), p["_from"].alias("_from"), p["_to"].alias("_to"), p["_first"].alias("_first"),
+        F.array_join(F.filter(F.slice(array, p["_from"] + 1, p["_to"] - p["_from"] + 1), lambda line: line != ""), "\n")
+        .alias("_text")))), F.lit(0))
+    copies = checkpointed(texts.select("_key", F.explode(cut).alias("_p")).select("_key", "_p.*")
+                          .withColumn("_is_first", place == F.col("_first")))
     first = copies.filter("_is_first").select("_hash", F.col("_text").alias("_first_text")).dropDuplicates(["_hash"])
-    removed = (copies.filter(~F.col("_is_first")).join(first, "_hash")
-               .filter(F.col("_text") == F.col("_first_text"))
-               .groupBy(F.struct("_id", "_text_hash").alias("_key")).agg(F.collect_set("_at").alias("_removed")))
-    kept = F.filter(chunk_lines(F.col("text")), lambda _, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda chunk: chunk["text"]), "\n"))
-    return (docs.withColumn("_key", F.struct(*key)).join(removed, "_key", "left")
+    # A copy that overlaps the first one goes only from where that ends.
+    start = F.when(F.col("_key") == F.col("_first._key"),
+                   F.greatest("_from", F.col("_first._to") + 1)).otherwise(F.col("_from"))
+    removed = (copies.filter(~F.col("_is_first")).join(first, "_hash").filter(F.col("_text") == F.col("_first_text"))
+               .select("_key", F.explode(F.sequence(start, "_to")).alias("_at"))
+               .groupBy("_key").agg(F.collect_set("_at").alias("_removed")))
+    kept = F.get(F.transform(F.array(chunk_lines(F.col("text"))), lambda array: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(array) - 1), "_removed"), lambda i: F.get(array, i)["text"])), F.lit(0))
+    # Blank lines alone are no text.
+    left = F.get(F.transform(F.array(F.array_join(kept, "\n")), lambda t: F.when(t.rlike(r"\S"), t).otherwise("")), F.lit(0))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left)
+    return (keyed.join(removed, "_key", "left")
             .withColumns({"text": text, "removed_chunks": F.coalesce(F.size("_removed"), F.lit(0))})
             .select(*docs.columns, "removed_chunks"))
 

@@ -134,11 +134,29 @@ def test_line_chunks_keep_the_first_copy(spark):
     assert got[1].text == rows[0][1] and got[3].text == rows[2][1]
     assert len(got[2].text.split("\n")) < 20 and got[2].text.startswith(own[0])
     assert got[4].text == "new\nend" and got[5].text is None and got[6].text == ""
-    assert len(got[7].text.split("\n")) < 6  # short lines between chunks stay
+    assert got[7].text == "" and got[2].text == "\n".join(own)
     joined = docs.select("text", F.array_join(F.transform(line_dedup.chunk_lines(F.col("text")), lambda c: c["text"]), "\n"))
     assert all(a == b for a, b in joined.collect())
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(4)
+    lines = lambda n, size: [" ".join(prose(rng, size)) for _ in range(n)]
+    rows, expected = [], []
+    for k in range(20):  # four lines of 15 words, or sizes that end in a short line, between other short lines
+        passage = lines(4, 15) if k % 2 else lines(1, 30) + lines(1, 30) + lines(2, 1)
+        for _ in range(2):
+            above, below = lines(3, 5), lines(3, 5)
+            rows.append((len(rows), "\n".join(above + passage + below)))
+            expected.append(rows[-1][1] if len(rows) % 2 else "\n".join(above + below))
+    short = lines(2, 8)
+    rows += [(100, "\n".join(short)), (101, "\n".join(short)), (102, "\n" + rows[0][1].replace("\n", " \n\n") + "\n"), (103, "\n".join(["one and the same line"] * 60))]
+    expected += [rows[-4][1], rows[-3][1], "", "\n".join(["one and the same line"] * 10)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text) for r in line_dedup.drop_repeated_chunks(docs).collect())
+    assert got == sorted(zip([r[0] for r in rows + rows[:1]], expected + expected[:1]))
+
+
 def test_quality_counts(spark):
     text = "a b c\na b c\n\n# x"
     exact, counts = words.word_hashes([text.encode(), b"", b"a b"])
