@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import heapq
 import itertools
-import operator
 import os
 import re
 import sys
@@ -22,10 +22,6 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Share of candidate merges that are skipped.
 DROPOUT = 0.1
 SEED = 8
-#: Every occurrence of a word takes one of this many segmentations, so that frequent words are cut once for each.
-VARIANTS = 4
-#: Entries of the table of keyed hashes, a prime.
-_TABLE = 65_537
 _CACHED_WORDS, _CACHED_LENGTH = 400_000, 40
 #: So many short words are merged side by side.
 _ROWS = 8192
@@ -38,6 +34,11 @@ _SEGMENT = re.compile(f"{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n")
 class PieceEncoder:
     """Merges characters to pieces as the model's scores say, best first, with a share of the merges skipped.
 
+    Every occurrence of a word draws anew which merges are skipped. Words are
+    cached with the numbers of the skipped merges, in the order of their turn, as
+    these alone decide the pieces. They are written as the word and one more
+    character, which stands for an entry of ``skips``.
+
     The model must be of the BPE type with byte fallback, blanks only at the
     start of pieces, no line ends in them, and no normalisation of the text.
     """
@@ -70,11 +71,30 @@ class PieceEncoder:
                         for piece, symbol in self.symbols.items() for k in range(1, len(piece))
                         if piece[:k] in self.symbols and piece[k:] in self.symbols)
         self.pairs, self.merged = np.array(merges, np.int64).reshape(-1, 2).T.copy()
-        # Keyed hashes decide which merges are skipped, and which variant a word takes: both from the seed alone.
-        drawn = words.mixed(np.arange(_TABLE, dtype=np.uint64) + np.uint64(seed * _TABLE))
-        self.skipped = (drawn >> np.uint64(32)) < dropout * 2**32
-        self.variants = "".join(chr(v) for v in (drawn % np.uint64(VARIANTS)).tolist())
+        self.dropout, self.seed = dropout, seed
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with an empty cache. The first entries of ``skips`` are no merge, and one of the first merges."""
         self.cache: dict[str, bytes] = {}
+        self.turns: dict[str, int] = {}
+        self.skips: list[tuple[int, ...]] = [(), (0,), (1,), (2,)]
+        self.codes = {skips: chr(code) for code, skips in enumerate(self.skips)}
+
+    def _code(self, skips: tuple[int, ...]) -> str:
+        """The character that stands for these skipped merges."""
+        if skips not in self.codes:
+            self.codes[skips] = chr(len(self.skips))
+            self.skips.append(skips)
+        return self.codes[skips]
+
+    def _gaps(self, keys: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+        """How many merges are done before the next is skipped, if each is skipped with the same chance."""
+        if not self.dropout:
+            return np.full(len(keys), sys.maxsize >> 1)
+        drawn = words.mixed(keys + words.mixed(np.atleast_1d(np.asarray(number, np.uint64) + np.uint64(1))))
+        share = ((drawn >> np.uint64(11)).astype(np.float64) + 1) / 2**53
+        return (np.log(share) / np.log1p(-self.dropout)).astype(np.int64)
 
     def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The symbols that pairs of symbols become."""
@@ -82,8 +102,8 @@ class PieceEncoder:
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pairs, self.merged[at], self.none)
 
-    def _segment_short(self, found: list[str], characters: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-        """The ids of words whose ``characters`` are all symbols; the last character of each word is its variant.
+    def _segment_short(self, found: list[str], characters: np.ndarray, lengths: np.ndarray) -> list[tuple[bytes, int]]:
+        """The ids and number of merges, skipped ones included, of words whose ``characters`` are all symbols.
 
         The words are rows of a table. In every round each row's agenda, the
         symbols its neighbouring pairs would become, gives its best merge.
@@ -94,19 +114,24 @@ class PieceEncoder:
         symbols[(column > 0) & (column <= lengths[:, None])] = characters
         agenda = np.full(symbols.shape, self.none, np.int32)
         agenda[:, :-1] = self._merge(symbols[:, :-1], symbols[:, 1:])
-        shift = np.array([ord(word[-1]) for word in found]) * 1021
+        skips = [self.skips[ord(word[-1])] for word in found]
+        planned = np.zeros((max((s[-1] for s in skips if s), default=0) + 2, len(found)), bool)  # by turn and row
+        planned[list(itertools.chain.from_iterable(skips)), np.repeat(np.arange(len(found)), list(map(len, skips)))] = True
+        turns = np.zeros(len(found), np.int64)
         after = np.arange(1, symbols.size + 1)
         before = after - 2
         flat, waiting = symbols.ravel(), agenda.ravel()
         rows = np.arange(len(found))
-        while len(rows):
+        for turn in itertools.count():
+            if not len(rows):
+                break
             start = rows * width + agenda[rows].argmin(axis=1)
             symbol = waiting[start]
             rows, start, symbol = (x[symbol < self.none] for x in (rows, start, symbol))
+            turns[rows] = turn + 1
             middle = after[start]
             end = after[middle]
-            first = rows * width + 1
-            skip = self.skipped[(shift[rows] + (start - first) * 61 + end - first) % _TABLE]
+            skip = planned[min(turn, len(planned) - 1), rows]
             waiting[start[skip]] = self.none
             start, middle, end, symbol = (x[~skip] for x in (start, middle, end, symbol))
             flat[start], flat[middle], waiting[middle] = symbol, self.none, self.none
@@ -116,11 +141,11 @@ class PieceEncoder:
         left = symbols < self.none
         ids = self.ids[symbols[left]].tobytes()
         ends = (4 * np.cumsum(left.sum(axis=1))).tolist()
-        return [ids[i:j] for i, j in zip([0, *ends], ends)]
+        return [(ids[i:j], n) for i, j, n in zip([0, *ends], ends, turns.tolist())]
 
-    def _segment_any(self, word: str) -> bytes:
+    def _segment_any(self, word: str) -> tuple[bytes, int]:
         """The same for one word of any length and characters: a heap is its agenda, so time grows little faster."""
-        word, shift = word[:-1], ord(word[-1]) * 1021
+        word, skips, turn = word[:-1], set(self.skips[ord(word[-1])]), -1
         n, symbols = len(word), self.symbols
         ends = list(range(1, n + 1))  # of the symbol that starts here; 0 if none does
         before = list(range(-1, n - 1))
@@ -135,7 +160,8 @@ class PieceEncoder:
             _, start, middle, end = heapq.heappop(agenda)
             if ends[start] != middle or ends[middle] != end:
                 continue  # one of the two symbols has been merged
-            if self.skipped[(shift + start * 61 + end) % _TABLE]:
+            turn += 1
+            if turn in skips:
                 continue
             ends[start], ends[middle] = end, 0
             if end < n:
@@ -149,10 +175,10 @@ class PieceEncoder:
                 found.append(self.ids[symbols[piece]])
             else:
                 found += [self.byte_ids[b] for b in piece.replace(_LITERAL, _SPACE).encode()]
-        return np.array(found, np.int32).tobytes()
+        return np.array(found, np.int32).tobytes(), turn + 1
 
-    def segment(self, found: list[str]) -> dict[str, bytes]:
-        """The piece ids of words with the blanks before them. The last character of each word is its variant."""
+    def segment(self, found: list[str]) -> dict[str, tuple[bytes, int]]:
+        """The piece ids of words with the blanks before them, and the number of merges that had their turn."""
         found = sorted(found, key=len)
         lengths = np.array([len(word) - 1 for word in found], np.int64)
         cut = {}
@@ -169,20 +195,50 @@ class PieceEncoder:
 
     def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """The ids of each text's pieces. Another key gives another segmentation."""
-        cut = []
-        for text, key in zip(texts, keys):
-            found = _SEGMENT.findall(_SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)) if text else []
-            variants = itertools.chain(self.variants[key % _TABLE:], itertools.cycle(self.variants))
-            cut.append(list(map(operator.add, found, variants)))
-        if len(self.cache) >= _CACHED_WORDS:
-            self.cache.clear()
-        new = self.segment([word for word in set().union(*cut) if word not in self.cache])
-        self.cache |= new
-        ids = [np.frombuffer(b"".join(map(self.cache.__getitem__, found)), np.int32) for found in cut]
-        for word in new:
-            if len(word) > _CACHED_LENGTH:
-                del self.cache[word]
-        return ids
+        if max(len(self.cache), len(self.skips)) >= _CACHED_WORDS:
+            self.forget()
+        found, counts = [], []
+        for text in texts:
+            some = _SEGMENT.findall(_SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)) if text else []
+            found += some
+            counts.append(len(some))
+        ends = np.cumsum(counts)
+        # One key for each occurrence of a word: from the seed, the text's key and the place in the text.
+        own = words.mixed(np.array(keys, np.uint64) + words.mixed(np.array([self.seed + 1], np.uint64)))
+        places = np.arange(len(found)) - np.repeat(ends - counts, counts)
+        drawn = words.mixed(np.repeat(own, counts) + places.astype(np.uint64))
+
+        marked = [word + "\0" for word in found]
+        for i in np.flatnonzero(np.fromiter(map(len, found), np.int64, len(found)) > _CACHED_LENGTH).tolist():
+            # Long words hardly repeat: all their skips are drawn at once. No word has three merges a character.
+            most, skips, n = 3 * len(found[i]), np.zeros(0, np.int64), 0
+            while not len(skips) or skips[-1] < most:
+                gaps = self._gaps(np.repeat(drawn[i: i + 1], most // 8 + 8), np.arange(n, n + most // 8 + 8))
+                skips = np.concatenate([skips, np.cumsum(np.minimum(gaps, most) + 1) + (skips[-1] if n else -1)])
+                n = len(skips)
+            marked[i] = found[i] + self._code(tuple(skips[skips < most].tolist()))
+        long = {word for word in marked if len(word) > _CACHED_LENGTH + 1}
+        at, codes, turn = np.arange(len(found)), np.zeros(len(found), np.int64), np.full(len(found), -1)
+        some = marked
+        for number in itertools.count():
+            for word, (ids, n) in self.segment([word for word in set(some) if word not in self.cache]).items():
+                self.cache[word], self.turns[word] = ids, n if len(word) <= _CACHED_LENGTH + 1 else 0
+            # Those whose next skip comes before their last merge are cut anew with it.
+            turns = np.fromiter(map(self.turns.__getitem__, some), np.int64, len(some))
+            turn = turn + 1 + self._gaps(drawn[at], number)
+            at, codes, turn = (x[turn < turns] for x in (at, codes, turn))
+            if not len(at):
+                break
+            pairs, which = np.unique(codes << 32 | turn, return_inverse=True)
+            new = [self._code((*self.skips[pair >> 32], pair & 0xFFFFFFFF)) for pair in pairs.tolist()]
+            codes = np.array(list(map(ord, new)), np.int64)[which]
+            some = [found[i] + new[k] for i, k in zip(at.tolist(), which.tolist())]
+            for i, word in zip(at.tolist(), some):
+                marked[i] = word
+        cut = list(map(self.cache.__getitem__, marked))
+        for word in long:
+            del self.cache[word], self.turns[word]
+        return [np.frombuffer(b"".join(cut[end - n: end]), np.int32) for end, n in zip(ends.tolist(), counts)]
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
         """The ids of one text's pieces."""
@@ -207,7 +263,7 @@ def tokenize(docs: DataFrame, columns: list[str], model: bytes, dropout: float =
     """
     def measure(texts: list[bytes]) -> dict[str, pa.Array]:
         encoder = _encoder(model, dropout, seed)
-        keys = [len(t) * 31 + sum(t[:64]) for t in texts]
+        keys = [int.from_bytes(hashlib.blake2b(t, digest_size=8).digest()) for t in texts]
         decoded = [t.decode() for t in texts]
         tokens = encoder.encode_all(decoded, keys)
         lossless = [encoder.decode(ids) == t for ids, t in zip(tokens, decoded)]

@@ -202,5 +202,10 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert len({varied.encode(texts[0], k).tobytes() for k in range(5)}) > 1
     marked = [w + chr(v) for t in texts for w in t.split() for v in range(4)]
     assert all(ids == varied._segment_any(w) for w, ids in varied.segment(marked).items())
+    often = varied.encode(" ".join(["international"] * 2000), 1)
+    starts = [i for i, piece in enumerate(often.tolist()) if varied.bytes[piece].startswith(b" ")]
+    assert len({often[i:j].tobytes() for i, j in zip(starts, starts[1:])}) > 20  # not a few fixed ways for each word
+    long = varied.encode("international" * 300, 1)
+    assert varied.decode(long) == "international" * 300 and len(long) > 1.1 * len(plain.encode("international" * 300))
     rows = pieces.tokenize(spark.createDataFrame([(1, None), (2, "some text")], "doc_id long, text string"), ["doc_id"], model)
     assert [(r.row.doc_id, r.result.lossless, r.result.n_tokens > 0) for r in rows.collect()] == [(1, True, False), (2, True, True)]
