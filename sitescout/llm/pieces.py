@@ -6,6 +6,7 @@ import functools
 import hashlib
 import heapq
 import itertools
+import operator
 import os
 import re
 import sys
@@ -265,7 +266,11 @@ def tokenize(docs: DataFrame, columns: list[str], model: bytes, dropout: float =
         encoder = _encoder(model, dropout, seed)
         keys = [int.from_bytes(hashlib.blake2b(t, digest_size=8).digest()) for t in texts]
         decoded = [t.decode() for t in texts]
-        tokens = encoder.encode_all(decoded, keys)
+        # Some texts at a time, as their words take many times their size.
+        block = (np.cumsum([len(t) for t in texts]) // words.BLOCK_BYTES).tolist()
+        tokens = []
+        for _, some in itertools.groupby(zip(block, decoded, keys), operator.itemgetter(0)):
+            tokens += encoder.encode_all(*map(list, list(zip(*some))[1:]))
         lossless = [encoder.decode(ids) == t for ids, t in zip(tokens, decoded)]
         return {"n_tokens": pa.array([len(t) for t in tokens], pa.int64()), "lossless": pa.array(lossless, pa.bool_()),
                 "tokens": pa.array(tokens, pa.list_(pa.int32()))}
