@@ -50,7 +50,8 @@ def conform_tanks(raw: DataFrame, counties=P.SERVICE_COUNTIES, order_col: str =
     """Tank registry rows to the cleaned, classified tank entity table of the service area.
 
     Besides the canonical columns the result keeps ``address_2`` (stripped) for
-    geocoding; callers select what they publish.
+    geocoding, and ``site_id``, the registry's own number, which is null or empty
+    where ``facility_id`` had to be made up; callers select what they publish.
     """
     mapping = H.resolve_fuzzy(H.TANK_HEADERS, [c for c in _columns(raw) if c != order_col])
     H.require(mapping, H.TANK_REQUIRED, "tank registry")
@@ -87,7 +88,7 @@ def conform_tanks(raw: DataFrame, counties=P.SERVICE_COUNTIES, order_col: str =
         C.diesel_flag(F.col("product_code")).alias("is_diesel_like"),
         C.active_flag(F.col("status_code")).alias("is_active_like"),
         C.capacity_bucket(F.col("capacity_gal")).alias("capacity_bucket"),
-        "address_2",
+        "address_2", "site_id",
     )
 
 
