@@ -97,7 +97,7 @@ def test_csv_files_with_drifting_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text('organizationname,city,organizationlatitude\n"Acme, Inc",Easton,40.1\nBeta,N/A,\n')
     (tmp_path / "b.csv").write_text('city,organizationname,organizationlatitude\nDoylestown,"Gamma ""G""",39.9\n')
     (tmp_path / "c.csv").write_text("")
-    rows = read_csv_files(spark, str(tmp_path)).collect()
+    rows = read_csv_files(spark, str(tmp_path), na_texts=("", "N/A")).collect()
     got = sorted((r["organizationname"], r["city"], r["organizationlatitude"]) for r in rows)
     assert got == [("Acme, Inc", "Easton", "40.1"), ("Beta", None, None), ('Gamma "G"', "Doylestown", "39.9")]
 
