@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Run clock of the jobs: scores, signals, recency and file stamps use it
@@ -24,6 +25,16 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(df)
 
 
+def optional_table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """A landed table, or an empty one of the ``schema`` if it is absent; conforming that gives an empty typed table."""
+    try:
+        return table(spark, tables_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df``, repartitioned round-robin when it has fewer partitions than the cluster's cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism

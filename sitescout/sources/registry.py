@@ -135,11 +135,16 @@ PLACE_COLUMNS = (
 )
 
 
-def conform_places(raw: DataFrame) -> DataFrame:
-    """Place export rows to typed places with parsed address parts and a name key."""
+def conform_places(raw: DataFrame, need_name: bool = False) -> DataFrame:
+    """Place export rows to typed places with parsed address parts and a name key.
+
+    ``need_name`` refuses exports without a name column, whose places could match nothing.
+    """
     keep = {"source_file", "line_no"}
     cols = [c for c in _columns(raw) if c not in keep]
     mapping = H.resolve_alias(H.PLACE_ALIASES, cols, case_sensitive=False)
+    if need_name:
+        H.require(mapping, H.PLACE_REQUIRED, "places")
     p = raw.select("source_file", F.col("line_no").cast("int").alias("line_no"),
                    *H.conformed_select(raw, mapping))
     parts = split_address(F.col("address"))
@@ -196,10 +201,10 @@ def conform_generators(raw: DataFrame, key_col: str = "generator_key",
                        header_case: str | None = None) -> DataFrame:
     """Diesel generators of a generator inventory, typed and flagged."""
     mapping = _exact_mapping(raw, H.GENERATOR_ALIASES, {key_col}, header_case)
-    g = raw.select(F.col(key_col).alias("generator_key"), *H.conformed_select(raw, mapping))
+    g = raw.select(F.col(key_col).cast("string").alias("generator_key"), *H.conformed_select(raw, mapping))
     return g.filter(C.diesel_fuel(F.col("fuel_type"))).select(
         "generator_key", "plant_name", "address", "city", "state", "zip", "fuel_type",
-        F.col("nameplate_mw").try_cast("double").alias("nameplate_mw"),
+        lenient_double(F.col("nameplate_mw")).alias("nameplate_mw"),
         F.lit(True).alias("generator_flag"),
         F.lit("eia").alias("source"),
     )
