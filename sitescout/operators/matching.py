@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE, Grid, haversine_m
+from ..functions.geo import Grid, haversine_m
 from ..functions.similarity import similar_at_least, similarity
 from ..functions.text import match_key, strip
+from .discs import disc_totals
 
 
 def _located(lat: str = "latitude", lon: str = "longitude") -> Column:
@@ -194,84 +195,30 @@ def attach_place(entities: DataFrame, places: DataFrame, radius_m: float | None
 # Multi-site brands: same name key at another entity within a radius
 # --------------------------------------------------------------------------
 
-def _cos_max(lo: Column, hi: Column) -> Column:
-    """max cos(lat) over [lo, hi] (degrees): at the latitude closest to 0."""
-    closest = F.when((lo <= 0) & (hi >= 0), F.lit(0.0)).otherwise(F.least(F.abs(lo), F.abs(hi)))
-    return F.cos(F.radians(closest))
-
-
-def _cos_min(lo: Column, hi: Column) -> Column:
-    return F.cos(F.radians(F.greatest(F.abs(lo), F.abs(hi))))
-
+def peers_within(points: DataFrame, radius_m: float) -> DataFrame:
+    """For points (``entity_id``, ``name_key``, ``latitude``, ``longitude``): the number
+    of other points with the same key within ``radius_m``; points with none are absent."""
+    keyed = points.withColumnRenamed("name_key", "key")
+    near = disc_totals(keyed, keyed.select("key", "latitude", "longitude", F.lit(1).alias("n"), F.lit(0).alias("first")),
+                       radius_m)
+    # Every point is within its own radius.
+    return (keyed.join(near.filter("n > 1"), ["key", "latitude", "longitude"])
+            .select("entity_id", F.col("key").alias("name_key"), (F.col("n") - 1).cast("long").alias("peers")))
 
-def _hav_distance(dlat_deg: Column, dlon_deg: Column, cos_prod: Column) -> Column:
-    s1 = F.sin(F.radians(dlat_deg) / 2)
-    s2 = F.sin(F.radians(F.least(dlon_deg, F.lit(180.0))) / 2)
-    a = F.least(s1 * s1 + cos_prod * s2 * s2, F.lit(1.0))
-    return F.lit(2.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
+def bid_entity_match(points: DataFrame, bids: DataFrame, bid_sites: DataFrame, radius_m: float) -> DataFrame:
+    """Per entity with an open bid within ``radius_m``: how many there are and when the next is due.
 
-def peers_within(points: DataFrame, radius_m: float, cells_per_radius: int = 4) -> DataFrame:
-    """For points (``entity_id``, ``name_key``, ``latitude``, ``longitude``): the number
-    of other points with the same key within ``radius_m``; points with none are absent.
-
-    Points are counted per fine grid cell (``cells_per_radius`` cells per radius).
-    For each pair of occupied cells of one key, bounds on the great-circle
-    distance between any two of their points decide: cells wholly inside the
-    radius add their count, cells wholly outside add nothing, and only the
-    boundary cells compare individual points. Work grows with the number of
-    occupied cells and boundary pairs, not with the square of a key's points.
+    ``points`` has one row for each ``entity_id``, ``bids`` one for each open ``bid_id`` with its
+    ``due_date``, and ``bid_sites`` the buyer's coordinates. Bids without a point match nothing.
     """
-    h = radius_m / cells_per_radius / METRES_PER_DEGREE
-    pts = points.select("entity_id", "name_key", F.col("latitude").alias("lat"),
-                        F.col("longitude").alias("lon"))
-    ky = cells_per_radius + 1
-    pts = pts.withColumns({"cy": F.floor(F.col("lat") / h).cast("long"),
-                           "cx": F.floor(F.col("lon") / h).cast("long")})
-    cells = pts.groupBy("name_key", "cy", "cx").agg(F.count(F.lit(1)).alias("n"))
-    # Column reach of a cell: the radius in longitude cells at the largest
-    # latitude any partner row can have (capped near the poles).
-    reach_lat = F.least(F.greatest(F.abs((F.col("cy") - ky) * h), F.abs((F.col("cy") + ky + 1) * h)),
-                        F.lit(89.0))
-    kx = (F.ceil(F.lit(float(cells_per_radius)) / F.cos(F.radians(reach_lat))) + 1).cast("int")
-    a = (cells.select("name_key", F.col("cy").alias("a_cy"), F.col("cx").alias("a_cx"),
-                      F.explode(F.sequence(F.lit(-ky), F.lit(ky))).alias("dy"), kx.alias("kx"))
-         .select("name_key", "a_cy", "a_cx", "dy", F.explode(F.sequence(-F.col("kx"), F.col("kx"))).alias("dx"))
-         .select("name_key", "a_cy", "a_cx", (F.col("a_cy") + F.col("dy")).alias("cy"),
-                 (F.col("a_cx") + F.col("dx")).alias("cx")))
-    cp = a.join(cells, ["name_key", "cy", "cx"]).withColumnsRenamed({"cy": "b_cy", "cx": "b_cx"})
-    a_lo, a_hi = F.col("a_cy") * h, (F.col("a_cy") + 1) * h
-    b_lo, b_hi = F.col("b_cy") * h, (F.col("b_cy") + 1) * h
-    ax_lo, ax_hi = F.col("a_cx") * h, (F.col("a_cx") + 1) * h
-    bx_lo, bx_hi = F.col("b_cx") * h, (F.col("b_cx") + 1) * h
-    dlat_min = F.greatest(F.lit(0.0), b_lo - a_hi, a_lo - b_hi)
-    dlat_max = F.greatest(b_hi - a_lo, a_hi - b_lo)
-    dlon_min = F.greatest(F.lit(0.0), bx_lo - ax_hi, ax_lo - bx_hi)
-    dlon_max = F.greatest(bx_hi - ax_lo, ax_hi - bx_lo)
-    d_min = _hav_distance(dlat_min, dlon_min, _cos_min(a_lo, a_hi) * _cos_min(b_lo, b_hi))
-    d_max = _hav_distance(dlat_max, dlon_max, _cos_max(a_lo, a_hi) * _cos_max(b_lo, b_hi))
-    slack = 1e-9
-    cp = cp.withColumn("kind", F.when(d_max <= radius_m * (1 - slack), F.lit("inside"))
-                       .when(d_min > radius_m * (1 + slack), F.lit("outside"))
-                       .otherwise(F.lit("boundary")))
-    inside = (cp.filter(F.col("kind") == "inside").groupBy("name_key", "a_cy", "a_cx")
-              .agg(F.sum("n").alias("inside_n")))
-    boundary = cp.filter(F.col("kind") == "boundary").select("name_key", "a_cy", "a_cx", "b_cy", "b_cx")
-    pa = pts.select("entity_id", "name_key", F.col("cy").alias("a_cy"), F.col("cx").alias("a_cx"),
-                    "lat", "lon")
-    pb = pts.select(F.col("entity_id").alias("b_id"), "name_key", F.col("cy").alias("b_cy"),
-                    F.col("cx").alias("b_cx"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"))
-    edge = (boundary.join(pa, ["name_key", "a_cy", "a_cx"]).join(pb, ["name_key", "b_cy", "b_cx"])
-            .filter((F.col("entity_id") != F.col("b_id"))
-                    & (haversine_m(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
-                       <= F.lit(float(radius_m))))
-            .groupBy("entity_id").agg(F.count(F.lit(1)).alias("edge_n")))
-    base = pa.join(inside, ["name_key", "a_cy", "a_cx"], "left").join(edge, "entity_id", "left")
-    # Every point's own cell is wholly inside the radius, so it counts itself once.
-    peers = (F.coalesce(F.col("inside_n"), F.lit(0)) - F.lit(1)
-             + F.coalesce(F.col("edge_n"), F.lit(0)))
-    return (base.select("entity_id", "name_key", peers.cast("long").alias("peers"))
-            .filter(F.col("peers") > 0))
+    everywhere = F.lit("").alias("key")
+    placed = bids.join(bid_sites, "bid_id").select(
+        everywhere, "latitude", "longitude", F.lit(1).alias("n"), F.col("due_date").alias("first"))
+    near = disc_totals(points.select(everywhere, "latitude", "longitude"), placed, radius_m)
+    return points.join(near, ["latitude", "longitude"]).select(
+        F.col("entity_id").alias("facility_id"), F.lit(True).alias("bid_open"), F.col("n").cast("long").alias("bids"),
+        F.col("first").alias("next_due"))
 
 
 # --------------------------------------------------------------------------

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets as P
-from ..functions.geo import base_distance_miles
+from ..functions import classify as C
+from ..functions.geo import METRES_PER_MILE, base_distance_miles
+from ..operators import matching as M
+from ..operators import opportunities as O
+from ..operators.dedupe import entity_points as points_of
 from ..operators.scoring import score_entities as score_rows
+from ..session import checkpointed
 from . import sql_parts as SQ
+from .common import AS_OF, table
+from .opportunities import BID_MILES
 from .universe import build_universe
 
 SCORE_OUTPUT = ("score", "tier", "reason_codes", "reason_text")
@@ -53,6 +62,48 @@ SCORE_WITH_DISTANCE_SQL = (f"WITH {SQ.scored_cte(True)} SELECT tank_row, distanc
                            "reason_text FROM scored")
 
 
+#: The rules that bids and permits switch on and off, with the flag each reads.
+OPENINGS = {"BID_OPEN": "bid_open", "PERMIT_RECENT": "permit_recent"}
+
+
+def openings(points: DataFrame, addresses: DataFrame, feeds: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+    """Per facility, whether it has an open bid near it and a recent permit, by what had landed before ``as_of``."""
+    bids = O.open_bids(O.landed_before(feeds["bids"], as_of), as_of)
+    near = M.bid_entity_match(points, bids, feeds["bid_sites"], BID_MILES * METRES_PER_MILE)
+    permits = O.landed_before(feeds["permits"], as_of).withColumns({
+        "issue_date": O.feed_date(F.col("issue_date")), "class": C.permit_class(F.col("description"), P.PERMIT_CLASSES)})
+    recent = M.permit_entity_match(addresses, O.recent(permits.filter("class IS NOT NULL"), as_of))
+    return near.select("facility_id", "bid_open").join(recent.select("facility_id", "permit_recent"), "facility_id", "full")
+
+
+def score_changes(spark: SparkSession, tables_dir: str, before: dt.datetime = dt.datetime(2026, 6, 1),
+                  after: dt.datetime = AS_OF) -> DataFrame:
+    """Facilities whose lead score differs between two dates, and which bids and permits made the difference.
+
+    Entities are built once and scored as of both dates. A facility has the score of its best tank.
+    """
+    ents = checkpointed(with_base_distance(build_universe(spark, tables_dir))
+                        .withColumn("distance_miles", F.col("distance_mi")))
+    points = checkpointed(points_of(ents))
+    feeds = {name: table(spark, tables_dir, name) for name in ("bids", "bid_sites", "permits")}
+
+    def scored(as_of: dt.datetime, name: str) -> DataFrame:
+        rows = score_rows(ents.join(openings(points, ents, feeds, as_of), "facility_id", "left"))
+        flags = [F.coalesce(F.first(flag), F.lit(False)).alias(flag) for flag in OPENINGS.values()]
+        return rows.groupBy("facility_id").agg(F.struct(F.max(F.struct("score", "tier")).alias("best"), *flags).alias(name))
+
+    both = scored(before, "old").join(scored(after, "new"), "facility_id")
+
+    def only(here: str, there: str) -> Column:
+        return F.concat_ws(",", *[F.when(F.col(f"{here}.{flag}") & ~F.col(f"{there}.{flag}"), code)
+                                  for code, flag in OPENINGS.items()])
+
+    return both.filter("old.best.score <> new.best.score").select(
+        "facility_id", F.col("old.best.score").alias("score_before"), F.col("new.best.score").alias("score_after"),
+        F.col("old.best.tier").alias("tier_before"), F.col("new.best.tier").alias("tier_after"),
+        only("new", "old").alias("gained"), only("old", "new").alias("lost"))
+
+
 DEPOT_RADIUS_M = 200.0
 
 
