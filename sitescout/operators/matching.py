@@ -152,9 +152,8 @@ def merge_nearest(parts: DataFrame) -> DataFrame:
     return parts.groupBy("tank_row").agg(F.min("_n").alias("_n"))
 
 
-def choose_place(entities: DataFrame, nearest: DataFrame, fallbacks: DataFrame) -> DataFrame:
-    """Entities with the winning place's ``maps_category`` and ``maps_source_file``,
-    and each null coordinate filled from the winner.
+def winning_place(entities: DataFrame, nearest: DataFrame, fallbacks: DataFrame) -> DataFrame:
+    """Entities with the struct ``_w``, their winning place or null.
 
     The nearest candidate wins; when no remaining candidate has a distance,
     the last unlocated place of the key wins for a located entity, and the
@@ -169,7 +168,13 @@ def choose_place(entities: DataFrame, nearest: DataFrame, fallbacks: DataFrame)
            .when(F.col("_n").isNotNull(), nearest_place)
            .when(_located(), F.col("_last_unlocated"))
            .otherwise(F.col("_last_any")))
-    j = j.withColumn("_w", win)
+    return j.withColumn("_w", win)
+
+
+def choose_place(entities: DataFrame, nearest: DataFrame, fallbacks: DataFrame) -> DataFrame:
+    """Entities with the ``maps_category`` and ``maps_source_file`` of their winning place
+    (:func:`winning_place`), and each null coordinate filled from it."""
+    j = winning_place(entities, nearest, fallbacks)
     fill = {"latitude": F.col("_w.p_lat"), "longitude": F.col("_w.p_lon")}
     cols = [c for c in entities.columns if c not in ("maps_category", "maps_source_file")]
     return j.select(

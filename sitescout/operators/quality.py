@@ -6,11 +6,15 @@ so their cost is one pass over the entity table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import strip
+from ..session import checkpointed
+
 
 def pct(part: Column, total: Column) -> Column:
     """Percentage rounded to one decimal, halves to even."""
@@ -131,3 +135,21 @@ def qa_report(coverage: DataFrame, products: DataFrame, statuses: DataFrame,
                        F.lit("value").alias("metric"), F.col("value").cast("double").alias("value")),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def unread_values(table: DataFrame, name: str, readable: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """The texts of a landed table's columns that can't be read, with their rows and share of the non-empty ones.
+
+    ``readable`` says for each column whether a stripped text can be read. All
+    columns come from one scan, and values are counted before they are shuffled;
+    readable ones count as one.
+    """
+    texts = [F.struct(F.lit(c).alias("column_name"), strip(F.col(c)).alias("value"),
+                      F.coalesce(test(strip(F.col(c))), F.lit(False)).alias("read")) for c, test in readable.items()]
+    counts = checkpointed(
+        table.select(F.explode(F.array(*texts)).alias("t")).select("t.*").filter(F.col("value") != "")
+        .groupBy("column_name", F.when(~F.col("read"), F.col("value")).alias("value")).agg(F.count(F.lit(1)).alias("row_count")))
+    totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("_all"))
+    return (counts.filter(F.col("value").isNotNull()).join(F.broadcast(totals), "column_name")
+            .select(F.lit(name).alias("table_name"), "column_name", "value", "row_count",
+                    (F.col("row_count") / F.col("_all")).alias("share")))

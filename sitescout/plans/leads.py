@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from .. import presets as P
 from ..operators import leads as L
 from ..operators import signals as S
+from ..operators.dedupe import entity_points as points_of
 from ..operators.scoring import score_entities as score_rows
+from ..operators.territories import territories
+from ..session import checkpointed
 from ..operators.matching import carrier_enrichment
 from ..operators.tables import first_by
 from ..sources.registry import conform_carriers
@@ -39,6 +42,16 @@ def lead_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lead_rows(spark, tables_dir).select(*LEAD_VIEW_COLUMNS)
 
 
+def sales_territories(spark: SparkSession, tables_dir: str, count: int = 8) -> DataFrame:
+    """Located leads in ``count`` compact territories, one for each sales person to plan and drive."""
+    ents = checkpointed(build_universe(spark, tables_dir))
+    leads = score_rows(ents).filter(F.col("tier").isin(*L.LEAD_TIERS)).select("facility_id").distinct()
+    points = points_of(ents).withColumnRenamed("entity_id", "facility_id").join(leads, "facility_id")
+    return territories(points, count, P.BASE_POINT[0]).select(
+        "facility_id", "latitude", "longitude", F.col("territory").cast("int").alias("territory"), "center_latitude",
+        "center_longitude", "leads")
+
+
 def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sync ledger built from every delivery receipt (with receipt ids)."""
     return L.merge_ledger(None, table(spark, tables_dir, "sync_receipts"))

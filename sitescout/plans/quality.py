@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from ..functions.text import NUMBER
 from ..operators import quality as Q
+from ..operators.opportunities import feed_date
 from . import sql_parts as SQ
+from .common import optional_table
 from .scores import scored_entities
 from .universe import build_universe, ingest_tanks
 
@@ -43,6 +48,37 @@ def qa_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                        Q.sector_composition(scored), Q.qa_summary(scored))
 
 
+def _has_digit(text: Column) -> Column:
+    return text.rlike("[0-9]")
+
+
+def _is_number(text: Column) -> Column:
+    return text.rlike(NUMBER)
+
+
+def _is_date(text: Column) -> Column:
+    return feed_date(text).isNotNull()
+
+
+#: The landed columns that ingest reads as a number, code or date, and what it can read.
+READABLE = {
+    "tanks": {"capacity": _has_digit},
+    "business_listings": {"naics": _has_digit, "lat": _is_number, "lon": _is_number},
+    "places": {"organizationlatitude": _is_number, "organizationlongitude": _is_number},
+    "carriers": {"power_units": _is_number, "drivers": _is_number},
+    "generators": {"nameplate_mw": _is_number},
+    "permits": {"issue_date": _is_date},
+    "bids": {"due_date": _is_date},
+}
+
+
+def unread_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that ingest turns into nulls because it can't read them, by table and column, with how common they are."""
+    return reduce(DataFrame.unionByName, [
+        Q.unread_values(optional_table(spark, tables_dir, name, ", ".join(f"{c} string" for c in columns)), name, columns)
+        for name, columns in READABLE.items()])
+
+
 def preview(spark: SparkSession, tables_dir: str, rows: int = 1000) -> DataFrame:
     """The first ``rows`` built entities in source (tank row) order."""
     ents = build_universe(spark, tables_dir)
