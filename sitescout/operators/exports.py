@@ -58,7 +58,7 @@ def point_feature(lat: Column, lon: Column, properties: list[str]) -> Column:
 
 
 def write_feature_collection(features: DataFrame, path: str) -> bool:
-    """Write one GeoJSON FeatureCollection file per output partition under ``path``.
+    """Write one GeoJSON FeatureCollection file per output partition that has features under ``path``.
 
     Each partition becomes a complete collection (header, its features
     separated by commas, footer), so files are written in parallel and each
@@ -73,15 +73,15 @@ def write_feature_collection(features: DataFrame, path: str) -> bool:
         import pandas as pd
 
         first = True
-        yield pd.DataFrame({"value": ['{"type":"FeatureCollection","features":[']})
         for b in batches:
             vals = b["feature"].tolist()
             if not vals:
                 continue
-            body = ",\n".join(vals)
-            yield pd.DataFrame({"value": [body if first else "," + body]})
+            start = '{"type":"FeatureCollection","features":[' if first else ","
+            yield pd.DataFrame({"value": [start + ",\n".join(vals)]})
             first = False
-        yield pd.DataFrame({"value": ["]}"]})
+        if not first:
+            yield pd.DataFrame({"value": ["]}"]})
 
     texts.mapInPandas(wrap, "value string").write.mode("errorifexists").text(path)
     return True

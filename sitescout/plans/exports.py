@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ..operators import exports as X
 from ..operators import leads as L
 from ..operators.opportunities import first_landed
+from ..operators.signals import match_signals
+from ..session import checkpointed
 from . import sql_parts as SQ
 from .common import AS_OF, table
 from .scores import scored_entities, with_base_distance
-from .signals import match_signals
 
 GEOJSON_PROPERTIES = ("facility_id", "facility_name", "address", "city", "state", "score", "tier",
                       "reason_text")
@@ -21,8 +22,8 @@ def entity_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The BI entity extract with sector signal and true distance from base."""
     from .universe import build_universe
 
-    ents = with_base_distance(build_universe(spark, tables_dir))
-    return X.entity_fact(ents, L.sector_of_entities(match_signals(spark, tables_dir)))
+    ents = checkpointed(with_base_distance(build_universe(spark, tables_dir)))
+    return X.entity_fact(ents, L.sector_of_entities(match_signals(ents)))
 
 
 def export_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

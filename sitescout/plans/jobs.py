@@ -24,12 +24,13 @@ from ..operators.dedupe import entity_points as points_of
 from ..operators.scoring import score_entities as score_rows
 from ..operators.tables import delete_where, first_by, upsert_by_key
 from ..sources.registry import (
-    DIRECTORY_COLUMNS, PLACE_COLUMNS, TANK_COLUMNS, conform_directory, conform_generators,
-    conform_map_features, conform_places, conform_tanks, require_rows,
+    DIRECTORY_COLUMNS, PLACE_COLUMNS, TANK_COLUMNS, conform_directory, conform_map_features,
+    conform_places, conform_tanks, require_rows,
 )
 from ..store import TableStore
 from .common import AS_OF, table
-from .universe import build_entities
+from .sources import ingest_generators
+from .universe import BuildOptions, build_entities
 
 SIGNAL_SCHEMA = ("signal_id string, entity_id string, signal_type string, signal_value string, "
                  "source string, created_at timestamp_ntz")
@@ -53,30 +54,34 @@ def _upsert(store: TableStore, name: str, rows: DataFrame, keys: list[str], sche
 
 
 def run_build(spark: SparkSession, tables_dir: str, store: TableStore, reports_dir: str,
-              as_of: dt.datetime = AS_OF) -> DataFrame:
+              as_of: dt.datetime = AS_OF, options: BuildOptions = BuildOptions()) -> DataFrame:
     """Build the entity table and its points and signals, then write the QA report and preview.
 
     Geocoding reads the stored cache first and looks up only the misses in the
     geocoder answers; new answers are upserted into the cache.
     """
-    tanks = conform_tanks(require_rows(table(spark, tables_dir, "tanks"), "tank registry"))
+    def unless_skipped(name: str, rows: DataFrame) -> DataFrame:
+        return rows.limit(0) if name in options.skip else rows
+
+    tanks = conform_tanks(require_rows(table(spark, tables_dir, "tanks"), "tank registry"), counties=options.counties)
     raw_tanks = store.write("raw_tanks", tanks)
     listings = conform_directory(require_rows(table(spark, tables_dir, "business_listings"),
                                               "business directory"))
-    raw_directory = store.write("raw_directory", listings.select(*DIRECTORY_COLUMNS))
-    raw_places = store.write("raw_places", conform_places(table(spark, tables_dir, "places"))
-                             .select(*PLACE_COLUMNS))
+    raw_directory = store.write("raw_directory", unless_skipped("listings", listings.select(*DIRECTORY_COLUMNS)))
+    raw_places = store.write("raw_places", unless_skipped(
+        "places", conform_places(table(spark, tables_dir, "places")).select(*PLACE_COLUMNS)))
 
     cache = store.read("geocode_cache")
     rows, answers = G.geocode(G.with_geocode_address(raw_tanks), table(spark, tables_dir, "address_points"),
                               cache)
     store.write("geocode_cache", G.update_cache(cache, answers, as_of))
-    located = rows.select(*TANK_COLUMNS, "latitude", "longitude")
-    entities = store.write("entities", build_entities(located, raw_directory, raw_places))
+    located = G.geocode_budget(rows, options.geocode_budget).select(*TANK_COLUMNS, "latitude", "longitude")
+    entities = store.write("entities", build_entities(located, raw_directory, raw_places, options.place_first,
+                                                      options.normalize, options.dedupe))
 
     _upsert(store, "entity_points", points_of(entities), ["entity_id"], POINT_SCHEMA)
-    gens = conform_generators(table(spark, tables_dir, "generators"), header_case="upper")
-    feats = conform_map_features(table(spark, tables_dir, "map_elements"))
+    gens = unless_skipped("generators", ingest_generators(spark, tables_dir))
+    feats = unless_skipped("map_features", conform_map_features(table(spark, tables_dir, "map_elements")))
     new_signals = (S.tank_signals(raw_tanks.select(*TANK_COLUMNS))
                    .unionByName(S.match_signals(entities))
                    .unionByName(S.presence_signals(gens, feats)))
@@ -191,13 +196,14 @@ def replace_unless_empty(store: TableStore, name: str, rows: DataFrame) -> DataF
 
 def run_ingest_sources(spark: SparkSession, tables_dir: str, store: TableStore,
                        snapshots_dir: str, as_of: dt.datetime = AS_OF) -> dict[str, int]:
-    """Conform the carrier, generator and map sources, snapshot them and replace their stored tables.
+    """Conform the carrier, generator, map and place sources, snapshot them and replace their stored tables.
 
-    Carriers always replace their table; generators and map features keep the
+    Carriers always replace their table; the others keep the
     previous table when the new result is empty. Snapshots are Parquet, and
     JSON for map features. Returns the row count of each stored table.
     """
-    from .sources import ingest_carriers, ingest_generators, ingest_map_features
+    from .sources import ingest_carriers, ingest_map_features
+    from .universe import ingest_places
 
     tag = stamp(as_of)
     carriers = ingest_carriers(spark, tables_dir)
@@ -208,6 +214,9 @@ def run_ingest_sources(spark: SparkSession, tables_dir: str, store: TableStore,
     stored["raw_generators"] = replace_unless_empty(store, "raw_generators", gens)
     feats = ingest_map_features(spark, tables_dir)
     feats.write.mode("errorifexists").json(f"{snapshots_dir}/map_features_{tag}")
+    places = ingest_places(spark, tables_dir)
+    places.write.mode("errorifexists").parquet(f"{snapshots_dir}/places_{tag}")
+    stored["raw_places"] = replace_unless_empty(store, "raw_places", places)
     stored["raw_map_features"] = replace_unless_empty(store, "raw_map_features", feats)
     return {k: (0 if v is None else v.count()) for k, v in stored.items()}
 

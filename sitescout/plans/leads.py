@@ -13,7 +13,7 @@ from ..operators.scoring import score_entities as score_rows
 from ..operators.territories import territories
 from ..session import checkpointed
 from ..operators.matching import carrier_enrichment
-from ..operators.tables import first_by
+from ..operators.tables import first_by, ordinal
 from ..sources.registry import conform_carriers
 from . import sql_parts as SQ
 from .common import table
@@ -84,8 +84,8 @@ def leads_by_id(spark: SparkSession, tables_dir: str, ids: DataFrame | None = No
     """Scored entities for an explicit id list, any tier, no limit, ranked by score."""
     ids = first_facility_ids(spark, tables_dir) if ids is None else ids
     rows = scored_entities(spark, tables_dir).join(ids.select("facility_id"), "facility_id", "left_semi")
-    ranked = L.rank_within(rows, [F.desc("score"), F.asc("tank_row")])
-    return ranked.select("tank_row", "facility_id", "score", "tier", "rank")
+    ranked = ordinal(rows.select("tank_row", "facility_id", "score", "tier"), [F.desc("score"), F.asc("tank_row")], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def review_queue(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:

@@ -118,13 +118,15 @@ def enriched_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     * ``permit_recent``: a recent tank or generator permit at the facility;
     * ``multi_site``: the facility's brand is at another entity within 25 miles;
     * ``distance_miles``: true miles from the base point.
+
+    The entities are built once.
     """
     from ..operators.matching import address_key, radius_pairs
     from .opportunities import carrier_enrichment, multi_site_brands, permit_entity_match
     from .sources import ingest_generators, ingest_map_features
 
-    ents = with_base_distance(build_universe(spark, tables_dir))
-    fleets = carrier_enrichment(spark, tables_dir).select("tank_row", "fleet_size")
+    ents = checkpointed(with_base_distance(build_universe(spark, tables_dir)))
+    fleets = carrier_enrichment(spark, tables_dir, ents).select("tank_row", "fleet_size")
     gens = (ingest_generators(spark, tables_dir)
             .select(address_key(F.col("address")).alias("_ak"), address_key(F.col("city")).alias("_ck"))
             .filter(F.col("_ak").isNotNull() & F.col("_ck").isNotNull()).distinct()
@@ -135,8 +137,8 @@ def enriched_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tank_row", F.col("latitude").alias("e_lat"), F.col("longitude").alias("e_lon"))
     depots = (radius_pairs(located, feats, DEPOT_RADIUS_M, ("e_lat", "e_lon"), ("f_lat", "f_lon"))
               .select("tank_row").distinct().withColumn("depot_flag", F.lit(True)))
-    permits = permit_entity_match(spark, tables_dir).select("facility_id", "permit_recent")
-    multi = multi_site_brands(spark, tables_dir).select(
+    permits = permit_entity_match(spark, tables_dir, tanks=ents).select("facility_id", "permit_recent")
+    multi = multi_site_brands(spark, tables_dir, points=points_of(ents)).select(
         F.col("entity_id").alias("facility_id"), F.lit(True).alias("multi_site"))
     out = (ents.withColumns({"_ak": address_key(F.col("address")), "_ck": address_key(F.col("city"))})
            .join(fleets, "tank_row", "left")

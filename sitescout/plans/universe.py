@@ -7,12 +7,16 @@ the nearest same-name scraped place (which fills missing coordinates).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import presets as P
 from ..operators import dedupe as D
 from ..operators import geocode as G
 from ..operators import matching as M
+from ..session import checkpointed
 from ..sources.registry import (
     DIRECTORY_COLUMNS, PLACE_COLUMNS, TANK_COLUMNS, conform_directory, conform_places,
     conform_tanks,
@@ -26,6 +30,29 @@ ENTITY_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    """What a build covers and in which order it works.
+
+    ``counties`` is the service area. ``geocode_budget`` ends geocoding after so
+    many provider answers. ``skip`` names sources to leave out: listings, places,
+    generators, map_features. ``place_first`` lets coordinates found in places take part in sector
+    matching; ``normalize`` adds address keys; ``dedupe`` keeps the most complete row of each name cluster.
+    """
+
+    counties: tuple[str, ...] = P.SERVICE_COUNTIES
+    geocode_budget: int | None = None
+    skip: frozenset[str] = frozenset()
+    place_first: bool = False
+    normalize: bool = False
+    dedupe: bool = False
+
+
+#: A build for a wider area in which every site counts once.
+WIDER_AREA = BuildOptions(counties=(*P.SERVICE_COUNTIES, "Lehigh", "Berks", "Camden", "New Castle"),
+                          skip=frozenset({"generators", "map_features"}), place_first=True, normalize=True, dedupe=True)
+
+
 def tank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed tank rows of the service area, with the stripped second address line."""
     return conform_tanks(table(spark, tables_dir, "tanks"))
@@ -112,15 +139,29 @@ def build_entities(tanks: DataFrame, listings: DataFrame, places: DataFrame,
         "sector_primary", "sector_confidence", "naics_code", "maps_category", "maps_source_file",
         F.lit("pa_tanks").alias("source"))
     if dedupe:
-        blocked = D.geohash_block(out)
-        kept = D.dedupe_entities(blocked, D.name_clusters(blocked),
-                                 [*TANK_COLUMNS, "latitude", "longitude"])
+        blocked = checkpointed(D.geohash_block(out))
+        facts = ["sector_primary", "sector_confidence", "naics_code", "maps_category", "maps_source_file"]
+        kept = D.dedupe_entities(blocked, D.name_clusters(blocked), [*TANK_COLUMNS, "latitude", "longitude", *facts])
         out = kept.select(*out.columns)
     if normalize:
         out = D.normalize_entities(out)
     return out
 
 
+def build_with_options(spark: SparkSession, tables_dir: str, options: BuildOptions = WIDER_AREA) -> DataFrame:
+    """Entities of a build with its own service area, sources, match order and deduplication."""
+    tanks = G.with_geocode_address(conform_tanks(table(spark, tables_dir, "tanks"), counties=options.counties))
+    located, _ = G.geocode(tanks, table(spark, tables_dir, "address_points"))
+    located = G.geocode_budget(located, options.geocode_budget)
+    listings, places = ingest_directory(spark, tables_dir), ingest_places(spark, tables_dir)
+    built = build_entities(
+        located.select(*TANK_COLUMNS, "latitude", "longitude"), listings.limit(0) if "listings" in options.skip else listings,
+        places.limit(0) if "places" in options.skip else places, options.place_first, options.normalize, options.dedupe)
+    keys = ("normalized_address", "street_key") if options.normalize else ()
+    return built.select("tank_row", "facility_id", "county", "latitude", "longitude", "sector_primary", "sector_confidence",
+                        "naics_code", "maps_category", "maps_source_file", *keys)
+
+
 def build_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched tank entity table: one row per kept tank row."""
     return build_entities(located_entities(spark, tables_dir),

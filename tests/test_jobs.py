@@ -138,3 +138,38 @@ def test_build_options(spark, small):
     clusters = {r["tank_row"]: r["cluster_id"] for r in D.name_clusters(blocked).collect()}
     survivors = [clusters[t] for t in kept if t in clusters]
     assert len(survivors) == len(set(survivors)) == len(set(clusters.values()))
+
+
+def test_build_for_a_wider_area(spark, small):
+    from dataclasses import replace
+
+    from sitescout.operators import dedupe as D
+    from sitescout.plans import universe
+
+    options = universe.WIDER_AREA
+    got = universe.build_with_options(spark, small)
+    every = universe.build_with_options(spark, small, replace(options, dedupe=False))
+    blocked = D.geohash_block(every.join(universe.conform_tanks(table(spark, small, "tanks"), options.counties).drop(
+        "facility_id", "county"), "tank_row")).cache()
+    cluster = {r["tank_row"]: r["cluster_id"] for r in D.name_clusters(blocked).collect()}
+    ignored = ("tank_row", "geohash", "address_2", "site_id", "normalized_address", "street_key")
+    best = {}
+    for row in blocked.collect():
+        filled = sum(bool(row[c]) for c in blocked.columns if c not in ignored)
+        group = cluster.get(row["tank_row"], ("alone", row["tank_row"]))
+        best[group] = min(best.get(group, (0, 1 << 60)), (-filled, row["tank_row"]))
+    assert sorted(r["tank_row"] for r in got.collect()) == sorted(row for _, row in best.values())
+    counties = {r[0] for r in got.select("county").distinct().collect()}
+    assert counties - {None, ""} <= set(options.counties) and counties & {"Lehigh", "Berks", "Camden", "New Castle"}
+    few = universe.build_with_options(spark, small, universe.BuildOptions(geocode_budget=3, skip=frozenset({"places", "listings"})))
+    assert few.agg(F.max("sector_primary"), F.max("maps_source_file")).first() == (None, None)
+    assert few.select("latitude", "longitude").dropna().distinct().count() <= 3
+
+
+def test_geojson_has_no_empty_collections(spark, tmp_path):
+    from sitescout.operators.exports import write_feature_collection
+
+    features = spark.range(0, 8, 1, 8).filter("id IN (2, 5)").select(F.concat(F.lit('{"id":'), "id", F.lit("}")).alias("feature"))
+    assert write_feature_collection(features, str(tmp_path / "out"))
+    texts = [p.read_text() for p in (tmp_path / "out").glob("part-*")]
+    assert sorted(json.loads(t)["features"][0]["id"] for t in texts if t) == [2, 5]
