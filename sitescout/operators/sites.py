@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.classify import capacity_bucket
 from ..functions.text import match_key
 from ..session import checkpointed
 from .components import components
@@ -56,3 +57,27 @@ def site_register(records: DataFrame, threshold: float = 88.0) -> DataFrame:
     sites = placed.groupBy("_site").agg(F.min(label).alias("site_id"), F.count(F.lit(1)).alias("records"),
                                         F.size(F.collect_set("source")).alias("sources"))
     return placed.join(sites, "_site").select("source", "record_id", "site_id", "records", "sources")
+
+
+def site_evidence(records: DataFrame, register: DataFrame) -> DataFrame:
+    """One row per site with all that its records say, in the columns that scoring reads.
+
+    Besides the columns of :func:`site_register`, ``records`` has what only some sources
+    know, null in the others: ``is_diesel_like``, ``is_active_like`` and ``capacity_gal`` of tanks,
+    ``power_units`` of carriers, ``sector`` of listings (a struct of ``sector_confidence``,
+    ``listing_id`` and ``sector_primary``) and ``generator_flag``. The most telling value counts:
+    any flag, the largest number, the sector of highest confidence, then of the lowest listing.
+    Name, address and city are those of the record that the site goes by.
+    """
+    named = F.concat_ws(":", "source", "record_id") == F.col("site_id")
+    sector = F.max_by("sector.sector_primary", F.when(F.col("sector").isNotNull(), F.struct(
+        F.col("sector.sector_confidence"), -F.col("sector.listing_id"))))
+    capacity = F.max("capacity_gal")
+    sites = records.join(register.select("source", "record_id", "site_id"), ["source", "record_id"]).groupBy("site_id").agg(
+        F.max(F.when(named, F.struct("name", "address", "city"))).alias("_named"),
+        F.count_if(F.col("source") == "pa_tanks").alias("tanks"), capacity.alias("capacity_gal"),
+        sector.alias("sector_primary"), F.max("power_units").alias("power_units"),
+        *[F.max(flag).alias(flag) for flag in ("is_diesel_like", "is_active_like", "generator_flag")])
+    bucket = F.when(F.col("capacity_gal").isNotNull(), capacity_bucket(F.col("capacity_gal")))
+    return sites.select("site_id", "_named.*", *[c for c in sites.columns if c not in ("site_id", "_named")],
+                        bucket.alias("capacity_bucket"))

@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sitescout import presets as P
 from sitescout.functions.text import STREET_TOKENS
 from sitescout.operators.components import components
 from sitescout.operators.sites import site_register
@@ -90,6 +91,35 @@ def test_register_of_the_landed_tables(spark, data_root, folder):
     assert max(r[4] for r in got) > 1
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sites_are_scored_from_all_their_records(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    site = {(r["source"], r["record_id"]): r["site_id"] for r in sources.site_register(spark, path).collect()}
+    groups = defaultdict(list)
+    for r in sources.site_records(spark, path).collect():
+        groups[site[r["source"], r["record_id"]]].append(r)
+    sector_rules = {rule.value: (rule.points, rule.code) for rule in P.SCORING_RULES if rule.group == "sector"}
+    expected = {}
+    for site_id, found in groups.items():
+        gallons = max((r["capacity_gal"] for r in found if r["capacity_gal"] is not None), default=0)
+        fleet = max((r["power_units"] for r in found if r["power_units"] is not None), default=0)
+        listings = sorted((-r["sector"]["sector_confidence"], r["sector"]["listing_id"], r["sector"]["sector_primary"])
+                          for r in found if r["sector"])
+        fired = [(40, "D_TANK")] if any(r["is_diesel_like"] for r in found) else []
+        fired += [(points, code) for least, points, code in ((20000, 25, "CAP_20K"), (10000, 20, "CAP_10K"),
+                                                             (5000, 15, "CAP_5K"), (1000, 8, "CAP_1K")) if gallons >= least][:1]
+        fired += [(15, "ACTIVE")] if any(r["is_active_like"] for r in found) else []
+        fired += [(points, code) for least, points, code in ((50, 20, "FMCSA_50"), (10, 10, "FMCSA_10")) if fleet >= least][:1]
+        fired += [sector_rules[listings[0][2]]] if listings and listings[0][2] in sector_rules else []
+        fired += [(15, "EIA_GEN")] if any(r["source"] == "eia" for r in found) else []
+        named = next(r for r in found if f"{r['source']}:{r['record_id']}" == site_id)
+        expected[site_id] = (named["name"], named["address"], named["city"], sum(r["source"] == "pa_tanks" for r in found),
+                             min(100, sum(p for p, _ in fired)), ",".join(code for _, code in fired))
+    got = {r["site_id"]: (r["name"], r["address"], r["city"], r["tanks"], r["score"], r["reason_codes"])
+           for r in sources.site_leads(spark, path).collect()}
+    assert got == expected and any(not r[3] and r[4] for r in got.values())
+
+
 def test_components_of_long_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(300)] + [(1000, k) for k in range(1001, 1400)] + [(5000, 5000), (7, 7)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
