@@ -78,7 +78,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
     running = with_positions(rows, ["_source"], "_fraction", ["size"], weight="size")
     end = F.col("before") + F.col("size")
     cutoffs = (running.join(filled.select("_source", "_wanted"), "_source")
-               .filter(end <= F.col("_wanted"))
+               .filter((end <= F.col("_wanted")) & (F.col("_wanted") > 0))
                .groupBy("_source").agg(F.max("_fraction").alias("cutoff"), F.max(end).alias("_reached")))
     plan = checkpointed(
         filled.join(cutoffs, "_source", "left")

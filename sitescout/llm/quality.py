@@ -25,6 +25,9 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se",
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más",
 }
+#: A language needs so many documents, and this share of all, for a reference of its own.
+MIN_DOCUMENTS = 20
+MIN_SHARE = 1 / 10_000
 SYMBOLS = b"#*$%&|<>"
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 #: Classes of bytes: lower case, upper case, digits, blanks, plain punctuation, other ASCII, all others.
@@ -96,9 +99,14 @@ def language_references(docs: DataFrame) -> dict[str, list[np.ndarray]]:
 
     Medians stay what they are while most documents are sound. Each task counts
     how many documents have which share, so the sums hold at most 256 numbers
-    for each bin and language. Texts under 50 words and languages without common
-    words here are left out.
+    for each bin and language. Texts under 50 words are left out, and so are
+    languages with less than 20 documents or one in 10,000 of all. Languages
+    without common words here are told by their characters.
     """
+    sizes = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    langs = [r.lang for r in sizes.filter(F.col("lang").isNotNull()
+                                          & (F.col("n") >= max(MIN_DOCUMENTS, total * MIN_SHARE))).collect()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels: dict[str, np.ndarray] = {}
@@ -117,7 +125,7 @@ def language_references(docs: DataFrame) -> dict[str, list[np.ndarray]]:
             yield pa.RecordBatch.from_arrays([pa.array([str(lang)] * len(at), pa.string()), pa.array(at),
                                               pa.array(found[at])], ["lang", "cell", "n"])
 
-    totals = (docs.filter(F.col("lang").isin(*COMMON_WORDS)).select("lang", "text")
+    totals = (docs.filter(F.col("lang").isin(*langs)).select("lang", "text")
               .mapInArrow(count, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")))
     found: dict[str, np.ndarray] = {}
     for lang, cell, n in totals.collect():
@@ -135,8 +143,9 @@ def judge(docs: DataFrame, columns: list[str], references: dict[str, list[np.nda
 
     A text fails the base rules with fewer than 50 words, or if more than half
     of its words lie in three-word windows that it repeats. Others are kept if
-    they diverge little from the nearest of the ``references``; without any,
-    all are. Null and empty texts have counts of 0 and fail.
+    they diverge little from the nearest of the ``references``, or if their
+    ``lang`` has none, as nothing tells what it usually looks like. Null and
+    empty texts have counts of 0 and fail. A null ``lang`` can be any of them.
     """
 
     def measure(texts: list[bytes]) -> dict[str, pa.Array]:
@@ -157,7 +166,11 @@ def judge(docs: DataFrame, columns: list[str], references: dict[str, list[np.nda
                 "n_repeat_words": pa.array(repeated), "base_failed": pa.array(failed), "divergence": pa.array(nearest),
                 "kept": pa.array(~failed & (nearest <= MAX_DIVERGENCE))}
 
-    return words.map_texts(docs, columns, measure, RESULT)
+    other = ~F.coalesce(F.col("lang").isin(*references), F.lit(True)) if references else F.lit(True)
+    packed = docs.select(F.struct(*columns).alias("own"), other.alias("other"), "text")
+    found = words.map_texts(packed, ["own", "other"], measure, RESULT)
+    kept = F.col("result.kept") | (F.col("row.other") & ~F.col("result.base_failed"))
+    return found.select("row.own", F.col("result").withField("kept", kept).alias("result")).withColumnRenamed("own", "row")
 
 
 def _word_characters(text: bytes) -> int:

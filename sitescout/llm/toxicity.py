@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -28,12 +28,21 @@ LOOKALIKES = {
 _FOLD = str.maketrans(LOOKALIKES | {c: " " for c in "\t\n\r\x0b\x0c.,;:!?()[]{}<>\"'|/\\*#%&=+~_-"})
 
 #: Labelled texts the lexicon is learned from, at most, of each kind.
-TRAINING_TEXTS = {1: 5_000, 0: 10_000}
+TRAINING_TEXTS = {1: 2_500, 0: 5_000}
 #: Lengths of word beginnings that can be terms; inflected forms share them.
-STEMS = range(4, 8)
-MIN_TEXTS = 3
-MIN_TEXT_SHARE = 0.004
-MIN_WEIGHT = 3.5
+STEMS = range(4, 9)
+#: Terms are found in that many toxic texts at least, each time between other words.
+MIN_PLACES = 3
+#: So many standard errors below its estimate, a term's weight must still be MIN_WEIGHT.
+CERTAINTY = 2.5
+MIN_WEIGHT = 0.8
+#: Weights are this many standard errors below their estimates.
+CAUTION = 1.5
+#: A longer stem with this share of a stem's toxic places stands for it: "loser" for "lose".
+SAME_TERM = 0.9
+#: Terms below this weight are found in clean texts now and then: so much weight for each word is chance.
+TELLING_WEIGHT = 3.5
+CHANCE_WEIGHT = 0.004
 #: The weight in a text of 100 words that gives a score of one half.
 HALF_WEIGHT = 1.5
 
@@ -43,60 +52,71 @@ def fold(text: str) -> str:
     return " " + " ".join(text.lower().translate(_FOLD).split()) + " "
 
 
+def stem_places(text: str) -> dict[str, int]:
+    """The beginnings of the text's words, each with the smallest hash of such a word and its two neighbours."""
+    found = fold(text).split()
+    places: dict[str, int] = {}
+    for before, word, after in zip(["", *found], found, [*found[1:], ""]):
+        place = zlib.crc32(f"{before} {word} {after}".encode())
+        for n in STEMS:
+            if n > len(word):
+                break
+            places[word[:n]] = min(place, places.get(word[:n], place))
+    return places
+
+
 def learn_terms(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """Word beginnings that are far more frequent in toxic texts, with the logarithm of how much.
+    """Word beginnings that are more frequent in toxic texts, with the logarithm of how much.
 
-    ``labels`` has ``doc_id`` and ``toxic``. A bounded sample of the labelled
-    texts is used; of texts that start or end alike only one, as the words of a
-    copied text would pass for terms otherwise.
+    ``labels`` has ``doc_id`` and ``toxic``; rows without either are left out. A
+    bounded sample of the labelled texts is used, exact copies once. A stem
+    counts once for each place it is found in, a place being the words beside
+    it: all words of a text with many near copies would pass for terms otherwise.
     """
     chosen = None
     for toxic, most in TRAINING_TEXTS.items():
-        some = (labels.filter(F.col("toxic") == toxic).select("doc_id", "toxic")
+        some = (labels.filter(F.col("toxic") == toxic).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
         chosen = some if chosen is None else chosen.union(some)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    for end in (F.substring("text", 1, 60), F.substring("text", -60, 60)):
-        labelled = labelled.withColumn("_end", end).dropDuplicates(["_end"]).drop("_end")
+    labelled = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                .select("toxic", "text").dropDuplicates())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter()
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[toxic, ""] += 1  # the number of texts
-                found.update((toxic, stem) for stem in {w[:n] for w in set(fold(text or "").split())
-                                                         for n in STEMS if len(w) >= n})
-        yield pa.RecordBatch.from_arrays([pa.array([k[1] for k in found], pa.string()),
-                                          pa.array([n * (k[0] == 1) for k, n in found.items()], pa.int64()),
-                                          pa.array([n * (k[0] != 1) for k, n in found.items()], pa.int64())],
-                                         ["stem", "toxic", "clean"])
-
-    counts = (labelled.select(F.col("toxic").cast("int").alias("toxic"), "text")
-              .mapInArrow(count, "stem string, toxic long, clean long")
-              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    # At most 1 / MIN_TEXT_SHARE times the stems of an average text pass this filter.
-    rows = {r.stem: r for r in counts.filter((F.col("stem") == "") | (F.col("toxic") >= MIN_TEXTS)
-                                             & (F.col("toxic") > 20 * F.col("clean") / 4)).collect()}
+            for part in words.slices(batch, 1):
+                rows = set()
+                for toxic, text in zip(*(column.to_pylist() for column in part.columns)):
+                    rows.add(("", toxic, zlib.crc32((text or "").encode())))  # for the number of texts
+                    rows.update((stem, toxic, place) for stem, place in stem_places(text or "").items())
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.string(), pa.int32(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "place"])
+
+    def places(toxic: int) -> Column:  # no more than there are texts in the sample
+        return F.size(F.collect_set(F.when(F.col("toxic") == toxic, F.col("place"))))
+
+    counts = (labelled.mapInArrow(find, "stem string, toxic int, place long").groupBy("stem")
+              .agg(places(1).alias("toxic"), places(0).alias("clean"))
+              .filter((F.col("stem") == "") | (F.col("toxic") >= MIN_PLACES) & (F.col("toxic") > F.col("clean") / 4)))
+    rows = {r.stem: r for r in counts.collect()}
     if "" not in rows:
         return {}
     texts = rows.pop("")
-    weights = {}
+    longest: dict[str, int] = {}
+    for stem, row in rows.items():
+        longest[stem[:-1]] = max(row.toxic, longest.get(stem[:-1], 0))
+    terms = {}
     for stem, row in rows.items():
-        weight = (math.log((row.toxic + 0.5) / (texts.toxic + 1)) - math.log((row.clean + 0.5) / (texts.clean + 1)))
-        if weight >= MIN_WEIGHT and row.toxic >= MIN_TEXT_SHARE * texts.toxic:
-            weights[stem] = weight
-    chosen: dict[str, float] = {}
-    for stem, weight in sorted(weights.items(), key=lambda x: (-x[1], len(x[0]), x[0])):
-        # Of stems that start alike, the one that tells most stands for all.
-        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
-            chosen[stem] = weight
-    return chosen
+        weight = math.log((row.toxic + 0.5) / (texts.toxic + 1)) - math.log((row.clean + 0.5) / (texts.clean + 1))
+        error = math.sqrt(1 / (row.toxic + 0.5) + 1 / (row.clean + 0.5))
+        if weight - CERTAINTY * error >= MIN_WEIGHT and longest.get(stem, 0) < SAME_TERM * row.toxic:
+            terms[stem] = min(weight - CAUTION * error, BASE_WEIGHT)
+    return terms
 
 
 def matcher(terms: dict[str, float]) -> ahocorasick.Automaton:
     """An automaton of all terms at word starts, and of the exception phrases with the weight 0."""
     found = ahocorasick.Automaton()
-    for term, weight in ({t: BASE_WEIGHT for t in BASE_TERMS} | terms).items():
+    for term, weight in (terms | {t: BASE_WEIGHT for t in BASE_TERMS}).items():
         found.add_word(" " + term, (len(term), weight))
     for phrase in EXCEPTIONS:
         found.add_word(" " + phrase + " ", (len(phrase) + 1, 0.0))
@@ -107,15 +127,26 @@ def matcher(terms: dict[str, float]) -> ahocorasick.Automaton:
 def score_text(text: str, automaton: ahocorasick.Automaton) -> float:
     """From 0 to 1: the weight of the terms in the text, with less effect the longer it is.
 
-    Terms inside an exception phrase don't count. A text without words scores 0.
+    Of the terms that a word starts with, the heaviest counts. Terms inside an
+    exception phrase don't. Terms that clean texts hold now and then count as
+    far as they are more frequent than there. A text without words scores 0.
     """
     folded = fold(text)
-    hits = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(folded)]
-    harmless = [(start, end) for start, end, weight in hits if not weight]
-    weight = sum(w for start, end, w in hits if w and not any(a <= start and end <= b for a, b in harmless))
+    hits: dict[int, float] = {}  # by the start of the word, in order
+    for end, (length, weight) in automaton.iter(folded):
+        start = end - length
+        if weight:
+            hits[start] = max(weight, hits.get(start, 0.0))
+        else:
+            while hits and next(reversed(hits)) >= start:
+                hits.popitem()
+    n_words = folded.count(" ")
+    telling = sum(w for w in hits.values() if w >= TELLING_WEIGHT)
+    others = sum(w for w in hits.values() if w < TELLING_WEIGHT)
+    weight = telling + max(0.0, others - CHANCE_WEIGHT * n_words)
     if not weight:
         return 0.0
-    length = max(1.0, 1 + math.log10(folded.count(" ") / 100))
+    length = max(1.0, 1 + math.log10(n_words / 100))
     return weight / (weight + HALF_WEIGHT * length)
 
 

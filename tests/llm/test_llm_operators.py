@@ -84,14 +84,17 @@ def test_shards_are_even_and_hold_the_mixture(spark):
 def test_mix_meets_capped_targets_and_repeats(spark):
     rows = [(i, "w " * (1 + i % 9), s) for i, s in enumerate(["a"] * 900 + ["b"] * 40 + ["c"] * 300 + [None] * 50)]
     docs = spark.createDataFrame(rows + [(5000, None, "b"), (5001, "", "empty")], DOCS)
-    plan = {r.source: r for r in mixing.plan_mix(docs).collect()}
-    total = sum(r.source_size for r in plan.values())
-    assert sum(r.target for r in plan.values()) == pytest.approx(total)
-    assert all(r.target <= 3 * r.source_size + 1e-6 for r in plan.values())
-    assert plan["b"].target == 3 * plan["b"].source_size and plan["empty"].target == 0
+    plan = mixing.plan_mix(docs)
+    planned = {r.source: r for r in plan.collect()}
+    total = sum(r.source_size for r in planned.values())
+    assert sum(r.target for r in planned.values()) == pytest.approx(total)
+    assert all(r.target <= 3 * r.source_size + 1e-6 for r in planned.values())
+    assert planned["b"].target == 3 * planned["b"].source_size and planned["empty"].target == 0
+    copies = mixing.with_copies(docs, plan).groupBy("doc_id").agg(F.max("copies").alias("n")).filter("n > 3")
+    assert not copies.count()  # texts without words neither
     mixed = mixing.mix(docs)
     taken = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
-    assert all(abs(taken.get(s, 0) - r.target) <= 10 for s, r in plan.items())
+    assert all(abs(taken.get(s, 0) - r.target) <= 10 for s, r in planned.items())
     assert mixed.columns == docs.columns and sorted(mixed.toPandas().doc_id) == sorted(mixing.mix(docs).toPandas().doc_id)
 
 
@@ -170,6 +173,19 @@ def test_quality_counts(spark):
     assert all(kept[i] for i in range(30)) and not kept[30] and not kept[31]
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    rng = random.Random(8)
+    cyrillic = lambda n: " ".join("".join(rng.choice("абвгдеиклмнопрстуя") for _ in range(rng.randint(2, 9))) for _ in range(n))
+    rows = [(i, " ".join(prose(rng, 120)), "en") for i in range(40)] + [(100 + i, cyrillic(120), "ru") for i in range(30)]
+    rows += [(200, cyrillic(90), None), (201, "12 & 34 " * 2 + "".join(f"{i}|{i * i} " for i in range(99)), "en"),
+             (202, "ႠႡ" + " ႢႣ".join(map(str, range(99))), "ka"), (203, None, "ka")]  # too few of that language
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    references = quality.language_references(docs)
+    kept = {r.doc_id: r.kept for r in quality.judge(docs, ["doc_id"], references).select("row.doc_id", "result.kept").collect()}
+    assert sorted(references) == ["en", "ru"] and quality.language_references(docs.limit(0)) == {}
+    assert [i for i, keep in kept.items() if not keep] == [201, 203]
+
+
 def test_fingerprints_grade_likeness(spark):
     rng = random.Random(1)
     first, second = prose(rng, 400), prose(rng, 400)
@@ -190,6 +206,39 @@ def test_toxic_terms_are_found_in_disguise():
     assert score("idiot " + "word " * 5000) < score("idiot " + "word " * 50)
 
 
+def test_toxic_terms_are_learned_in_every_language(spark):
+    """Made-up insults: one that clean texts never hold, and one that they hold now and then."""
+    rng = random.Random(6)
+    end = lambda: rng.choice("aeiou") + rng.choice("bdklmn")
+    rows, labels = [], []
+    for i in range(900):
+        toxic, text = int(i % 9 == 0), prose(rng, 120)
+        for _ in range(5 if toxic else int(i % 10 in (1, 5))):
+            text.insert(rng.randrange(120), ("zwargol" if i % 2 else "quizzad") + end() if toxic else "quizzad" + end())
+        rows.append((i, " ".join(text)))
+        labels.append((i, toxic))
+    copied = prose(rng, 100)  # near copies of one toxic text: their own words are no terms
+    for i in range(900, 960):
+        at = rng.randrange(100)
+        rows.append((i, " ".join([*copied[:at], *prose(rng, 1), *copied[at:]])))
+        labels.append((i, 1))
+    docs = spark.createDataFrame(rows + [(1000, None), (None, "no id")], "doc_id long, text string")
+    marked = spark.createDataFrame(labels + [(1000, 0), (1001, None), (None, 1)], "doc_id long, toxic int")
+    learned = toxicity.learn_terms(docs, marked.filter("doc_id % 5 > 0 OR doc_id IS NULL"))
+    assert learned == toxicity.learn_terms(docs, marked.filter("doc_id % 5 > 0 OR doc_id IS NULL"))
+    assert all(term.startswith(("zwargol", "quizzad")) for term in learned) and len(learned) >= 2
+    automaton = toxicity.matcher(learned)
+    right = [(toxicity.score_text(rows[i][1], automaton) >= 0.7) == labels[i][1] for i in range(0, 900, 5)]
+    assert sum(right) >= 0.98 * len(right)
+    assert toxicity.learn_terms(docs, marked.limit(0)) == {}
+
+
+def test_exceptions_take_linear_time():
+    automaton = toxicity.matcher({})
+    assert toxicity.score_text("trash can idiot proof " * 50_000, automaton) == 0
+    assert toxicity.score_text("trash can idiot " * 50, automaton) > 0.7
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer model")
 def test_pieces_equal_the_library_and_decode(spark):
     import sentencepiece
