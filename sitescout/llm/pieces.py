@@ -252,7 +252,7 @@ class PieceEncoder:
 
 @functools.lru_cache(1)
 def _encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
-    """The encoder of this Python process; the next task finds its cached words."""
+    """The encoder of this Python process, as its tables take a while to build."""
     return PieceEncoder(model, dropout, seed)
 
 
@@ -275,7 +275,10 @@ def tokenize(docs: DataFrame, columns: list[str], model: bytes, dropout: float =
         return {"n_tokens": pa.array([len(t) for t in tokens], pa.int64()), "lossless": pa.array(lossless, pa.bool_()),
                 "tokens": pa.array(tokens, pa.list_(pa.int32()))}
 
-    return words.map_texts(docs, columns, measure, "n_tokens long, lossless boolean, tokens array<int>")
+    def finish() -> None:
+        _encoder(model, dropout, seed).forget()
+
+    return words.map_texts(docs, columns, measure, "n_tokens long, lossless boolean, tokens array<int>", finish)
 
 
 def read_model(folder: str | None = None) -> bytes:

@@ -139,21 +139,27 @@ def ngrams(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def map_texts(docs: DataFrame, columns: list[str], measure: Callable[[list[bytes]], dict[str, pa.Array]],
-              result: str) -> DataFrame:
+              result: str, finish: Callable[[], None] | None = None) -> DataFrame:
     """``row``, a struct of ``columns``, and ``result``, a struct of what ``measure`` finds in each whole ``text``.
 
     ``measure`` gets some texts at a time, in UTF-8 and with null as empty, and
     gives an Arrow array for every field of ``result`` (a schema in DDL). The
     struct ``row`` keeps the columns apart from the results, whatever their names.
+    ``finish`` is called at the end of a task, to free what ``measure`` kept: the
+    Python process goes on to tasks of other kinds.
     """
     source = docs.select(F.struct(*columns).alias("row"), "text")
     schema = T.StructType([source.schema["row"], T.StructField("result", T.StructType.fromDDL(result))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1):
-                found = measure(as_bytes(part.column(1)))
-                results = pa.StructArray.from_arrays(list(found.values()), list(found))
-                yield pa.RecordBatch.from_arrays([part.column(0), results], ["row", "result"])
+        try:
+            for batch in batches:
+                for part in slices(batch, 1):
+                    found = measure(as_bytes(part.column(1)))
+                    results = pa.StructArray.from_arrays(list(found.values()), list(found))
+                    yield pa.RecordBatch.from_arrays([part.column(0), results], ["row", "result"])
+        finally:
+            if finish:
+                finish()
 
     return source.mapInArrow(run, schema)
