@@ -7,8 +7,9 @@ were read). Outputs are folders of per-batch Parquet parts:
 
 * a part is written once per micro-batch; a replayed batch finds its part
   committed (``_SUCCESS``) and writes nothing again;
-* the state a watch needs (ids already seen) is read from the parts of
-  earlier batches, so it lives in the output and survives restarts.
+* what a watch remembers (ids already seen) is in Spark's state store, so a
+  batch costs what it holds, however much came before. For very many ids, choose
+  the RocksDB provider (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -56,9 +57,9 @@ class BatchParts:
                 out.setdefault(int(m.group(1)), st.getPath().toString())
         return out
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Committed parts (of batches before ``before``, when given) as one table."""
-        paths = [p for b, p in sorted(self.committed().items()) if before is None or b < before]
+    def read(self) -> DataFrame:
+        """Committed parts as one table."""
+        paths = [path for _, path in sorted(self.committed().items())]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -88,23 +89,33 @@ def _landed(spark: SparkSession, landing: str, schema: StructType, max_files: in
 # Permit and bid watches
 # --------------------------------------------------------------------------
 
+def new_ids(landed: DataFrame, key: str) -> DataFrame:
+    """A stream of the first landed row of every id, for output mode ``update``.
+
+    Spark's state keeps that row for each id: the smallest by batch, then by
+    ``landed_at`` and the other columns. Each batch emits the ids it holds;
+    ``is_new`` is false for those of earlier batches. A replayed batch has its
+    old time, so it finds the same ids new. Rows without an id are left out.
+    """
+    rest = [c for c in landed.columns if c not in (key, "landed_at")]
+    stamped = landed.filter(F.col(key).isNotNull()).withColumn("_batch_time", F.current_timestamp())
+    first = stamped.groupBy(key).agg(F.min(F.struct("_batch_time", "landed_at", *rest)).alias("_first"),
+                                     F.max("_batch_time").alias("_last_time"))
+    return first.select(key, *[F.col("_first")[c].alias(c) for c in ("landed_at", *rest)],
+                        (F.col("_first._batch_time") == F.col("_last_time")).alias("is_new"))
+
+
 def _watch(spark: SparkSession, landing: str, out: str, checkpoint: str, key: str,
            once, tasks, schema: StructType, max_files: int | None) -> DataFrame:
     """Shared shape of the watches: first landed row per new id, then tasks."""
-    probe = once(spark.createDataFrame([], schema))
-    seen = BatchParts(spark, f"{out}/{key}s", probe.schema)
-    task_probe = tasks(probe)
-    done = BatchParts(spark, f"{out}/tasks", task_probe.schema)
+    shape = tasks(once(spark.createDataFrame([], schema))).schema
+    done = BatchParts(spark, f"{out}/tasks", shape)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.read(before=batch_id).select(key)
-        new = once(batch).join(earlier, key, "left_anti")
-        # Materialise the batch's ids first: the task part is derived from them.
-        seen.write(new, batch_id)
-        part = seen.committed()[batch_id]
-        done.write(tasks(spark.read.schema(probe.schema).parquet(part)), batch_id)
+        done.write(tasks(once(batch.filter("is_new").drop("is_new"))), batch_id)
 
-    _run(_landed(spark, landing, schema, max_files).writeStream.foreachBatch(process), checkpoint)
+    stream = new_ids(_landed(spark, landing, schema, max_files), key)
+    _run(stream.writeStream.outputMode("update").foreachBatch(process), checkpoint)
     return done.read()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,20 @@ def test_permit_watch_restart(spark, small, tmp_path):
     assert _same(again, result)
 
 
+def test_watch_remembers_ids_in_its_state(spark, tmp_path):
+    """Made-up bids: ids that land again, earlier or later, add nothing, and no earlier output is read."""
+    schema = "bid_id string, title string, buyer string, url string, county string, due_date string, description string, landed_at timestamp_ntz"
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    for day, ids in enumerate((["a", "b", "a", None], ["b", "c"], ["a", "b", "c"], ["d", "a"])):
+        rows = [(i, f"day {day} row {n}", "x", None, None, "2025-01-01", None, dt.datetime(2025, 1, 9 - day, n))
+                for n, i in enumerate(ids)]
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{landing}/{day}")
+        # Each run writes to a folder of its own: only the checkpoint knows the earlier ids.
+        got = feeds.bid_watch(spark, landing, f"{out}/{day}", ckpt, spark.createDataFrame([], schema).schema)
+        titles = {r.bid_id: r.title for r in got.collect()}
+        assert titles == [{"a": "day 0 row 0", "b": "day 0 row 1"}, {"c": "day 1 row 1"}, {}, {"d": "day 3 row 0"}][day]
+
+
 def test_bid_watch_and_ledger(spark, small, tmp_path):
     bids = table(spark, small, "bids")
     _land(bids, str(tmp_path / "bl"), 4, ["landed_at", "bid_id"])
