@@ -31,6 +31,8 @@ _FOLD = str.maketrans(LOOKALIKES | {c: " " for c in "\t\n\r\x0b\x0c.,;:!?()[]{}<
 TRAINING_TEXTS = {1: 2_500, 0: 5_000}
 #: Lengths of word beginnings that can be terms; inflected forms share them.
 STEMS = range(4, 9)
+#: Places are gathered from texts of about this size at a time, and take some hundred times as much memory.
+PLACES_BYTES = 1 << 18
 #: Terms are found in that many toxic texts at least, each time between other words.
 MIN_PLACES = 3
 #: So many standard errors below its estimate, a term's weight must still be MIN_WEIGHT.
@@ -83,7 +85,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, 1):
+            for part in words.slices(batch, 1, PLACES_BYTES):
                 rows = set()
                 for toxic, text in zip(*(column.to_pylist() for column in part.columns)):
                     rows.add(("", toxic, zlib.crc32((text or "").encode())))  # for the number of texts
