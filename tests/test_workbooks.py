@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import io
+import tracemalloc
+import zipfile
+
+import pytest
 from xlsx_writer import workbook_bytes
 
-from sitescout.sources.workbooks import scan_cells, scan_workbooks
+from sitescout.sources.workbooks import scan_cells, scan_workbooks, workbook_cells
 
 
 def test_scan_workbooks(spark, tmp_path):
@@ -33,3 +38,27 @@ def test_scan_workbooks(spark, tmp_path):
         ("b.xlsx", 4): ("FALSE", None, "Omega", "C"),
     }
     assert scan_cells(spark, str(tmp_path)).filter("source_file like '%broken%'").count() == 0
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_long_sheet_is_read_as_a_stream(shared):
+    # Made-up rows; their sheet is about 4 MB of XML, which a tree of elements would multiply.
+    content = workbook_bytes([["NAME", "CITY", "CODE"], *[[f"Site {k}", "Torwick", f"C{k}"] for k in range(20_000)]], shared)
+    tracemalloc.start()
+    cells = sum(1 for _ in workbook_cells("long.xlsx", content))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cells == 60_003
+    assert peak < 3_000_000
+
+
+def test_workbook_that_breaks_off_gives_nothing(spark, tmp_path):
+    # Made-up rows; the second file has a cell whose shared string is missing.
+    (tmp_path / "a.xlsx").write_bytes(workbook_bytes([["NAME"], ["Acme"]]))
+    cut = workbook_bytes([["OTHER"], *[[f"Site {k}"] for k in range(6000)]], shared=True)
+    with zipfile.ZipFile(io.BytesIO(cut)) as old, zipfile.ZipFile(tmp_path / "b.xlsx", "w") as new:
+        for part in old.namelist():
+            new.writestr(part, old.read(part).replace(b"<si><t xml:space=\"preserve\">Site 5999</t></si>", b""))
+    df = scan_workbooks(spark, str(tmp_path))
+    assert df.columns == ["source_file", "row_no", "NAME"]
+    assert [r["NAME"] for r in df.collect()] == ["Acme"]
