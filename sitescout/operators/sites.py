@@ -16,7 +16,7 @@ from ..functions.classify import capacity_bucket
 from ..functions.text import match_key
 from ..session import checkpointed
 from .components import components
-from .matching import address_key, similar_name_pairs
+from .matching import address_key, similar_names
 
 
 def _node(kind: str, *parts: Column) -> Column:
@@ -45,7 +45,7 @@ def site_register(records: DataFrame, threshold: float = 88.0) -> DataFrame:
         _node("name", F.col("name"), F.col("address"), F.col("city")).alias("by_name")))
 
     names = keyed.filter("by_name IS NOT NULL").select("by_name", "place", "name").distinct()
-    alike = similar_name_pairs(names, "by_name", "place", "name", threshold).select(
+    alike = similar_names(names, "by_name", "place", "name", threshold).select(
         F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     same_record = keyed.filter("by_name IS NOT NULL AND by_number IS NOT NULL").select(
         F.col("by_name").alias("a"), F.col("by_number").alias("b")).distinct()

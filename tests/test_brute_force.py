@@ -67,6 +67,18 @@ def test_similar_pairs_in_a_hot_block(spark):
     assert got == want
 
 
+def test_similar_names_across_parts_of_a_block(spark, monkeypatch):
+    # Made-up names: one block is cut into several parts, the others share groups; some names are longer than 64 characters.
+    monkeypatch.setattr(M, "PART_ROWS", 5)
+    long = "NORTHERN REGIONAL COOPERATIVE PETROLEUM STORAGE AND DISTRIBUTION SERVICES"
+    names = [f"{a}{b} FUEL" for a in ("CREST", "CRÉST", "NOR", "😀NOR", "WIL") for b in ("LINE", "LINES", "VALE", "DALE")] + [long, f"{long} INC"]
+    rows = [(i, block, n) for i, (block, n) in enumerate([*(("A", n) for n in names), *((b, n) for b in "BCDE" for n in names[:4])])]
+    found = M.similar_names(spark.createDataFrame(rows, "rid long, blk string, k string"), "rid", "blk", "k", 85).collect()
+    want = {(i, j, round(sim(a, b), 6)) for i, x, a in rows for j, y, b in rows if i < j and x == y and sim(a, b) >= 85}
+    assert sorted((r[0], r[1], round(r[2], 6)) for r in found) == sorted(want)
+    assert any(rows[i][2] == long for i, _, _ in want)
+
+
 def test_multi_site_brands(spark, folder):
     pts = (universe.entity_points(spark, folder).withColumn("name_key", match_key(F.col("facility_name")))
            .filter(F.col("name_key") != "").collect())
