@@ -183,3 +183,19 @@ def test_hazmat_and_generator_fuel(spark):
         True, True, True, True, True, False, False, False, False, False, False]
     assert one(spark, C.diesel_fuel, ["DFO", "Distillate Fuel Oil", "diesel", "NG", "SUN", None]) == [
         True, True, True, False, False, False]
+
+
+def test_geohash_of_every_precision(spark):
+    def code(lat, lon, precision):
+        low, high, out = [-180.0, -90.0], [180.0, 90.0], 0
+        for k in range(5 * precision):
+            middle = (low[k % 2] + high[k % 2]) / 2
+            upper = (lon, lat)[k % 2] >= middle
+            (low if upper else high)[k % 2] = middle
+            out = out * 2 + upper
+        return "".join("0123456789bcdefghjkmnpqrstuvwxyz"[out >> 5 * (precision - 1 - i) & 31] for i in range(precision))
+
+    points = [(39.95, -75.16), (-33.86, 151.21), (0.0, 0.0), (64.13, -21.9), (-54.8, -68.3)]
+    df = spark.createDataFrame(points, "lat double, lon double")
+    got = df.select("lat", "lon", *[geohash(F.col("lat"), F.col("lon"), p) for p in range(1, 10)]).collect()
+    assert all(list(row)[2:] == [code(row[0], row[1], p) for p in range(1, 10)] for row in got)
