@@ -9,7 +9,7 @@ from ..operators import exports as X
 from ..operators import leads as L
 from ..operators.opportunities import first_landed
 from ..operators.signals import match_signals
-from ..session import checkpointed
+from ..session import stored
 from . import sql_parts as SQ
 from .common import AS_OF, table
 from .scores import scored_entities, with_base_distance
@@ -22,7 +22,7 @@ def entity_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The BI entity extract with sector signal and true distance from base."""
     from .universe import build_universe
 
-    ents = checkpointed(with_base_distance(build_universe(spark, tables_dir)))
+    ents = stored(with_base_distance(build_universe(spark, tables_dir)))
     return X.entity_fact(ents, L.sector_of_entities(match_signals(ents)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ..functions.text import NUMBER
 from ..operators import quality as Q
 from ..operators.opportunities import feed_date
-from ..session import checkpointed
+from ..session import stored
 from . import sql_parts as SQ
 from .common import optional_table
 from .scores import scored_entities
@@ -44,7 +44,7 @@ def qa_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qa_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage, crosstabs, sector composition and summary as one sectioned table."""
     # Every section reads the same rows: they are built once.
-    scored = checkpointed(scored_entities(spark, tables_dir))
+    scored = stored(scored_entities(spark, tables_dir))
     return Q.qa_report(Q.county_coverage(scored), Q.product_crosstab(scored), Q.status_crosstab(scored),
                        Q.sector_composition(scored), Q.qa_summary(scored))
 

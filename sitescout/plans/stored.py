@@ -16,6 +16,7 @@ from ..session import checkpointed
 
 def place_updates(located: DataFrame, places: DataFrame) -> DataFrame:
     """What the winning place of each facility's first matched tank says: category, coordinates and source file."""
+    located, places = M.with_name_key(located), M.places_to_match(places)
     won = M.winning_place(located, M.nearest_places(M.keyed_entities(located), places), M.place_fallbacks(places))
     matched = won.filter(F.col("_w").isNotNull()).select(
         "facility_id", "tank_row", F.col("_w.categories").alias("maps_category"), F.col("_w.p_lat").alias("latitude"),

@@ -35,3 +35,13 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<tank_row:bigint" in scan
     assert "PushedFilters: [IsNotNull(tank_row), GreaterThan(tank_row,10)]" in scan
+
+
+@pytest.mark.parametrize("job, sources", [
+    (universe.build_universe, ("tanks", "places")), (universe.place_match, ("tanks", "places")), (universe.sector_match, ("tanks",))])
+def test_sources_are_cleaned_once(spark, small, job, sources):
+    """Steps that share cleaned rows read them from storage, not each from the source again."""
+    read = job(spark, small).inputFiles()
+    assert read
+    for name in sources:
+        assert not [file for file in read if f"/{name}.parquet" in file]
