@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality as Q
 from ..operators import signals as S
+from ..session import stored
 from ..sources.registry import conform_generators, conform_map_features
 from . import sql_parts as SQ
 from .common import table
@@ -31,7 +32,8 @@ def presence_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tank and match signals of the built entities."""
-    return tank_signals(spark, tables_dir).unionByName(match_signals(spark, tables_dir))
+    ents = stored(build_universe(spark, tables_dir))
+    return S.tank_signals(ents).unionByName(S.match_signals(ents))
 
 
 def all_signals(spark: SparkSession, tables_dir: str) -> DataFrame:

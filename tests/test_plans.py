@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sitescout.plans import leads, opportunities, scores, universe
+from sitescout.plans import leads, opportunities, scores, signals, universe
 
 
 def plan_text(df) -> str:
@@ -39,7 +39,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
 
 @pytest.mark.parametrize("job, sources", [
     (universe.build_universe, ("tanks", "places")), (universe.place_match, ("tanks", "places")), (universe.sector_match, ("tanks",)),
-    (leads.lead_view, ("tanks", "places", "business_listings"))])
+    (leads.lead_view, ("tanks", "places", "business_listings")), (signals.entity_flags, ("tanks", "places", "business_listings"))])
 def test_sources_are_cleaned_once(spark, small, job, sources):
     """Steps that share cleaned rows read them from storage, not each from the source again."""
     read = job(spark, small).inputFiles()
