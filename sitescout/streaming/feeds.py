@@ -202,7 +202,7 @@ def place_match_stream(spark: SparkSession, entities: DataFrame, landing: str, o
     fallbacks = BatchParts(spark, f"{out}/fallbacks", fall_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        places = conform(batch)
+        places = M.places_to_match(conform(batch))
         nearest.write(M.nearest_places(keyed, places), batch_id)
         fallbacks.write(M.place_fallbacks(places), batch_id)
 
