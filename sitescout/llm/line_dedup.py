@@ -27,40 +27,46 @@ def chunk_lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("text")))
 
 
+def _digest(text: Column | str) -> Column:
+    """Half of the text's SHA-256 digest, 128 bits. Texts with equal digests are equal."""
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
+
+
 def _passages(docs: DataFrame) -> DataFrame:
-    """``_hash`` and the chunks ``_from`` and ``_to`` of the shortest passages from and up to each line, by ``_key``."""
+    """``_digest`` and the chunks ``_from`` and ``_to`` of the shortest passages from and up to each line, by ``_key``."""
     # The outer form adds no filters on the array, for which Spark would cut the text again.
     lines = (docs.select("_key", F.posexplode_outer(F.split("text", "\n")).alias("_at", "_line"))
              .select("_key", "_at", F.rtrim("_line").alias("_line")).filter("_line != ''"))
     blanks = F.char_length("_line") - F.char_length(
         F.replace(F.replace("_line", F.lit(" "), F.lit("")), F.lit("\t"), F.lit("")))
-    lines = lines.select("_key", "_at", F.xxhash64("_line").alias("_hash"),
+    lines = lines.select("_key", "_at", _digest("_line").alias("_digest"),
                          F.greatest(F.char_length("_line"), (blanks + 1) * WORD_CHARS).cast("long").alias("_size"))
     document = Window.partitionBy("_key")
     placed = document.orderBy("_at")
     # Rows that share an id and a text count as one document.
     lines = (lines.withColumn("_before", F.lag("_at").over(placed)).filter("_before IS NULL OR _before != _at")
              .withColumn("_end", F.sum("_size").over(placed.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("_start", F.col("_end") - F.col("_size")))
+             .withColumns({"_start": F.col("_end") - F.col("_size"), "_digest": F.hex("_digest")}))
     after = document.orderBy("_start").rangeBetween(0, PASSAGE_CHARS - 1)
     before = document.orderBy("_end").rangeBetween(1 - PASSAGE_CHARS, 0)
     lines = (lines.withColumns({"_to": F.max("_at").over(after), "_after": F.max("_end").over(after) - F.col("_start"),
-                                "_next": F.xxhash64(F.collect_list("_hash").over(after))})
+                                "_next": F.collect_list("_digest").over(after)})
              .withColumns({"_from": F.min("_at").over(before), "_before": F.col("_end") - F.min("_start").over(before),
-                           "_last": F.xxhash64(F.collect_list("_hash").over(before))}))
+                           "_last": F.collect_list("_digest").over(before)}))
     starting = F.when(F.col("_after") >= PASSAGE_CHARS, F.struct(
-        F.col("_next").alias("_hash"), F.col("_at").alias("_from"), F.col("_to").alias("_to")))
+        _digest(F.array_join("_next", "")).alias("_digest"), F.col("_at").alias("_from"), F.col("_to").alias("_to")))
     # A passage that is the shortest from both ends is listed once.
     ending = F.when(F.col("_before") - F.col("_size") >= PASSAGE_CHARS, F.struct(
-        F.col("_last").alias("_hash"), F.col("_from").alias("_from"), F.col("_at").alias("_to")))
+        _digest(F.array_join("_last", "")).alias("_digest"), F.col("_from").alias("_from"), F.col("_at").alias("_to")))
     return lines.select("_key", F.explode(F.array_compact(F.array(starting, ending))).alias("_p")).select("_key", "_p.*")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` without the passages that an earlier document, or the same one further up, has already.
 
-    Passages are found by hash and removed only if their lines equal those of
-    the first copy, by document id and position; blanks at the end of lines and
+    Passages are equal if their lines are, by SHA-256 digests, so that the texts
+    themselves move only once, to lose their copies. The first copy by document
+    id and position stays; blanks at the end of lines and
     blank lines between them are not compared. Adds ``removed_chunks``, the
     number of lines that went; all other columns stay as they are but for
     ``text``. A document that was nothing but repeated passages has an empty
@@ -70,24 +76,12 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("_key", F.struct(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash")))
     passages = checkpointed(_passages(keyed))
     place = F.struct("_key", "_from", "_to")
-    repeated = (passages.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-                .filter(F.col("_first") != F.col("_last")).select("_hash", "_first"))
-    wanted = (passages.join(repeated, "_hash").groupBy("_key")
-              .agg(F.collect_list(F.struct("_hash", "_from", "_to", "_first")).alias("_wanted")))
-    texts = keyed.select("_key", "text").join(wanted, "_key")
-    lines = F.transform(F.split("text", "\n"), lambda line: F.rtrim(line))
-    # The array is bound by a one-element transform: it would otherwise be computed for every passage.
-    cut = F.get(F.transform(F.array(lines), lambda array: F.transform("_wanted", lambda p: F.struct(
-        p["_hash"].alias("_hash"), p["_from"].alias("_from"), p["_to"].alias("_to"), p["_first"].alias("_first"),
-        F.array_join(F.filter(F.slice(array, p["_from"] + 1, p["_to"] - p["_from"] + 1), lambda line: line != ""), "\n")
-        .alias("_text")))), F.lit(0))
-    copies = checkpointed(texts.select("_key", F.explode(cut).alias("_p")).select("_key", "_p.*")
-                          .withColumn("_is_first", place == F.col("_first")))
-    first = copies.filter("_is_first").select("_hash", F.col("_text").alias("_first_text")).dropDuplicates(["_hash"])
+    repeated = (passages.groupBy("_digest").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+                .filter("_copies > 1").select("_digest", "_first"))
     # A copy that overlaps the first one goes only from where that ends.
     start = F.when(F.col("_key") == F.col("_first._key"),
                    F.greatest("_from", F.col("_first._to") + 1)).otherwise(F.col("_from"))
-    removed = (copies.filter(~F.col("_is_first")).join(first, "_hash").filter(F.col("_text") == F.col("_first_text"))
+    removed = (passages.join(repeated, "_digest").filter(place != F.col("_first"))
                .select("_key", F.explode(F.sequence(start, "_to")).alias("_at"))
                .groupBy("_key").agg(F.collect_set("_at").alias("_removed")))
     kept = F.get(F.transform(F.array(chunk_lines(F.col("text"))), lambda array: F.transform(

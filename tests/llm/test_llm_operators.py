@@ -160,6 +160,19 @@ def test_passages_of_short_lines_go_whole(spark):
     assert got == sorted(zip([r[0] for r in rows + rows[:1]], expected + expected[:1]))
 
 
+def test_texts_move_once_to_lose_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "checkpointed", lambda df: df)  # the plan of all steps at once
+    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
+    plan = line_dedup.drop_repeated_chunks(docs)._jdf.queryExecution().sparkPlan()
+
+    def inputs_with_text(node) -> int:
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        joined = "Join" in node.nodeName() and sum("text#" in c.output().toString() for c in children)
+        return joined + sum(map(inputs_with_text, children))
+
+    assert inputs_with_text(plan) == 1
+
+
 def test_quality_counts(spark):
     text = "a b c\na b c\n\n# x"
     exact, counts = words.word_hashes([text.encode(), b"", b"a b"])
