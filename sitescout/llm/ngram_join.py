@@ -12,7 +12,9 @@ relations between sets keep its lists from being compared pair by pair:
   that has a least size, so only pairs that share one of their first shingles are
   compared. How many are first depends on whether the other set is near the leader.
 * Between families, a list is skipped block by block: a block holds one family's
-  sets, with the range of their sizes.
+  sets, with the range of their sizes and the most shingles that any has left from
+  the list's shingle on. The first shingle that two similar sets share leaves both
+  enough to be similar, so sets that only meet late in their prefixes are not paired.
 """
 
 from __future__ import annotations
@@ -185,16 +187,35 @@ def compare(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
         run, "a long, b long, similar boolean, difference array<long>, early long")
 
 
+def meeting_sets(placed: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs ``a``, ``b`` of sets of different families that a shingle may show to be similar.
+
+    ``placed`` has the index lists by ``shingle``, with each set's ``set_id``, ``family``, size ``n``, and ``left``, how many
+    of its shingles are left from this one on. Of the first shingle that two sets share, both have enough left.
+    """
+    blocks = placed.groupBy("shingle", "family").agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.max("left").alias("left"))
+    enough = f"least(x.left, y.left) * {100 + rule.percent} >= {rule.percent} * "
+    meeting = (blocks.alias("x").join(blocks.alias("y"), "shingle")
+               .filter(f"x.family < y.family AND x.high * 100 >= y.low * {rule.percent} "
+                       f"AND y.high * 100 >= x.low * {rule.percent} AND {enough} (x.low + y.low)")
+               .select("shingle", F.col("x.family").alias("fx"), F.col("y.family").alias("fy")))
+    return (meeting.join(placed.withColumnRenamed("family", "fx").alias("x"), ["shingle", "fx"])
+            .join(placed.withColumnRenamed("family", "fy").alias("y"), ["shingle", "fy"])
+            .filter(f"least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {rule.percent} AND {enough} (x.n + y.n)")
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """Links ``a``, ``b`` between set ids that connect all sets with a chain of similar ones between them.
 
     ``sets`` has ``set_id``, ``doc_id`` (the first with that set), ``n`` and ``prefix``.
     """
-    entries = sets.select("set_id", "doc_id", F.explode("prefix").alias("shingle"))
+    entries = sets.select("set_id", "doc_id", F.posexplode("prefix").alias("at", "shingle"))
     leaders = (entries.groupBy("shingle").agg(F.min(F.struct("doc_id", "set_id")).alias("leader"),
                                               F.count(F.lit(1)).alias("length")).filter("length > 1"))
-    index = checkpointed(entries.select("shingle", "set_id").join(leaders, "shingle")
-                         .select("shingle", "set_id", F.col("leader.set_id").alias("leader")))
+    index = checkpointed(entries.select("shingle", "set_id", "at").join(leaders, "shingle")
+                         .select("shingle", "set_id", "at", F.col("leader.set_id").alias("leader")))
     members = sets.select("set_id", "doc_id")
     sizes = sets.select("set_id", "n", (F.col("n") - F.ceil(F.col("n") * rule.percent / 100) + 1).alias("first"))
 
@@ -228,21 +249,16 @@ def similar_sets(docs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
                      .filter(f"x.set_id < y.set_id AND {near}")
                      .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))))
 
-    # Between families: blocks of the index lists whose sizes allow a similar pair.
-    placed = checkpointed(index.select("shingle", "set_id").join(sets.select("set_id", "n"), "set_id")
+    # Between families: blocks of the index lists whose sizes and places allow a similar pair.
+    placed = checkpointed(index.join(sets.select("set_id", "n"), "set_id")
                           .join(kin.select("set_id", "family"), "set_id", "left")
-                          .withColumn("family", F.coalesce("family", "set_id")))
-    blocks = placed.groupBy("shingle", "family").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    meeting = (blocks.alias("x").join(blocks.alias("y"), "shingle")
-               .filter(f"x.family < y.family AND x.high * 100 >= y.low * {rule.percent} "
-                       f"AND y.high * 100 >= x.low * {rule.percent}")
-               .select("shingle", F.col("x.family").alias("fx"), F.col("y.family").alias("fy")))
-    shared = (meeting.join(placed.withColumnRenamed("family", "fx").alias("x"), ["shingle", "fx"])
-              .join(placed.withColumnRenamed("family", "fy").alias("y"), ["shingle", "fy"])
-              .filter(near)
-              .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-              .agg(F.count(F.lit(1)).alias("shared")))
+                          .select("shingle", "set_id", "n", (F.col("n") - F.col("at")).alias("left"),
+                                  F.coalesce("family", "set_id").alias("family")))
+    met = meeting_sets(placed, rule)
     # Beyond the shared part of the prefixes, two sets share at most what one of them has after its prefix.
+    prefixes = sets.select("set_id", "prefix")
+    shared = (met.join(prefixes.toDF("a", "_a"), "a").join(prefixes.toDF("b", "_b"), "b")
+              .select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("shared")))
     between = (sized(shared)
                .filter(f"(shared + greatest(n - first, m - second)) * {100 + rule.percent} >= (n + m) * {rule.percent}")
                .select("a", "b"))

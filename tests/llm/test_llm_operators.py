@@ -70,6 +70,14 @@ def test_join_equals_brute_force(spark, corpus, rule):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
 
 
+def test_sets_that_meet_late_are_not_paired(spark):
+    # A family of 50 sets meets one set early in both prefixes, and 30 others only at the end of theirs.
+    lists = [(1, k, 0, 100, 99) for k in range(50)] + [(1, 50, 50, 100, 95)] + [(1, k, k, 100, 86) for k in range(51, 81)]
+    placed = spark.createDataFrame(lists, "shingle long, set_id long, family long, n long, left long")
+    got = {tuple(r) for r in ngram_join.meeting_sets(placed, ngram_join.Rule(4, 85)).collect()}
+    assert got == {(k, 50) for k in range(50)}
+
+
 def test_shards_are_even_and_hold_the_mixture(spark):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "big")
                                     .when(F.col("id") % 7 > 0, "small").alias("source"))
